@@ -78,14 +78,18 @@ def flatten_valid(validated: DataFrame) -> DataFrame:
     """Flat records of the valid rows of :func:`validate_messages`.
 
     Keeps the bus position and ``bus_time`` and adds ``batch_id``, the
-    10-second arrival batch.
+    10-second arrival batch, and the epoch milliseconds ``mtime_ms`` and
+    ``event_ms`` behind the ISO texts (NULL where the text is ``''`` or NULL).
     """
+    m = F.col("m")
     return validated.filter(F.col("reason").isNull()).select(
         "bus_partition",
         "bus_offset",
         "bus_time",
         batch_id().alias("batch_id"),
-        *flat_columns(F.col("m")),
+        *flat_columns(m),
+        strict_long(m["mtime"]).alias("mtime_ms"),
+        F.when(m["event"].isNotNull(), strict_long(m["event"]["time"])).alias("event_ms"),
     )
 
 

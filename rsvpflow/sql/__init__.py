@@ -2,8 +2,8 @@
 
 Each ``.sql`` file here computes one result from the workload's tables,
 registered as views under their table names. The tests run these files in
-DuckDB and compare them with the Spark jobs. ``rsvp_validation.sql`` and
-``rsvp_flat.sql`` are common table expression bodies shared by the others.
+DuckDB and compare them with the Spark jobs. The files named in ``SHARED``
+are common table expression bodies that the others refer to.
 """
 
 from __future__ import annotations
@@ -16,9 +16,17 @@ def load(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def with_flat(name: str) -> str:
-    """``<name>.sql`` with ``rsvp_validation`` and ``rsvp_flat`` defined before it."""
-    return (
-        f"WITH rsvp_validation AS (\n{load('rsvp_validation')}\n),\n"
-        f"rsvp_flat AS (\n{load('rsvp_flat')}\n)\n{load(name)}"
-    )
+# Shared common table expressions, in dependency order.
+SHARED = ["rsvp_validation", "rsvp_flat", "rsvp_latest", "rsvp_keywords", "rsvp_archive", "rsvp_archive_keywords"]
+
+
+def with_shared(name: str) -> str:
+    """``<name>.sql`` preceded by the shared expressions it may refer to."""
+    ctes = ",\n".join(f"{cte} AS (\n{load(cte)}\n)" for cte in SHARED)
+    return f"WITH {ctes}\nSELECT * FROM (\n{load(name)}\n)"
+
+
+def available() -> list[str]:
+    """Names of the queries that have reference SQL."""
+    names = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
+    return sorted(n for n in names if n not in SHARED)

@@ -22,9 +22,43 @@ from rsvpflow.schema import CELL_FAMILIES, FAMILY_NAMES, FLAT_COLUMNS, FLAT_TYPE
 ARRIVAL = ["bus_time", "bus_partition", "bus_offset"]
 
 
-def _last_non_null(name: str, order: Column) -> Column:
+def _stamped(name: str, order: list[str]) -> Column:
     c = F.col(name)
-    return F.max_by(c, F.when(c.isNotNull(), order)).alias(name)
+    return F.max(F.when(c.isNotNull(), F.struct(*[F.col(o) for o in order], c.alias("v")))).alias(name)
+
+
+def partial_state(flat: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """Mergeable latest state per id: each field as its last non-NULL value stamped with its arrival.
+
+    A field is ``struct(<order columns>, v)``; the latest value is the largest
+    struct. Partial states of any split of the rows merge into the state of
+    all of them (:func:`merge_partial_states`), whatever the order in which
+    the parts arrive, which is what lets a stream keep state batch by batch
+    and compact it later.
+    """
+    order = order or ARRIVAL
+    fields = [c for c in FLAT_COLUMNS if c != "id"]
+    return flat.groupBy("id").agg(
+        *[_stamped(c, order) for c in fields],
+        F.count(F.lit(1)).alias("updates"),
+        F.max("bus_time").alias("last_bus_time"),
+    )
+
+
+def merge_partial_states(partials: DataFrame) -> DataFrame:
+    """Merge rows of partial states that share an id."""
+    fields = [c for c in FLAT_COLUMNS if c != "id"]
+    return partials.groupBy("id").agg(
+        *[F.max(c).alias(c) for c in fields],
+        F.sum("updates").cast("bigint").alias("updates"),
+        F.max("last_bus_time").alias("last_bus_time"),
+    )
+
+
+def finish_state(partial: DataFrame) -> DataFrame:
+    """Plain latest-state rows from a partial state."""
+    fields = [c for c in FLAT_COLUMNS if c != "id"]
+    return partial.select("id", *[F.col(c)["v"].alias(c) for c in fields], "updates", "last_bus_time")
 
 
 def latest_state(flat: DataFrame, order: list[str] | None = None, with_meta: bool = True) -> DataFrame:
@@ -34,10 +68,10 @@ def latest_state(flat: DataFrame, order: list[str] | None = None, with_meta: boo
     ``with_meta``, ``updates`` counts the id's rows (re-sends included) and
     ``last_bus_time`` is the arrival time of the last one.
     """
-    rank = F.struct(*[F.col(c) for c in (order or ARRIVAL)])
-    fields = [c for c in FLAT_COLUMNS if c != "id"]
-    meta = [F.count(F.lit(1)).alias("updates"), F.max("bus_time").alias("last_bus_time")] if with_meta else []
-    return flat.groupBy("id").agg(*[_last_non_null(c, rank) for c in fields], *meta)
+    if order is not None and "bus_time" not in flat.columns:
+        flat = flat.withColumn("bus_time", F.lit(None).cast("timestamp"))
+    latest = finish_state(partial_state(flat, order))
+    return latest if with_meta else latest.drop("updates", "last_bus_time")
 
 
 def _cell_text(flat_column: str) -> Column:

@@ -26,11 +26,15 @@ def bus_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     The file source gives the same columns as :func:`kafka_stream`, so every
     streaming job can be tested and replayed from files.
     """
-    schema = spark.read.parquet(table_path(folder, "rsvp_log")).schema
+    path = table_path(folder, "rsvp_log")
+    schema = spark.read.parquet(path).schema
+    # A glob path lets the stream read the table whether it is one file or a
+    # folder of part files.
+    pattern = path[:-1] + "[" + path[-1] + "]"
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(table_path(folder, "rsvp_log"))
+        .parquet(pattern)
         .select(*BUS_COLUMNS)
     )
 

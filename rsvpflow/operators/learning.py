@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.text import topic_keywords
+from rsvpflow.plans.storage import materialize
 
 _MS_PER_HOUR = 3_600_000.0
 _MS_PER_DAY = 86_400_000
@@ -59,6 +60,8 @@ def response_prediction(latest: DataFrame, reg_param: float = 1e-4) -> DataFrame
     rows = answer_features(latest.filter(F.col("response").isin("yes", "no"))).withColumn(
         "label", (F.col("response") == "yes").cast("double")
     )
+    # Every fitting pass reads these rows; compute them once.
+    rows = materialize(rows)
     categorical = ["c_visibility", "c_country"]
     numeric = ["f_guests", "f_updates", "f_lead", "f_no_lead", "f_no_venue", "f_no_event"]
     pipeline = Pipeline(
@@ -66,7 +69,7 @@ def response_prediction(latest: DataFrame, reg_param: float = 1e-4) -> DataFrame
             StringIndexer(inputCols=categorical, outputCols=[c + "_i" for c in categorical], handleInvalid="keep"),
             OneHotEncoder(inputCols=[c + "_i" for c in categorical], outputCols=[c + "_v" for c in categorical]),
             VectorAssembler(inputCols=numeric + [c + "_v" for c in categorical], outputCol="features"),
-            LogisticRegression(maxIter=100, regParam=reg_param, fitIntercept=True),
+            LogisticRegression(maxIter=50, tol=1e-7, regParam=reg_param, fitIntercept=True),
         ]
     )
     model = pipeline.fit(rows)
@@ -87,7 +90,7 @@ def group_topic_clusters(flat: DataFrame, k: int = 8, seed: int = 7) -> DataFram
     groups = flat.filter(present & F.col("group_topics").isNotNull()).groupBy("group_id").agg(
         F.max_by("group_topics", order).alias("group_topics")
     )
-    groups = groups.withColumn("keywords", topic_keywords("group_topics"))
+    groups = materialize(groups.withColumn("keywords", topic_keywords("group_topics")))
     vectorizer = CountVectorizer(inputCol="keywords", outputCol="counts", binary=True)
     pipeline = Pipeline(
         stages=[

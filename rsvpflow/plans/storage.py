@@ -26,10 +26,25 @@ def shared_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write under the shared folder."""
     root = shared_root(spark)
-    spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
     return root
 
 
+def materialize(df):
+    """Checkpoint ``df`` to the shared folder, computing it only once.
+
+    The rows are cached while the checkpoint is written, so the checkpoint
+    does not recompute them; the returned frame reads the checkpoint and has
+    no lineage before it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    checkpointed = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return checkpointed
+
+
 def run_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
     """A new folder for one run of ``job``."""
     base = (root or shared_root(spark)).rstrip("/")

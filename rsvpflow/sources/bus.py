@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.sources.tables import read_table, table_path
+from rsvpflow.sources.tables import read_table, spread, table_path
 
 BUS_COLUMNS = ["bus_partition", "bus_offset", "bus_time", "value"]
 
 
 def read_bus(spark: SparkSession, folder: str) -> DataFrame:
     """The exported bus log of a table folder, with the columns the jobs use."""
-    return read_table(spark, folder, "rsvp_log").select(*BUS_COLUMNS)
+    return spread(read_table(spark, folder, "rsvp_log").select(*BUS_COLUMNS))
 
 
 def bus_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:

@@ -9,12 +9,8 @@ the last written value of every key.
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rsvpflow.functions.text import event_date, topic_keywords
@@ -180,119 +176,44 @@ def read_event_time_venue_windows(spark: SparkSession, root: str) -> DataFrame:
 # Expected attendance per event
 
 
-HEADCOUNT_STATE = T.StructType(
-    [
-        T.StructField("event_id", T.StringType()),
-        T.StructField("event_at", T.LongType()),
-        T.StructField("event_part", T.IntegerType()),
-        T.StructField("event_off", T.LongType()),
-        T.StructField("response", T.StringType()),
-        T.StructField("guests", T.IntegerType()),
-        T.StructField("last_at", T.LongType()),
-        T.StructField("last_part", T.IntegerType()),
-        T.StructField("last_off", T.LongType()),
-    ]
-)
-HEADCOUNT_DELTA = "event_id string, yes_rsvps long, no_rsvps long, other_rsvps long, yes_guests long"
-
-
-def _contribution(event_id, response, guests, sign):
-    yes = response == "yes"
-    no = response == "no"
-    return (
-        event_id,
-        sign * int(yes),
-        sign * int(no),
-        sign * int(not (yes or no)),
-        sign * (int(guests or 0) if yes else 0),
-    )
-
-
-def _headcount_deltas(key, batches, group_state):
-    """Update one RSVP id's latest event, answer and guests; emit the change it makes.
-
-    Fields are kept with the arrival position of their value, so a message
-    that arrives in a later micro-batch but earlier on the bus does not
-    override a later one. Output rows are signed contributions: the id's old
-    contribution removed, the new one added.
-    """
-    import pandas as pd
-
-    if group_state.exists:
-        old = list(group_state.get)
-    else:
-        old = [None, None, None, None, None, None, None, None, None]
-    new = list(old)
-    for pdf in batches:
-        pdf = pdf.sort_values(["at", "bus_partition", "bus_offset"])
-        for row in pdf.itertuples(index=False):
-            pos = (int(row.at), int(row.bus_partition), int(row.bus_offset))
-            last = (new[6], new[7], new[8])
-            if new[6] is None or pos > last:
-                new[4], new[5] = row.response, int(row.guests)
-                new[6], new[7], new[8] = pos
-            if row.event_id is not None and (new[1] is None or pos > (new[1], new[2], new[3])):
-                new[0] = row.event_id
-                new[1], new[2], new[3] = pos
-    out = []
-    before = _contribution(old[0], old[4], old[5], -1) if old[6] is not None else None
-    after = _contribution(new[0], new[4], new[5], 1)
-    if before != (after[0], -after[1], -after[2], -after[3], -after[4]):
-        if before is not None and before[0] not in (None, ""):
-            out.append(before)
-        if after[0] not in (None, ""):
-            out.append(after)
-    group_state.update(tuple(new))
-    yield pd.DataFrame(out, columns=["event_id", "yes_rsvps", "no_rsvps", "other_rsvps", "yes_guests"])
-
-
-def _add_deltas(root: str):
-    def write(deltas: DataFrame, epoch: int) -> None:
-        summed = deltas.groupBy("event_id").agg(
-            *[F.sum(c).alias(c) for c in ["yes_rsvps", "no_rsvps", "other_rsvps", "yes_guests"]]
-        )
-        write_epoch(summed, root, epoch)
-
-    return write
+def _stamp(*cols):
+    return F.struct(F.col("at"), F.col("bus_partition"), F.col("bus_offset"), *[F.col(c) for c in cols])
 
 
 def run_event_headcount(
     messages: DataFrame, root: str, trigger: str | None = None, available_now: bool = False
 ) -> StreamingQuery:
-    """Keep every event's expected attendance from each RSVP's latest answer.
-
-    A keyed stateful operator holds each RSVP's latest event, answer and
-    guests and emits the change of the id's contribution; each batch's
-    changes are summed per event and written under its epoch. The headcount
-    is the sum of all changes.
+    """Keep each RSVP's latest event, answer and guests across batches.
+
+    A streaming aggregation per RSVP id holds, in Spark's checkpointed state
+    store, the latest answer and guests and the latest non-NULL event, each
+    stamped with its arrival position so that a message arriving in a later
+    micro-batch but earlier on the bus cannot override a later one. Every
+    batch writes the ids it changed under its epoch; the headcount per event
+    is computed from the newest row of every id (:func:`read_event_headcount`).
     """
-    # The state function runs in Python workers; ship this module's code with
-    # the tasks so that workers need no installed copy of the package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     flat = flatten_valid(validate_messages(messages)).select(
-        "id",
-        F.unix_micros("bus_time").alias("at"),
-        "bus_partition",
-        "bus_offset",
-        "event_id",
-        "response",
-        "guests",
+        "id", F.unix_micros("bus_time").alias("at"), "bus_partition", "bus_offset", "event_id", "response", "guests"
     )
-    deltas = flat.groupBy("id").applyInPandasWithState(
-        _headcount_deltas,
-        outputStructType=HEADCOUNT_DELTA,
-        stateStructType=HEADCOUNT_STATE,
-        outputMode="append",
-        timeoutConf="NoTimeout",
+    latest = flat.groupBy("id").agg(
+        F.max(_stamp("response", "guests")).alias("answer"),
+        F.max(F.when(F.col("event_id").isNotNull(), _stamp("event_id"))).alias("event"),
     )
-    writer = deltas.writeStream.outputMode("append").foreachBatch(_add_deltas(f"{root}/deltas"))
+    writer = latest.writeStream.outputMode("update").foreachBatch(_write_updates(f"{root}/answers"))
     return _start(writer, f"{root}/checkpoint", trigger, available_now)
 
 
 def read_event_headcount(spark: SparkSession, root: str) -> DataFrame:
-    rows = read_epochs(spark, f"{root}/deltas")
-    counts = rows.groupBy("event_id").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ["yes_rsvps", "no_rsvps", "other_rsvps", "yes_guests"]]
+    """Headcount per event from the newest answer of every RSVP id."""
+    from rsvpflow.operators.attendance import event_headcount
+
+    rows = read_epochs(spark, f"{root}/answers")
+    latest = rows.groupBy("id").agg(F.max("answer").alias("answer"), F.max("event").alias("event"))
+    return event_headcount(
+        latest.select(
+            "id",
+            F.col("event.event_id").alias("event_id"),
+            F.col("answer.response").alias("response"),
+            F.col("answer.guests").alias("guests"),
+        )
     )
-    counts = counts.filter((F.col("yes_rsvps") + F.col("no_rsvps") + F.col("other_rsvps")) > 0)
-    return counts.withColumn("headcount", F.col("yes_rsvps") + F.col("yes_guests"))

@@ -77,7 +77,7 @@ def test_influence_rank_matches_power_iteration(spark, small):
     s = np.full(n, 1.0 / n)
     for _ in range(1000):
         s = (1 - 0.85) / n + 0.85 * (s @ step)
-    got = {r.group_id: (r.score, r.rank) for r in graph.influence_rank(edges).collect()}
+    got = {r.group_id: (r.score, r.rank) for r in graph.influence_rank(edges, tolerance=1e-12).collect()}
     assert math.isclose(sum(v[0] for v in got.values()), 1.0, rel_tol=1e-6)
     for g in groups:
         assert math.isclose(got[g][0], s[gi[g]], rel_tol=1e-5, abs_tol=1e-9)

@@ -44,9 +44,7 @@ def batch_id(bus_time: Column | str = "bus_time", batch_ms: int = BATCH_MS) -> C
 def flat_columns(m: Column) -> list[Column]:
     """The 23 flat fields of a valid parsed message, in archive order."""
     ev, mem, grp, ven = m["event"], m["member"], m["group"], m["venue"]
-    topics = F.array_join(
-        F.transform(grp["group_topics"], lambda t: F.variant_get(t["topic_name"], "$", "string")), ","
-    )
+    topics = F.array_join(grp["group_topics"]["topic_name"], ",")
     return [
         m["rsvp_id"].alias("id"),
         _iso_or_empty(m["mtime"]).alias("mtime"),

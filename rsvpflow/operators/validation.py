@@ -15,9 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.text import MAX_ISO_MS, MIN_ISO_MS, strict_int, strict_long
-from rsvpflow.schema import MESSAGE_DDL
+from rsvpflow.schema import MESSAGE_DDL, TOPIC_TYPES_DDL
 
 _WRAPPED_SCHEMA = f"ARRAY<STRUCT<{MESSAGE_DDL}>>"
+_TOPIC_TYPES_SCHEMA = f"ARRAY<STRUCT<{TOPIC_TYPES_DDL}>>"
+# A ``topic_name`` key followed by anything but a string: a number, true,
+# false, null, an object or an array. Only texts that match it can hold a
+# topic name that is not a string.
+_NON_STRING_TOPIC_NAME = r'"topic_name"\s*:\s*[^"\s]'
 # Strict JSON: no single-quoted strings (unquoted keys and leading zeros are
 # rejected by default).
 _JSON_OPTIONS = {"allowSingleQuotes": "false"}
@@ -30,6 +35,26 @@ def _bad_time(text: Column) -> Column:
     return present & (ms.isNull() | (ms < MIN_ISO_MS) | (ms > MAX_ISO_MS))
 
 
+def _wrapped(value: Column) -> Column:
+    return F.concat(F.lit("["), value, F.lit("]"))
+
+
+def _has_non_string_topic_name(value: Column) -> Column:
+    """True when some topic of the message has a name that is not a JSON string.
+
+    Topic names are parsed as text, which cannot tell ``5`` from ``"5"``. The
+    few messages whose raw text could hold a non-string name are parsed a
+    second time with the names as VARIANT; repeated keys then resolve as in
+    the main parse (the last one wins).
+    """
+    typed = F.get(F.from_json(_wrapped(value), _TOPIC_TYPES_SCHEMA, _JSON_OPTIONS), 0)
+    not_text = F.exists(
+        typed["group"]["group_topics"],
+        lambda t: t.isNotNull() & (F.schema_of_variant(t["topic_name"]) != "STRING"),
+    )
+    return F.when(value.rlike(_NON_STRING_TOPIC_NAME), F.coalesce(not_text, F.lit(False))).otherwise(F.lit(False))
+
+
 def parse_messages(bus: DataFrame) -> DataFrame:
     """Add the parsed message ``m`` (NULL when malformed) to each bus record.
 
@@ -37,31 +62,28 @@ def parse_messages(bus: DataFrame) -> DataFrame:
     array) rather than a projection. Filters on its fields then stay above the
     generator instead of being pushed below it, so each text is parsed once.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), _WRAPPED_SCHEMA, _JSON_OPTIONS)
+    wrapped = F.from_json(_wrapped(F.col("value")), _WRAPPED_SCHEMA, _JSON_OPTIONS)
     return bus.select("*", F.explode_outer(F.when(F.size(wrapped) == 1, wrapped)).alias("m"))
 
 
-def rejection_reason(m: Column) -> Column:
+def rejection_reason(m: Column, value: Column) -> Column:
     """The first failing check of a parsed message, NULL when it is valid."""
     guests = m["guests"]
     topics = m["group"]["group_topics"]
-    topic_not_text = F.exists(
-        topics,
-        lambda t: t.isNull() | t["topic_name"].isNull() | (F.schema_of_variant(t["topic_name"]) != "STRING"),
-    )
+    topic_missing = F.coalesce(F.exists(topics, lambda t: t.isNull() | t["topic_name"].isNull()), F.lit(False))
     return (
         F.when(m.isNull(), F.lit("malformed"))
         .when(m["rsvp_id"].isNull(), F.lit("missing_id"))
         .when(guests.isNotNull() & strict_int(guests).isNull(), F.lit("bad_guests"))
         .when(_bad_time(m["mtime"]) | _bad_time(m["event"]["time"]), F.lit("bad_time"))
-        .when(F.coalesce(topic_not_text, F.lit(False)), F.lit("bad_topic"))
+        .when(topic_missing | _has_non_string_topic_name(value), F.lit("bad_topic"))
     )
 
 
 def validate_messages(bus: DataFrame) -> DataFrame:
     """Bus records with the parsed message ``m`` and the rejection ``reason``."""
     parsed = parse_messages(bus)
-    return parsed.withColumn("reason", rejection_reason(F.col("m")))
+    return parsed.withColumn("reason", rejection_reason(F.col("m"), F.col("value")))
 
 
 def message_validation(bus: DataFrame) -> DataFrame:

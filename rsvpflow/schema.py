@@ -10,18 +10,20 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 # One RSVP message as it appears on the bus. Unknown keys are ignored.
-# ``topic_name`` is a VARIANT so that a topic whose name is not a JSON string
-# can be told apart from one whose name is.
 MESSAGE_DDL = (
     "rsvp_id: STRING, mtime: STRING, response: STRING, guests: STRING, visibility: STRING, "
     "event: STRUCT<event_id: STRING, event_name: STRING, time: STRING, event_url: STRING>, "
     "member: STRUCT<member_id: STRING, member_name: STRING>, "
     "`group`: STRUCT<group_id: STRING, group_name: STRING, group_city: STRING, "
     "group_state: STRING, group_country: STRING, group_lon: STRING, group_lat: STRING, "
-    "group_topics: ARRAY<STRUCT<topic_name: VARIANT>>>, "
+    "group_topics: ARRAY<STRUCT<topic_name: STRING>>>, "
     "venue: STRUCT<venue_id: STRING, venue_name: STRING, lon: STRING, lat: STRING>"
 )
 
+# The topic list alone, with each name as a VARIANT so that a name that is
+# not a JSON string can be told apart from one that is.
+TOPIC_TYPES_DDL = "`group`: STRUCT<group_topics: ARRAY<STRUCT<topic_name: VARIANT>>>"
+
 # The 23 fields of a flat RSVP record, in archive order, with their types.
 FLAT_FIELDS: list[tuple[str, str]] = [
     ("id", "string"),

@@ -20,12 +20,18 @@ def read_bus(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "rsvp_log").select(*BUS_COLUMNS))
 
 
-def bus_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def bus_file_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int = 1, spread_to: int | None = None
+) -> DataFrame:
     """The exported bus log read as a stream, earliest file first.
 
     The file source gives the same columns as :func:`kafka_stream`, so every
-    streaming job can be tested and replayed from files.
+    streaming job can be tested and replayed from files. An exported file is
+    often one large row group, which a single task would parse; each
+    micro-batch is therefore dealt round-robin over ``spread_to`` partitions
+    (all task slots by default) before any parsing.
     """
+    slots = spread_to or spark.sparkContext.defaultParallelism
     path = table_path(folder, "rsvp_log")
     schema = spark.read.parquet(path).schema
     # A glob path lets the stream read the table whether it is one file or a
@@ -36,6 +42,7 @@ def bus_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(pattern)
         .select(*BUS_COLUMNS)
+        .repartition(slots)
     )
 
 
@@ -44,11 +51,14 @@ def kafka_stream(
     bootstrap_servers: str,
     topic: str = "rsvps",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to the bus topic from the earliest offset.
 
     Needs the Spark Kafka connector on the classpath. The record value is kept
     as text; the Kafka partition, offset and timestamp become the bus columns.
+    ``min_partitions`` splits large topic partitions over more tasks per
+    micro-batch, so parsing is not limited by the topic's partition count.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -58,6 +68,8 @@ def kafka_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
     return reader.load().select(
         F.col("partition").alias("bus_partition"),
         F.col("offset").alias("bus_offset"),

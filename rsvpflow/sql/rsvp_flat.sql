@@ -1,40 +1,35 @@
 -- Flat records of the valid bus messages, one row per valid record.
 SELECT bus_partition, bus_offset, bus_time,
   CAST(floor(epoch_ms(bus_time) / 10000) AS BIGINT) AS batch_id,
-  json_extract_string(j, '$.rsvp_id') AS id,
-  CASE WHEN coalesce(json_extract_string(j, '$.mtime'), '') = '' THEN ''
-       ELSE replace(strftime(make_timestamp(CAST(json_extract_string(j, '$.mtime') AS BIGINT) * 1000),
-                             '%Y-%m-%dT%H:%M:%S.%gZ'), '.000Z', 'Z') END AS mtime,
-  coalesce(json_extract_string(j, '$.response'), '') AS response,
-  coalesce(CAST(json_extract_string(j, '$.guests') AS INTEGER), 0) AS guests,
-  coalesce(json_extract_string(j, '$.visibility'), '') AS visibility,
-  CASE WHEN hv THEN coalesce(json_extract_string(j, '$.venue.venue_id'), '') END AS venue_id,
-  CASE WHEN hv THEN coalesce(json_extract_string(j, '$.venue.venue_name'), '') END AS venue_name,
-  CASE WHEN hv THEN coalesce(try_cast(json_extract_string(j, '$.venue.lon') AS DOUBLE), 'NaN'::DOUBLE) ELSE 0.0 END AS venue_lon,
-  CASE WHEN hv THEN coalesce(try_cast(json_extract_string(j, '$.venue.lat') AS DOUBLE), 'NaN'::DOUBLE) ELSE 0.0 END AS venue_lat,
-  CASE WHEN he THEN coalesce(json_extract_string(j, '$.event.event_id'), '') END AS event_id,
-  CASE WHEN he THEN coalesce(json_extract_string(j, '$.event.event_name'), '') END AS event_name,
-  CASE WHEN he THEN
-    CASE WHEN coalesce(json_extract_string(j, '$.event.time'), '') = '' THEN ''
-         ELSE replace(strftime(make_timestamp(CAST(json_extract_string(j, '$.event.time') AS BIGINT) * 1000),
-                               '%Y-%m-%dT%H:%M:%S.%gZ'), '.000Z', 'Z') END END AS event_time,
-  CASE WHEN he THEN coalesce(json_extract_string(j, '$.event.event_url'), '') END AS event_url,
-  CASE WHEN hm THEN coalesce(json_extract_string(j, '$.member.member_id'), '') END AS mem_id,
-  CASE WHEN hm THEN coalesce(json_extract_string(j, '$.member.member_name'), '') END AS mem_name,
-  CASE WHEN hg THEN coalesce(json_extract_string(j, '$.group.group_id'), '') END AS group_id,
-  CASE WHEN hg THEN coalesce(json_extract_string(j, '$.group.group_name'), '') END AS group_name,
-  CASE WHEN hg THEN
-    CASE WHEN json_type(j, '$.group.group_topics') = 'ARRAY'
-         THEN array_to_string(json_extract_string(j, '$.group.group_topics[*].topic_name'), ',')
+  json_extract_string(v_rsvp_id, '$') AS id,
+  CASE WHEN coalesce(mt_txt, '') = '' THEN ''
+       ELSE replace(strftime(make_timestamp(CAST(mt_txt AS BIGINT) * 1000), '%Y-%m-%dT%H:%M:%S.%gZ'), '.000Z', 'Z') END AS mtime,
+  coalesce(json_extract_string(v_response, '$'), '') AS response,
+  coalesce(CAST(g_txt AS INTEGER), 0) AS guests,
+  coalesce(json_extract_string(v_visibility, '$'), '') AS visibility,
+  CASE WHEN ven IS NOT NULL THEN coalesce(json_extract_string(list_filter(ven, lambda x: x[1] = 'venue_id')[-1][2], '$'), '') END AS venue_id,
+  CASE WHEN ven IS NOT NULL THEN coalesce(json_extract_string(list_filter(ven, lambda x: x[1] = 'venue_name')[-1][2], '$'), '') END AS venue_name,
+  CASE WHEN ven IS NOT NULL THEN coalesce(try_cast(json_extract_string(list_filter(ven, lambda x: x[1] = 'lon')[-1][2], '$') AS DOUBLE), 'NaN'::DOUBLE) ELSE 0.0 END AS venue_lon,
+  CASE WHEN ven IS NOT NULL THEN coalesce(try_cast(json_extract_string(list_filter(ven, lambda x: x[1] = 'lat')[-1][2], '$') AS DOUBLE), 'NaN'::DOUBLE) ELSE 0.0 END AS venue_lat,
+  CASE WHEN ev IS NOT NULL THEN coalesce(json_extract_string(list_filter(ev, lambda x: x[1] = 'event_id')[-1][2], '$'), '') END AS event_id,
+  CASE WHEN ev IS NOT NULL THEN coalesce(json_extract_string(list_filter(ev, lambda x: x[1] = 'event_name')[-1][2], '$'), '') END AS event_name,
+  CASE WHEN ev IS NOT NULL THEN
+    CASE WHEN coalesce(et_txt, '') = '' THEN ''
+         ELSE replace(strftime(make_timestamp(CAST(et_txt AS BIGINT) * 1000), '%Y-%m-%dT%H:%M:%S.%gZ'), '.000Z', 'Z') END END AS event_time,
+  CASE WHEN ev IS NOT NULL THEN coalesce(json_extract_string(list_filter(ev, lambda x: x[1] = 'event_url')[-1][2], '$'), '') END AS event_url,
+  CASE WHEN mem IS NOT NULL THEN coalesce(json_extract_string(list_filter(mem, lambda x: x[1] = 'member_id')[-1][2], '$'), '') END AS mem_id,
+  CASE WHEN mem IS NOT NULL THEN coalesce(json_extract_string(list_filter(mem, lambda x: x[1] = 'member_name')[-1][2], '$'), '') END AS mem_name,
+  CASE WHEN grp IS NOT NULL THEN coalesce(json_extract_string(list_filter(grp, lambda x: x[1] = 'group_id')[-1][2], '$'), '') END AS group_id,
+  CASE WHEN grp IS NOT NULL THEN coalesce(json_extract_string(list_filter(grp, lambda x: x[1] = 'group_name')[-1][2], '$'), '') END AS group_name,
+  CASE WHEN grp IS NOT NULL THEN
+    CASE WHEN json_type(v_topics) = 'ARRAY'
+         THEN array_to_string([json_extract_string(list_filter(list_zip(json_keys(t), json_extract(t, '$.*')),
+                                                               lambda x: x[1] = 'topic_name')[-1][2], '$')
+                               FOR t IN json_extract(v_topics, '$[*]')], ',')
          ELSE '' END END AS group_topics,
-  CASE WHEN hg THEN coalesce(try_cast(json_extract_string(j, '$.group.group_lon') AS DOUBLE), 'NaN'::DOUBLE) ELSE 0.0 END AS group_lon,
-  CASE WHEN hg THEN coalesce(try_cast(json_extract_string(j, '$.group.group_lat') AS DOUBLE), 'NaN'::DOUBLE) ELSE 0.0 END AS group_lat,
-  CASE WHEN hg THEN coalesce(json_extract_string(j, '$.group.group_city'), '') END AS group_city,
-  CASE WHEN hg THEN coalesce(json_extract_string(j, '$.group.group_state'), '') END AS group_state,
-  CASE WHEN hg THEN coalesce(json_extract_string(j, '$.group.group_country'), '') END AS group_country
-FROM (
-  SELECT *,
-    json_type(j, '$.venue') = 'OBJECT' AS hv, json_type(j, '$.event') = 'OBJECT' AS he,
-    json_type(j, '$.member') = 'OBJECT' AS hm, json_type(j, '$.group') = 'OBJECT' AS hg
-  FROM rsvp_validation WHERE reason IS NULL
-)
+  CASE WHEN grp IS NOT NULL THEN coalesce(try_cast(json_extract_string(list_filter(grp, lambda x: x[1] = 'group_lon')[-1][2], '$') AS DOUBLE), 'NaN'::DOUBLE) ELSE 0.0 END AS group_lon,
+  CASE WHEN grp IS NOT NULL THEN coalesce(try_cast(json_extract_string(list_filter(grp, lambda x: x[1] = 'group_lat')[-1][2], '$') AS DOUBLE), 'NaN'::DOUBLE) ELSE 0.0 END AS group_lat,
+  CASE WHEN grp IS NOT NULL THEN coalesce(json_extract_string(list_filter(grp, lambda x: x[1] = 'group_city')[-1][2], '$'), '') END AS group_city,
+  CASE WHEN grp IS NOT NULL THEN coalesce(json_extract_string(list_filter(grp, lambda x: x[1] = 'group_state')[-1][2], '$'), '') END AS group_state,
+  CASE WHEN grp IS NOT NULL THEN coalesce(json_extract_string(list_filter(grp, lambda x: x[1] = 'group_country')[-1][2], '$'), '') END AS group_country
+FROM rsvp_validation WHERE reason IS NULL

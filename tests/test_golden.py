@@ -101,3 +101,21 @@ def test_archive_round_trip(spark):
     back = {r.id: r for r in archive.archive_fields(rendered).collect()}
     assert back["3"].mem_id is None and back["3"].venue_lon == "-1.0E-4" and back["3"].group_lon == "NaN"
     assert back["1"].group_topics == "Food and Drink,Hiking"
+
+
+def test_topic_name_types(spark):
+    # Made-up messages probing how a topic name's JSON type is judged.
+    texts = [
+        '{"rsvp_id":"a","group":{"group_topics":[{"topic_name":5}]}}',
+        '{"rsvp_id":"b","group":{"group_topics":[{"topic_name":5,"topic_name":"x"}]}}',
+        '{"rsvp_id":"c","extra":{"topic_name":5},"group":{"group_topics":[{"topic_name":"Chess"}]}}',
+        '{"rsvp_id":"d","group":{"group_topics":[{"topic_name" : null}]}}',
+        '{"rsvp_id":"e","group":{"group_topics":[{"topic_name":"5"}]}}',
+        '{"rsvp_id":"f","group":{"group_topics":[{"topic_name":["x"]}]}}',
+    ]
+    rows = [(0, i, golden.bus_rows()[0][2], t) for i, t in enumerate(texts)]
+    bus = spark.createDataFrame(rows, "bus_partition int, bus_offset bigint, bus_time timestamp, value string")
+    got = {r.bus_offset: r.reason for r in message_validation(bus).collect()}
+    assert got == {0: "bad_topic", 1: None, 2: None, 3: "bad_topic", 4: None, 5: "bad_topic"}
+    flat = {r.id: r.group_topics for r in flatten_bus(bus).collect()}
+    assert flat == {"b": "x", "c": "Chess", "e": "5"}

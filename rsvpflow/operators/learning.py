@@ -157,7 +157,7 @@ def attendance_forecast(state_rows: DataFrame, as_of_ms) -> DataFrame:
         .agg(F.sum("people").cast("bigint").alias("current_headcount"))
         .withColumn("lead_days", F.floor((F.col("event_ms") - F.lit(as_of_ms)) / F.lit(_MS_PER_DAY)))
     )
-    return upcoming.join(F.broadcast(growth), "lead_days", "left").select(
+    return upcoming.join(growth, "lead_days", "left").select(
         "event_id",
         F.timestamp_millis("event_ms").alias("event_time"),
         F.col("lead_days").cast("int").alias("lead_days"),

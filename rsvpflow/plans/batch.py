@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from rsvpflow.operators import archive as archive_ops
 from rsvpflow.operators import attendance, quality, sessions, sketches, state, topics, venues
 from rsvpflow.operators.flatten import flatten_valid, rsvp_flatten as flatten_records
-from rsvpflow.operators.validation import message_validation as validation_rows
-from rsvpflow.operators.validation import quarantine, validate_messages
+from rsvpflow.operators.validation import validate_messages
 from rsvpflow.plans.serving import publish_snapshot, register_view
 from rsvpflow.plans.storage import run_folder
 from rsvpflow.sources.bus import read_bus
@@ -38,12 +37,35 @@ def archived_rows(spark: SparkSession, folder: str) -> DataFrame:
 # Parsing and validation
 
 
-def message_validation(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
-    """Accept or reject every bus record; rejected ones go to a quarantine table."""
+def message_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Accept or reject every bus record in one pass over the log.
+
+    The verdicts are written once, partitioned by ``valid``: the
+    ``valid=false`` partition is the quarantine table, holding each rejected
+    record's reason, arrival time and raw text. The verdicts are returned
+    from the written table, so the log is parsed only once.
+    """
+    path = output or run_folder(spark, "message_validation")
     validated = validate_messages(read_bus(spark, folder))
-    path = quarantine_path or run_folder(spark, "quarantine")
-    quarantine(validated).write.mode("overwrite").parquet(path)
-    return validation_rows(read_bus(spark, folder))
+    rejected = F.col("reason").isNotNull()
+    validated.select(
+        "bus_partition",
+        "bus_offset",
+        "reason",
+        F.when(rejected, F.col("bus_time")).alias("bus_time"),
+        F.when(rejected, F.col("value")).alias("value"),
+        (~rejected).alias("valid"),
+    ).write.mode("errorifexists").partitionBy("valid").parquet(path)
+    return spark.read.parquet(path).select(
+        "bus_partition", "bus_offset", F.col("valid").cast("boolean").alias("valid"), "reason"
+    )
+
+
+def quarantine_table(spark: SparkSession, validation_output: str) -> DataFrame:
+    """The rejected records written by :func:`message_validation`."""
+    return spark.read.parquet(f"{validation_output}/valid=false").select(
+        "bus_partition", "bus_offset", "bus_time", "reason", "value"
+    )
 
 
 def rsvp_flatten(spark: SparkSession, folder: str) -> DataFrame:

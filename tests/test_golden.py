@@ -119,3 +119,16 @@ def test_topic_name_types(spark):
     assert got == {0: "bad_topic", 1: None, 2: None, 3: "bad_topic", 4: None, 5: "bad_topic"}
     flat = {r.id: r.group_topics for r in flatten_bus(bus).collect()}
     assert flat == {"b": "x", "c": "Chess", "e": "5"}
+
+
+def test_validation_job_writes_quarantine(spark, tmp_path):
+    from rsvpflow.plans import batch
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    golden.bus_frame(spark).write.parquet(str(folder / "rsvp_log.parquet"))
+    out = str(tmp_path / "validation")
+    verdicts = {r.bus_offset: r.reason for r in batch.message_validation(spark, str(folder), out).collect()}
+    assert {k: v for k, v in verdicts.items() if v} == golden.REASONS
+    quarantined = {r.bus_offset: (r.reason, r.value) for r in batch.quarantine_table(spark, out).collect()}
+    assert quarantined == {k: (v, golden.MESSAGES[k - 1]) for k, v in golden.REASONS.items()}

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from rsvpflow.sources.tables import read_table, spread, table_path
 
 BUS_COLUMNS = ["bus_partition", "bus_offset", "bus_time", "value"]
+# The bus columns the jobs read, declared rather than inferred.
+BUS_SCHEMA = "bus_partition INT, bus_offset BIGINT, bus_time TIMESTAMP, value STRING"
 
 
 def read_bus(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,12 +35,11 @@ def bus_file_stream(
     """
     slots = spread_to or spark.sparkContext.defaultParallelism
     path = table_path(folder, "rsvp_log")
-    schema = spark.read.parquet(path).schema
     # A glob path lets the stream read the table whether it is one file or a
     # folder of part files.
     pattern = path[:-1] + "[" + path[-1] + "]"
     return (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(BUS_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(pattern)
         .select(*BUS_COLUMNS)

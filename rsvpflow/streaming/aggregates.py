@@ -149,9 +149,10 @@ def run_event_time_venue_windows(
 ) -> StreamingQuery:
     """Count US venue messages in tumbling windows of their own modification time.
 
-    Messages whose mtime is older than the watermark (the latest mtime seen
-    minus ``watermark``) are dropped; a window's count is written once, when
-    the watermark passes its end.
+    The watermark is the latest mtime seen minus ``watermark``. A message
+    older than the watermark that was in force when its batch started is
+    dropped (Spark judges late rows against the previous batch's watermark);
+    a window's count is written once, when the watermark passes its end.
     """
     flat = venues.us_venue_rsvps(flatten_valid(validate_messages(messages)), country)
     rows = flat.filter(F.col("mtime_ms").isNotNull()).withColumn("mtime_ts", F.timestamp_millis("mtime_ms"))

@@ -125,3 +125,39 @@ def test_hot_topic_stream_restart(spark, small, tmp_path):
     split_bus(small, tmp_path, first=1, last=PARTS)
     drain(aggregates.run_daily_hot_topic(bus_file_stream(spark, folder, 1), root, available_now=True))
     same_rows(aggregates.read_daily_hot_topic(spark, root), batch.daily_hot_topic(spark, small))
+
+
+def test_event_time_windows_drop_late_messages(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    def message(rsvp, hh, mm):
+        # A made-up US venue message whose mtime is 2026-05-01 hh:mm UTC.
+        ms = int(dt.datetime(2026, 5, 1, hh, mm, tzinfo=dt.timezone.utc).timestamp() * 1000)
+        return json.dumps({"rsvp_id": rsvp, "mtime": ms, "group": {"group_country": "us"},
+                           "venue": {"venue_id": 1, "lon": 1.5, "lat": 2.5}})
+
+    arrival = dt.datetime(2026, 5, 1, 15, 0, tzinfo=dt.timezone.utc)
+    batches = [
+        [message("a", 12, 0), message("b", 12, 5), message("c", 13, 30)],
+        [message("e", 14, 45)],
+        [message("d", 12, 10)],
+    ]
+    bus_dir = tmp_path / "tables" / "rsvp_log.parquet"
+    schema = "bus_partition int, bus_offset bigint, bus_time timestamp, value string"
+    offset = 0
+    for i, texts in enumerate(batches):
+        rows = []
+        for text in texts:
+            offset += 1
+            rows.append((0, offset, arrival, text))
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(bus_dir))
+    root = str(tmp_path / "windows")
+    drain(
+        aggregates.run_event_time_venue_windows(
+            bus_file_stream(spark, str(tmp_path / "tables"), 1), root, available_now=True
+        )
+    )
+    got = {(r.window_start.strftime("%H:%M"), r.events_num) for r in aggregates.read_event_time_venue_windows(spark, root).collect()}
+    # 12:10 arrived after the watermark (13:30 - 1 h) had passed it; 14:40 is still open.
+    assert ("12:00", 2) in got and ("12:10", 1) not in got and all(w != "14:40" for w, _ in got)

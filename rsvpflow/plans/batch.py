@@ -15,6 +15,7 @@ from rsvpflow.operators.flatten import flatten_valid, rsvp_flatten as flatten_re
 from rsvpflow.operators.validation import validate_messages
 from rsvpflow.plans.serving import publish_snapshot, register_view
 from rsvpflow.plans.storage import run_folder
+from rsvpflow.schema import FAMILY_NAMES
 from rsvpflow.sources.bus import read_bus
 from rsvpflow.sources.tables import read_table
 
@@ -222,13 +223,23 @@ def state_rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     lines of an id merge column by column in archive order: the folder's
     batch time, then the line's own ``mtime`` inside a folder. A batch
     archived twice repeats identical lines and changes nothing.
+
+    The result has the keyed-state layout plus ``matches_store``: whether the
+    rebuilt row equals the row of the last exported state (``rsvp_cells``),
+    NULL for ids the export does not hold.
     """
     rows = archived_rows(spark, folder).withColumn(
-        "folder_ms", F.regexp_extract("batch_dir", r"(-?[0-9]+)$", 1).try_cast("bigint")
+        "folder_ms", F.regexp_extract("batch_dir", r"([0-9]+)$", 1).try_cast("bigint")
     )
     rows = rows.filter(F.col("id").isNotNull())
-    latest = state.latest_state(rows, order=["folder_ms", "mtime"], with_meta=False)
-    return state.to_cells(latest)
+    rebuilt = state.to_cells(state.latest_state(rows, order=["folder_ms", "mtime"], with_meta=False))
+    stored = read_table(spark, folder, "rsvp_cells").alias("s")
+    same = F.lit(True)
+    for family in FAMILY_NAMES:
+        same = same & F.col(f"r.{family}").eqNullSafe(F.col(f"s.{family}"))
+    return rebuilt.alias("r").join(stored, F.col("r.row_key") == F.col("s.row_key"), "left").select(
+        "r.*", F.when(F.col("s.row_key").isNotNull(), same).alias("matches_store")
+    )
 
 
 # Attendance and members

@@ -132,3 +132,15 @@ def test_validation_job_writes_quarantine(spark, tmp_path):
     assert {k: v for k, v in verdicts.items() if v} == golden.REASONS
     quarantined = {r.bus_offset: (r.reason, r.value) for r in batch.quarantine_table(spark, out).collect()}
     assert quarantined == {k: (v, golden.MESSAGES[k - 1]) for k, v in golden.REASONS.items()}
+
+
+def test_state_rebuild_from_archive(spark, tmp_path):
+    from rsvpflow.plans import batch
+
+    flat = flatten_bus(golden.bus_frame(spark))
+    folder = tmp_path / "tables"
+    archive.archive_render(flat).select("batch_dir", "line").write.parquet(str(folder / "archive_lines.parquet"))
+    expected = state.to_cells(state.latest_state(flat))
+    expected.write.parquet(str(folder / "rsvp_cells.parquet"))
+    rebuilt = batch.state_rebuild_from_archive(spark, str(folder))
+    assert rebuilt.filter("matches_store").count() == expected.count() == rebuilt.count()

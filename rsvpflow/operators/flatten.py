@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rsvpflow.functions.text import iso_utc_millis, strict_int, strict_long
 from rsvpflow.operators.validation import validate_messages
-from rsvpflow.schema import FLAT_COLUMNS
+from rsvpflow.schema import FLAT_COLUMNS, FLAT_SOURCES, FLAT_TYPES
 
 BATCH_MS = 10_000
 
@@ -41,59 +41,73 @@ def batch_id(bus_time: Column | str = "bus_time", batch_ms: int = BATCH_MS) -> C
     return F.floor(F.unix_millis(t) / F.lit(batch_ms)).cast("bigint")
 
 
-def flat_columns(m: Column) -> list[Column]:
-    """The 23 flat fields of a valid parsed message, in archive order."""
-    ev, mem, grp, ven = m["event"], m["member"], m["group"], m["venue"]
-    topics = F.array_join(grp["group_topics"]["topic_name"], ",")
-    return [
-        m["rsvp_id"].alias("id"),
-        _iso_or_empty(m["mtime"]).alias("mtime"),
-        _text(None, m["response"]).alias("response"),
-        F.coalesce(strict_int(m["guests"]), F.lit(0)).alias("guests"),
-        _text(None, m["visibility"]).alias("visibility"),
-        _text(ven, ven["venue_id"]).alias("venue_id"),
-        _text(ven, ven["venue_name"]).alias("venue_name"),
-        _coord(ven, ven["lon"]).alias("venue_lon"),
-        _coord(ven, ven["lat"]).alias("venue_lat"),
-        _text(ev, ev["event_id"]).alias("event_id"),
-        _text(ev, ev["event_name"]).alias("event_name"),
-        F.when(ev.isNotNull(), _iso_or_empty(ev["time"])).alias("event_time"),
-        _text(ev, ev["event_url"]).alias("event_url"),
-        _text(mem, mem["member_id"]).alias("mem_id"),
-        _text(mem, mem["member_name"]).alias("mem_name"),
-        _text(grp, grp["group_id"]).alias("group_id"),
-        _text(grp, grp["group_name"]).alias("group_name"),
-        F.when(grp.isNotNull(), F.coalesce(topics, F.lit(""))).alias("group_topics"),
-        _coord(grp, grp["group_lon"]).alias("group_lon"),
-        _coord(grp, grp["group_lat"]).alias("group_lat"),
-        _text(grp, grp["group_city"]).alias("group_city"),
-        _text(grp, grp["group_state"]).alias("group_state"),
-        _text(grp, grp["group_country"]).alias("group_country"),
-    ]
-
-
-def flatten_valid(validated: DataFrame) -> DataFrame:
+def flat_columns(m: Column, columns=None) -> list[Column]:
+    """Flat fields of a valid parsed message in archive order: ``columns``, or all 23."""
+    wanted = FLAT_COLUMNS if columns is None else [c for c in FLAT_COLUMNS if c in set(columns)]
+    return [expr for _, expr in _flat_expressions(m, wanted)]
+
+
+def _block(m: Column, name: str, wanted) -> Column | None:
+    return m[name] if any(FLAT_SOURCES[c][0] == name for c in wanted) else None
+
+
+def _flat_expressions(m: Column, wanted):
+    blocks = {b: _block(m, b, wanted) for b in ("event", "member", "group", "venue")}
+    return [(name, _flat_expression(name, m, blocks)) for name in wanted]
+
+
+def _flat_expression(name: str, m: Column, blocks: dict) -> Column:
+    """One flat field from the parsed message ``m`` and its blocks."""
+    block, key = FLAT_SOURCES[name]
+    if name == "id":
+        return m["rsvp_id"].alias("id")
+    if name == "mtime":
+        return _iso_or_empty(m["mtime"]).alias("mtime")
+    if name == "guests":
+        return F.coalesce(strict_int(m["guests"]), F.lit(0)).alias("guests")
+    if block is None:
+        return _text(None, m[key]).alias(name)
+    b = blocks[block]
+    if name == "event_time":
+        return F.when(b.isNotNull(), _iso_or_empty(b["time"])).alias(name)
+    if name == "group_topics":
+        topics = F.array_join(b["group_topics"]["topic_name"], ",")
+        return F.when(b.isNotNull(), F.coalesce(topics, F.lit(""))).alias(name)
+    if FLAT_TYPES[name] == "double":
+        return _coord(b, b[key]).alias(name)
+    return _text(b, b[key]).alias(name)
+
+
+def flatten_valid(validated: DataFrame, columns=None) -> DataFrame:
     """Flat records of the valid rows of :func:`validate_messages`.
 
+    ``columns`` limits the flat fields to those named (all 23 by default);
+    the parse must have been made for at least those fields.
+
     Keeps the bus position and ``bus_time`` and adds ``batch_id``, the
     10-second arrival batch, and the epoch milliseconds ``mtime_ms`` and
     ``event_ms`` behind the ISO texts (NULL where the text is ``''`` or NULL).
     """
     m = F.col("m")
+    wanted = FLAT_COLUMNS if columns is None else list(columns)
+    times = []
+    if "mtime" in wanted:
+        times.append(strict_long(m["mtime"]).alias("mtime_ms"))
+    if "event_time" in wanted:
+        times.append(F.when(m["event"].isNotNull(), strict_long(m["event"]["time"])).alias("event_ms"))
     return validated.filter(F.col("reason").isNull()).select(
         "bus_partition",
         "bus_offset",
         "bus_time",
         batch_id().alias("batch_id"),
-        *flat_columns(m),
-        strict_long(m["mtime"]).alias("mtime_ms"),
-        F.when(m["event"].isNotNull(), strict_long(m["event"]["time"])).alias("event_ms"),
+        *flat_columns(m, wanted),
+        *times,
     )
 
 
-def flatten_bus(bus: DataFrame) -> DataFrame:
-    """Validate and flatten bus records in one pass."""
-    return flatten_valid(validate_messages(bus))
+def flatten_bus(bus: DataFrame, columns=None) -> DataFrame:
+    """Validate and flatten bus records in one pass, keeping ``columns`` (all by default)."""
+    return flatten_valid(validate_messages(bus, columns), columns)
 
 
 def rsvp_flatten(bus: DataFrame) -> DataFrame:

@@ -22,6 +22,11 @@ from rsvpflow.schema import CELL_FAMILIES, FAMILY_NAMES, FLAT_COLUMNS, FLAT_TYPE
 ARRIVAL = ["bus_time", "bus_partition", "bus_offset"]
 
 
+def _fields(df: DataFrame) -> list[str]:
+    """The flat fields other than ``id`` that ``df`` carries, in archive order."""
+    return [c for c in FLAT_COLUMNS if c != "id" and c in df.columns]
+
+
 def _stamped(name: str, order: list[str]) -> Column:
     c = F.col(name)
     return F.max(F.when(c.isNotNull(), F.struct(*[F.col(o) for o in order], c.alias("v")))).alias(name)
@@ -37,7 +42,7 @@ def partial_state(flat: DataFrame, order: list[str] | None = None) -> DataFrame:
     and compact it later.
     """
     order = order or ARRIVAL
-    fields = [c for c in FLAT_COLUMNS if c != "id"]
+    fields = _fields(flat)
     return flat.groupBy("id").agg(
         *[_stamped(c, order) for c in fields],
         F.count(F.lit(1)).alias("updates"),
@@ -47,7 +52,7 @@ def partial_state(flat: DataFrame, order: list[str] | None = None) -> DataFrame:
 
 def merge_partial_states(partials: DataFrame) -> DataFrame:
     """Merge rows of partial states that share an id."""
-    fields = [c for c in FLAT_COLUMNS if c != "id"]
+    fields = _fields(partials)
     return partials.groupBy("id").agg(
         *[F.max(c).alias(c) for c in fields],
         F.sum("updates").cast("bigint").alias("updates"),
@@ -57,7 +62,7 @@ def merge_partial_states(partials: DataFrame) -> DataFrame:
 
 def finish_state(partial: DataFrame) -> DataFrame:
     """Plain latest-state rows from a partial state."""
-    fields = [c for c in FLAT_COLUMNS if c != "id"]
+    fields = _fields(partial)
     return partial.select("id", *[F.col(c)["v"].alias(c) for c in fields], "updates", "last_bus_time")
 
 

@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.text import MAX_ISO_MS, MIN_ISO_MS, strict_int, strict_long
-from rsvpflow.schema import MESSAGE_DDL, TOPIC_TYPES_DDL
+from rsvpflow.schema import TOPIC_TYPES_DDL, message_ddl
 
-_WRAPPED_SCHEMA = f"ARRAY<STRUCT<{MESSAGE_DDL}>>"
 _TOPIC_TYPES_SCHEMA = f"ARRAY<STRUCT<{TOPIC_TYPES_DDL}>>"
 # A ``topic_name`` key followed by anything but a string: a number, true,
 # false, null, an object or an array. Only texts that match it can hold a
@@ -55,14 +54,18 @@ def _has_non_string_topic_name(value: Column) -> Column:
     return F.when(value.rlike(_NON_STRING_TOPIC_NAME), F.coalesce(not_text, F.lit(False))).otherwise(F.lit(False))
 
 
-def parse_messages(bus: DataFrame) -> DataFrame:
+def parse_messages(bus: DataFrame, columns=None) -> DataFrame:
     """Add the parsed message ``m`` (NULL when malformed) to each bus record.
 
+    ``m`` holds the keys validation needs and those behind the flat
+    ``columns`` (all by default).
+
     The message comes out of a generator (``explode_outer`` of the one-element
     array) rather than a projection. Filters on its fields then stay above the
     generator instead of being pushed below it, so each text is parsed once.
     """
-    wrapped = F.from_json(_wrapped(F.col("value")), _WRAPPED_SCHEMA, _JSON_OPTIONS)
+    schema = f"ARRAY<STRUCT<{message_ddl(columns)}>>"
+    wrapped = F.from_json(_wrapped(F.col("value")), schema, _JSON_OPTIONS)
     return bus.select("*", F.explode_outer(F.when(F.size(wrapped) == 1, wrapped)).alias("m"))
 
 
@@ -80,15 +83,19 @@ def rejection_reason(m: Column, value: Column) -> Column:
     )
 
 
-def validate_messages(bus: DataFrame) -> DataFrame:
-    """Bus records with the parsed message ``m`` and the rejection ``reason``."""
-    parsed = parse_messages(bus)
+def validate_messages(bus: DataFrame, columns=None) -> DataFrame:
+    """Bus records with the parsed message ``m`` and the rejection ``reason``.
+
+    ``columns`` names the flat fields that will be read from ``m`` (all by
+    default); validation itself always sees every key it checks.
+    """
+    parsed = parse_messages(bus, columns)
     return parsed.withColumn("reason", rejection_reason(F.col("m"), F.col("value")))
 
 
 def message_validation(bus: DataFrame) -> DataFrame:
     """One row per bus record: its position, ``valid`` and ``reason``."""
-    v = validate_messages(bus)
+    v = validate_messages(bus, [])
     return v.select(
         "bus_partition",
         "bus_offset",

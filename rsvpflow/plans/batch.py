@@ -20,14 +20,25 @@ from rsvpflow.sources.bus import read_bus
 from rsvpflow.sources.tables import read_table
 
 
-def bus_flat(spark: SparkSession, folder: str) -> DataFrame:
-    """Flat records of the valid messages of the bus log."""
-    return flatten_valid(validate_messages(read_bus(spark, folder)))
+def bus_flat(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    """Flat records of the valid messages of the bus log.
+
+    ``columns`` names the flat fields the job reads (all 23 by default); only
+    the message keys behind them are converted by the parse.
+    """
+    return flatten_valid(validate_messages(read_bus(spark, folder), columns), columns)
+
+
+def bus_latest(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    """Latest state of every RSVP id on the bus, for ``columns`` (all by default)."""
+    wanted = None if columns is None else sorted({"id", *columns})
+    return state.latest_state(bus_flat(spark, folder, wanted))
 
 
-def bus_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest state of every RSVP id on the bus."""
-    return state.latest_state(bus_flat(spark, folder))
+# Flat fields each family of jobs reads.
+TOPIC_FIELDS = ["event_time", "group_topics"]
+VENUE_FIELDS = ["id", "group_country", "venue_id", "venue_lon", "venue_lat"]
+HEADCOUNT_FIELDS = ["event_id", "response", "guests"]
 
 
 def archived_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +58,7 @@ def message_validation(spark: SparkSession, folder: str, output: str | None = No
     from the written table, so the log is parsed only once.
     """
     path = output or run_folder(spark, "message_validation")
-    validated = validate_messages(read_bus(spark, folder))
+    validated = validate_messages(read_bus(spark, folder), [])
     rejected = F.col("reason").isNotNull()
     validated.select(
         "bus_partition",
@@ -84,27 +95,27 @@ def latest_rsvp_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_hot_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Each event day's most frequent topic keyword, from the bus messages."""
-    return topics.daily_hot_topic(bus_flat(spark, folder))
+    return topics.daily_hot_topic(bus_flat(spark, folder, TOPIC_FIELDS))
 
 
 def daily_top_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent keywords of each event day, ranked."""
-    return topics.daily_top_keywords(bus_flat(spark, folder), 10)
+    return topics.daily_top_keywords(bus_flat(spark, folder, TOPIC_FIELDS), 10)
 
 
 def hot_topic_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Each group country's hot topic per event day."""
-    return topics.hot_topic_by_country(bus_flat(spark, folder))
+    return topics.hot_topic_by_country(bus_flat(spark, folder, [*TOPIC_FIELDS, "group_country"]))
 
 
 def message_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Keyword occurrences of every valid message, in order."""
-    return topics.message_keywords(bus_flat(spark, folder))
+    return topics.message_keywords(bus_flat(spark, folder, TOPIC_FIELDS))
 
 
 def trending_keywords_sliding(spark: SparkSession, folder: str) -> DataFrame:
     """Top five keywords of one-hour arrival windows sliding every ten minutes."""
-    return topics.trending_keywords_sliding(bus_flat(spark, folder))
+    return topics.trending_keywords_sliding(bus_flat(spark, folder, ["group_topics"]))
 
 
 def topic_set_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,19 +144,19 @@ def daily_hot_topic_job(spark: SparkSession, folder: str, output_root: str | Non
 
 def us_venue_rsvps(spark: SparkSession, folder: str, country: str = venues.US) -> DataFrame:
     """Messages of groups in one country that name a venue."""
-    return venues.us_venue_rsvps(bus_flat(spark, folder), country).select(
+    return venues.us_venue_rsvps(bus_flat(spark, folder, VENUE_FIELDS), country).select(
         "bus_partition", "bus_offset", "batch_id", "id", "venue_id", "venue_lon", "venue_lat"
     )
 
 
 def venue_counts_total(spark: SparkSession, folder: str) -> DataFrame:
     """US messages per venue coordinate pair over the whole log."""
-    return venues.venue_counts_total(bus_flat(spark, folder))
+    return venues.venue_counts_total(bus_flat(spark, folder, VENUE_FIELDS))
 
 
 def venue_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """US messages per venue coordinate pair and arrival hour."""
-    return venues.venue_counts_hourly(bus_flat(spark, folder))
+    return venues.venue_counts_hourly(bus_flat(spark, folder, VENUE_FIELDS))
 
 
 def venue_counts_from_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +166,7 @@ def venue_counts_from_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def venue_coordinate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Venue ids seen at more than one coordinate pair."""
-    return venues.venue_coordinate_conflicts(bus_flat(spark, folder))
+    return venues.venue_coordinate_conflicts(bus_flat(spark, folder, VENUE_FIELDS))
 
 
 def event_spreading_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,37 +258,41 @@ def state_rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_headcount(spark: SparkSession, folder: str) -> DataFrame:
     """Expected attendance of every event from the current RSVP state."""
-    return attendance.event_headcount(bus_latest(spark, folder))
+    return attendance.event_headcount(bus_latest(spark, folder, HEADCOUNT_FIELDS))
 
 
 def top_events_by_headcount(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 events with the largest expected attendance."""
-    return attendance.top_events_by_headcount(attendance.event_headcount(bus_latest(spark, folder)), 100)
+    return attendance.top_events_by_headcount(
+        attendance.event_headcount(bus_latest(spark, folder, HEADCOUNT_FIELDS)), 100
+    )
 
 
 def city_attendance(spark: SparkSession, folder: str) -> DataFrame:
     """RSVPs and expected guests per group location."""
-    return attendance.city_attendance(bus_latest(spark, folder))
+    return attendance.city_attendance(
+        bus_latest(spark, folder, ["group_country", "group_state", "group_city", "response", "guests"])
+    )
 
 
 def member_rsvp_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per member: RSVPs, yes answers and distinct events in the current state."""
-    return attendance.member_rsvp_counts(bus_latest(spark, folder))
+    return attendance.member_rsvp_counts(bus_latest(spark, folder, ["mem_id", "response", "event_id"]))
 
 
 def response_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Answer changes of every RSVP updated on the bus."""
-    return attendance.response_changes(bus_flat(spark, folder))
+    return attendance.response_changes(bus_flat(spark, folder, ["id", "response"]))
 
 
 def group_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per group: messages, distinct RSVPs, members and events."""
-    return attendance.group_activity(bus_flat(spark, folder))
+    return attendance.group_activity(bus_flat(spark, folder, ["id", "group_id", "mem_id", "event_id"]))
 
 
 def member_rsvp_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Members' activity sessions separated by more than 30 minutes of silence."""
-    return sessions.member_rsvp_sessions(bus_flat(spark, folder), 30)
+    return sessions.member_rsvp_sessions(bus_flat(spark, folder, ["id", "mem_id"]), 30)
 
 
 # Data quality and operations
@@ -285,7 +300,7 @@ def member_rsvp_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Valid messages that arrived more than an hour after their mtime."""
-    return quality.late_arrivals(bus_flat(spark, folder))
+    return quality.late_arrivals(bus_flat(spark, folder, ["id", "mtime"]))
 
 
 def resend_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,18 +310,18 @@ def resend_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_reason_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected messages per arrival day and reason."""
-    return quality.reject_reason_daily(validate_messages(read_bus(spark, folder)))
+    return quality.reject_reason_daily(validate_messages(read_bus(spark, folder), []))
 
 
 def country_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Country spellings that differ only by case or surrounding spaces."""
-    return quality.country_variants(bus_flat(spark, folder))
+    return quality.country_variants(bus_flat(spark, folder, ["group_country"]))
 
 
 def daily_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily operations summary of the bus."""
-    validated = validate_messages(read_bus(spark, folder))
-    return quality.daily_ingest_summary(validated, flatten_valid(validated))
+    validated = validate_messages(read_bus(spark, folder), ["id"])
+    return quality.daily_ingest_summary(validated, flatten_valid(validated, ["id"]))
 
 
 # Approximate answers
@@ -314,19 +329,21 @@ def daily_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_members_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct members per event day."""
-    return sketches.approx_distinct_members_per_day(bus_flat(spark, folder))
+    return sketches.approx_distinct_members_per_day(bus_flat(spark, folder, ["event_time", "mem_id"]))
 
 
 def approx_distinct_rsvps_per_event(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct RSVPs per event."""
-    return sketches.approx_distinct_rsvps_per_event(bus_flat(spark, folder))
+    return sketches.approx_distinct_rsvps_per_event(bus_flat(spark, folder, ["id", "event_id"]))
 
 
 def approx_keyword_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     """Keywords with at least 0.1% of all keyword occurrences."""
-    return sketches.keyword_heavy_hitters(bus_flat(spark, folder), 0.001)
+    return sketches.keyword_heavy_hitters(bus_flat(spark, folder, ["group_topics"]), 0.001)
 
 
 def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of answer lead time per country."""
-    return sketches.approx_lead_time_quantiles(bus_flat(spark, folder))
+    return sketches.approx_lead_time_quantiles(
+        bus_flat(spark, folder, ["group_country", "mtime", "event_time"])
+    )

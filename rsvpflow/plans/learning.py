@@ -17,7 +17,7 @@ def response_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Groups clustered by their topic keywords."""
-    return learning.group_topic_clusters(bus_flat(spark, folder))
+    return learning.group_topic_clusters(bus_flat(spark, folder, ["group_id", "group_topics"]))
 
 
 def attendance_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,16 +9,75 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# One RSVP message as it appears on the bus. Unknown keys are ignored.
-MESSAGE_DDL = (
-    "rsvp_id: STRING, mtime: STRING, response: STRING, guests: STRING, visibility: STRING, "
-    "event: STRUCT<event_id: STRING, event_name: STRING, time: STRING, event_url: STRING>, "
-    "member: STRUCT<member_id: STRING, member_name: STRING>, "
-    "`group`: STRUCT<group_id: STRING, group_name: STRING, group_city: STRING, "
-    "group_state: STRING, group_country: STRING, group_lon: STRING, group_lat: STRING, "
-    "group_topics: ARRAY<STRUCT<topic_name: STRING>>>, "
-    "venue: STRUCT<venue_id: STRING, venue_name: STRING, lon: STRING, lat: STRING>"
-)
+# Keys of an RSVP message, in message order: the top-level scalars and the
+# keys of each block. Unknown keys are ignored.
+TOP_KEYS = ["rsvp_id", "mtime", "response", "guests", "visibility"]
+BLOCK_KEYS: dict[str, list[str]] = {
+    "event": ["event_id", "event_name", "time", "event_url"],
+    "member": ["member_id", "member_name"],
+    "group": ["group_id", "group_name", "group_city", "group_state", "group_country", "group_lon", "group_lat",
+              "group_topics"],
+    "venue": ["venue_id", "venue_name", "lon", "lat"],
+}
+
+# The message key behind each flat field, as (block, key); block None for a
+# top-level key.
+FLAT_SOURCES: dict[str, tuple[str | None, str]] = {
+    "id": (None, "rsvp_id"),
+    "mtime": (None, "mtime"),
+    "response": (None, "response"),
+    "guests": (None, "guests"),
+    "visibility": (None, "visibility"),
+    "venue_id": ("venue", "venue_id"),
+    "venue_name": ("venue", "venue_name"),
+    "venue_lon": ("venue", "lon"),
+    "venue_lat": ("venue", "lat"),
+    "event_id": ("event", "event_id"),
+    "event_name": ("event", "event_name"),
+    "event_time": ("event", "time"),
+    "event_url": ("event", "event_url"),
+    "mem_id": ("member", "member_id"),
+    "mem_name": ("member", "member_name"),
+    "group_id": ("group", "group_id"),
+    "group_name": ("group", "group_name"),
+    "group_topics": ("group", "group_topics"),
+    "group_lon": ("group", "group_lon"),
+    "group_lat": ("group", "group_lat"),
+    "group_city": ("group", "group_city"),
+    "group_state": ("group", "group_state"),
+    "group_country": ("group", "group_country"),
+}
+
+# Keys that validation reads, whatever fields a job needs.
+VALIDATION_SOURCES: list[tuple[str | None, str]] = [
+    (None, "rsvp_id"),
+    (None, "guests"),
+    (None, "mtime"),
+    ("event", "time"),
+    ("group", "group_topics"),
+]
+
+
+def _key_type(key: str) -> str:
+    return "ARRAY<STRUCT<topic_name: STRING>>" if key == "group_topics" else "STRING"
+
+
+def message_ddl(columns=None) -> str:
+    """Parse schema for validation plus the flat ``columns`` (all fields by default).
+
+    Parsing only the keys a job uses saves the conversion work of every other
+    field; the text is still checked in full.
+    """
+    wanted = set(VALIDATION_SOURCES) | {FLAT_SOURCES[c] for c in (FLAT_SOURCES if columns is None else columns)}
+    parts = [f"{key}: {_key_type(key)}" for key in TOP_KEYS if (None, key) in wanted]
+    for block, keys in BLOCK_KEYS.items():
+        inner = [f"{key}: {_key_type(key)}" for key in keys if (block, key) in wanted]
+        if inner:
+            parts.append(f"`{block}`: STRUCT<{', '.join(inner)}>")
+    return ", ".join(parts)
+
+
+MESSAGE_DDL = message_ddl()
 
 # The topic list alone, with each name as a VARIANT so that a name that is
 # not a JSON string can be told apart from one that is.

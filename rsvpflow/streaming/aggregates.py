@@ -44,7 +44,8 @@ def read_current(spark: SparkSession, root: str, keys: list[str], values: list[s
 
 
 def _keyword_rows(messages: DataFrame, keep_empty: bool) -> DataFrame:
-    flat = flatten_valid(validate_messages(messages))
+    fields = ["event_time", "group_topics"]
+    flat = flatten_valid(validate_messages(messages, fields), fields)
     explode = F.explode_outer if keep_empty else F.explode
     words = flat.select(event_date("event_time").alias("event_date"), explode(topic_keywords("group_topics")).alias("kw"))
     if keep_empty:
@@ -125,7 +126,7 @@ def run_reject_counts(
     messages: DataFrame, root: str, trigger: str | None = None, available_now: bool = False
 ) -> StreamingQuery:
     """Keep rejected-message counts per 10-second arrival batch and reason."""
-    rejected = validate_messages(messages).filter(F.col("reason").isNotNull())
+    rejected = validate_messages(messages, []).filter(F.col("reason").isNotNull())
     counts = rejected.groupBy(batch_id().alias("batch_id"), "reason").agg(F.count(F.lit(1)).alias("rejected"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_write_updates(f"{root}/updates"))
     return _start(writer, f"{root}/checkpoint", trigger, available_now)
@@ -154,7 +155,8 @@ def run_event_time_venue_windows(
     dropped (Spark judges late rows against the previous batch's watermark);
     a window's count is written once, when the watermark passes its end.
     """
-    flat = venues.us_venue_rsvps(flatten_valid(validate_messages(messages)), country)
+    fields = ["group_country", "venue_id", "venue_lon", "venue_lat", "mtime"]
+    flat = venues.us_venue_rsvps(flatten_valid(validate_messages(messages, fields), fields), country)
     rows = flat.filter(F.col("mtime_ms").isNotNull()).withColumn("mtime_ts", F.timestamp_millis("mtime_ms"))
     counts = (
         rows.withWatermark("mtime_ts", watermark)
@@ -193,7 +195,8 @@ def run_event_headcount(
     batch writes the ids it changed under its epoch; the headcount per event
     is computed from the newest row of every id (:func:`read_event_headcount`).
     """
-    flat = flatten_valid(validate_messages(messages)).select(
+    fields = ["id", "event_id", "response", "guests"]
+    flat = flatten_valid(validate_messages(messages, fields), fields).select(
         "id", F.unix_micros("bus_time").alias("at"), "bus_partition", "bus_offset", "event_id", "response", "guests"
     )
     latest = flat.groupBy("id").agg(

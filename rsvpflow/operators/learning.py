@@ -49,19 +49,14 @@ def answer_features(latest: DataFrame) -> DataFrame:
     )
 
 
-def response_prediction(latest: DataFrame, reg_param: float = 1e-4) -> DataFrame:
-    """Probability that each answered RSVP's current answer is ``yes``.
+def answered_rows(latest: DataFrame) -> DataFrame:
+    """Latest-state rows answered ``yes`` or ``no``, with features and ``label`` (1 for yes)."""
+    rows = answer_features(latest.filter(F.col("response").isin("yes", "no")))
+    return rows.withColumn("label", (F.col("response") == "yes").cast("double"))
 
-    A logistic regression with an intercept, fitted on every answered RSVP.
-    Because the intercept alone reproduces the constant prediction, the fit's
-    mean log loss is never above that of predicting the overall share of
-    ``yes``.
-    """
-    rows = answer_features(latest.filter(F.col("response").isin("yes", "no"))).withColumn(
-        "label", (F.col("response") == "yes").cast("double")
-    )
-    # Every fitting pass reads these rows; compute them once.
-    rows = materialize(rows)
+
+def fit_response_model(rows: DataFrame, reg_param: float = 1e-4):
+    """Fit the answer model on :func:`answered_rows` output."""
     categorical = ["c_visibility", "c_country"]
     numeric = ["f_guests", "f_updates", "f_lead", "f_no_lead", "f_no_venue", "f_no_event"]
     pipeline = Pipeline(
@@ -72,9 +67,25 @@ def response_prediction(latest: DataFrame, reg_param: float = 1e-4) -> DataFrame
             LogisticRegression(maxIter=50, tol=1e-7, regParam=reg_param, fitIntercept=True),
         ]
     )
-    model = pipeline.fit(rows)
-    scored = model.transform(rows)
-    return scored.select("id", vector_to_array("probability")[1].alias("p_yes"))
+    return pipeline.fit(rows)
+
+
+def score_responses(model, rows: DataFrame) -> DataFrame:
+    """``(id, p_yes)`` for :func:`answered_rows` output."""
+    return model.transform(rows).select("id", vector_to_array("probability")[1].alias("p_yes"))
+
+
+def response_prediction(latest: DataFrame, reg_param: float = 1e-4) -> DataFrame:
+    """Probability that each answered RSVP's current answer is ``yes``.
+
+    A logistic regression with an intercept, fitted on every answered RSVP.
+    Because the intercept alone reproduces the constant prediction, the fit's
+    mean log loss is never above that of predicting the overall share of
+    ``yes``.
+    """
+    # Every fitting pass reads these rows; compute them once.
+    rows = materialize(answered_rows(latest))
+    return score_responses(fit_response_model(rows, reg_param), rows)
 
 
 def group_topic_clusters(flat: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:

@@ -142,13 +142,43 @@ def test_response_model_beats_constant(spark, medium):
     assert model_loss <= const_loss + 1e-9
 
 
+def _log_loss(y, p):
+    p = np.clip(p, 1e-12, 1 - 1e-12)
+    return -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
+
+
 def test_response_model_held_out(spark, medium):
-    latest = batch.bus_latest(spark, medium)
-    train = latest.filter(F.pmod(F.xxhash64("id"), F.lit(5)) != 0)
-    test = latest.filter(F.pmod(F.xxhash64("id"), F.lit(5)) == 0)
-    assert test.count() > 0 and train.count() > 0
-    scored = learning.response_prediction(train)
-    assert scored.filter((F.col("p_yes") < 0) | (F.col("p_yes") > 1)).count() == 0
+    rows = learning.answered_rows(batch.bus_latest(spark, medium))
+    held_out = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
+    train, test = rows.filter(~held_out), rows.filter(held_out)
+    model = learning.fit_response_model(train)
+    scored = learning.score_responses(model, test).join(test.select("id", "label"), "id").collect()
+    y = np.array([r.label for r in scored])
+    p = np.array([r.p_yes for r in scored])
+    share = train.agg(F.avg("label")).first()[0]
+    assert len(y) > 100
+    assert _log_loss(y, p) <= _log_loss(y, np.full(len(y), share))
+
+
+def test_topic_clusters_partition_the_groups(spark, medium):
+    from rsvpflow.plans import learning as learning_jobs
+
+    rows = learning_jobs.group_topic_clusters(spark, medium).collect()
+    groups = batch.bus_flat(spark, medium, ["group_id"]).filter(F.col("group_id") != "").select("group_id").distinct()
+    assert sorted(r.group_id for r in rows) == sorted(r.group_id for r in groups.collect())
+    sizes = defaultdict(int)
+    for r in rows:
+        sizes[r.cluster] += 1
+    assert all(r.cluster_size == sizes[r.cluster] and 1 <= len(r.cluster_keywords) <= 5 for r in rows)
+
+
+def test_forecast_covers_upcoming_events(spark, medium):
+    from rsvpflow.plans import learning as learning_jobs
+
+    last_arrival = batch.read_bus(spark, medium).agg(F.max("bus_time")).first()[0]
+    rows = learning_jobs.attendance_forecast(spark, medium).collect()
+    assert rows and all(r.event_time > last_arrival.replace(tzinfo=None) for r in rows)
+    assert all(r.forecast_headcount >= r.current_headcount >= 0 and r.lead_days >= 0 for r in rows)
 
 
 def test_archive_write_read_round_trip(spark, small, tmp_path):

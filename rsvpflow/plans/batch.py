@@ -226,6 +226,16 @@ def keyed_state_after_bus(spark: SparkSession, folder: str) -> DataFrame:
     return state.merge_cells(read_table(spark, folder, "rsvp_cells"), latest)
 
 
+def state_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed-state rows that the bus inserts or changes, for change capture.
+
+    Compares the stored state with the state after upserting every bus
+    message (the keyed state the streaming ingest keeps), family by family.
+    """
+    stored = read_table(spark, folder, "rsvp_cells")
+    return state.state_changes(stored, keyed_state_after_bus(spark, folder))
+
+
 def state_rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the keyed state from the text archive after the store is lost.
 

@@ -199,3 +199,23 @@ def test_batch_plans_run_no_python(spark, medium):
                  "member_rsvp_sessions", "response_changes", "daily_ingest_summary", "archive_render"]:
         plan = job(name)(spark, medium)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan, name
+
+
+def test_state_changes_match_brute_force(spark, small):
+    from rsvpflow.schema import FAMILY_NAMES
+    from rsvpflow.sources.tables import read_table
+
+    before = {r.row_key: r for r in read_table(spark, small, "rsvp_cells").collect()}
+    after = {r.row_key: r for r in batch.keyed_state_after_bus(spark, small).collect()}
+    want = {}
+    for key, row in after.items():
+        old = before.get(key)
+        if old is None:
+            want[key] = ("insert", FAMILY_NAMES)
+            continue
+        differs = [f for f in FAMILY_NAMES if row[f] != old[f]]
+        if differs:
+            want[key] = ("update", differs)
+    got = {r.row_key: (r.change, list(r.families)) for r in batch.state_changes(spark, small).collect()}
+    assert got == want
+    assert set(before) <= set(after)

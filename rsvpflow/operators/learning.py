@@ -64,7 +64,7 @@ def fit_response_model(rows: DataFrame, reg_param: float = 1e-4):
             StringIndexer(inputCols=categorical, outputCols=[c + "_i" for c in categorical], handleInvalid="keep"),
             OneHotEncoder(inputCols=[c + "_i" for c in categorical], outputCols=[c + "_v" for c in categorical]),
             VectorAssembler(inputCols=numeric + [c + "_v" for c in categorical], outputCol="features"),
-            LogisticRegression(maxIter=50, tol=1e-7, regParam=reg_param, fitIntercept=True),
+            LogisticRegression(maxIter=25, tol=1e-6, regParam=reg_param, fitIntercept=True),
         ]
     )
     return pipeline.fit(rows)
@@ -79,9 +79,10 @@ def response_prediction(latest: DataFrame, reg_param: float = 1e-4) -> DataFrame
     """Probability that each answered RSVP's current answer is ``yes``.
 
     A logistic regression with an intercept, fitted on every answered RSVP.
-    Because the intercept alone reproduces the constant prediction, the fit's
-    mean log loss is never above that of predicting the overall share of
-    ``yes``.
+    The fit starts from the constant prediction (zero weights, intercept at
+    the log-odds of ``yes``) and every step lowers the objective, so its mean
+    log loss is never above that of predicting the overall share of ``yes``,
+    however few iterations it runs.
     """
     # Every fitting pass reads these rows; compute them once.
     rows = materialize(answered_rows(latest))

@@ -13,7 +13,7 @@ from rsvpflow.operators import archive as archive_ops
 from rsvpflow.operators import attendance, quality, sessions, sketches, state, topics, venues
 from rsvpflow.operators.flatten import flatten_valid, rsvp_flatten as flatten_records
 from rsvpflow.operators.validation import validate_messages
-from rsvpflow.plans.serving import publish_snapshot, register_view
+from rsvpflow.plans.serving import hot_topic_view, publish_snapshot, register_view
 from rsvpflow.plans.storage import run_folder
 from rsvpflow.schema import FAMILY_NAMES
 from rsvpflow.sources.bus import read_bus
@@ -131,12 +131,15 @@ def daily_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
 def daily_hot_topic_job(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """The daily job: hot topic per event day from the archive, published as a view.
 
-    The result is written as a new snapshot and the view ``daily_hot_topic``
-    is switched to it only after the write succeeds.
+    The result is written as a new snapshot; the view ``daily_hot_topic`` and
+    the serving view ``daily_hot_topic_keyword`` are switched to it only
+    after the write succeeds.
     """
     hot = topics.daily_hot_topic(archived_rows(spark, folder))
     path = f"{output_root or run_folder(spark, 'daily_hot_topic')}/snapshot"
-    return publish_snapshot(spark, hot, path, "daily_hot_topic")
+    snapshot = publish_snapshot(spark, hot, path, "daily_hot_topic")
+    hot_topic_view(snapshot)
+    return snapshot
 
 
 # Venues

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def publish_snapshot(spark: SparkSession, result: DataFrame, path: str, view: str) -> DataFrame:
@@ -21,3 +22,37 @@ def register_view(df: DataFrame, view: str) -> DataFrame:
     """Register ``df`` as the temporary view ``view`` and return it."""
     df.createOrReplaceTempView(view)
     return df
+
+
+def _text_or_null(c) -> F.Column:
+    return F.coalesce(c.cast("string"), F.lit("null"))
+
+
+def count_log_view(counts: DataFrame, view: str = "events_spreading_rsvps") -> DataFrame:
+    """Serve a venue-count log ``(batch_id, event_lon, event_lat, events_num)`` as the map view.
+
+    ``rowkey`` is ``<batch_id>:<lon>,<lat>``, unique per row, so rows are never
+    lost to equal keys; counts are served as int.
+    """
+    rowkey = F.concat(
+        _text_or_null(F.col("batch_id")), F.lit(":"), _text_or_null(F.col("event_lon")), F.lit(","),
+        _text_or_null(F.col("event_lat")),
+    )
+    served = counts.select(
+        rowkey.alias("rowkey"), "event_lon", "event_lat", F.col("events_num").cast("int").alias("events_num")
+    )
+    return register_view(served, view)
+
+
+def hot_topic_view(hot: DataFrame, view: str = "daily_hot_topic_keyword") -> DataFrame:
+    """Serve a daily hot-topic result ``(event_date, hot_topic, occ_num)`` with the serving names.
+
+    ``rowkey`` is the event date (``null`` for the NULL date), one row per day.
+    """
+    served = hot.select(
+        _text_or_null(F.col("event_date")).alias("rowkey"),
+        "event_date",
+        F.col("hot_topic").alias("hot_topic_keyword"),
+        F.col("occ_num").cast("int").alias("occurance"),
+    )
+    return register_view(served, view)

@@ -144,3 +144,16 @@ def test_state_rebuild_from_archive(spark, tmp_path):
     expected.write.parquet(str(folder / "rsvp_cells.parquet"))
     rebuilt = batch.state_rebuild_from_archive(spark, str(folder))
     assert rebuilt.filter("matches_store").count() == expected.count() == rebuilt.count()
+
+
+def test_serving_views_over_own_outputs(spark):
+    from rsvpflow.plans.serving import count_log_view, hot_topic_view
+
+    flat = flatten_bus(golden.bus_frame(spark))
+    counts = count_log_view(venues.venue_count_log(flat))
+    keys = {r.rowkey: r.events_num for r in spark.table("events_spreading_rsvps").collect()}
+    assert keys == {"0:-122.42,37.77": 2, "0:NaN,NaN": 1, "1:-122.42,37.77": 1}
+    assert counts.schema["events_num"].dataType.simpleString() == "int"
+    hot_topic_view(topics.daily_hot_topic(flat))
+    served = {r.rowkey: (r.hot_topic_keyword, r.occurance) for r in spark.table("daily_hot_topic_keyword").collect()}
+    assert served["null"] == ("Chess", 1) and served[""] == ("", 0) and served["2021-12-01"] == ("Food", 3)

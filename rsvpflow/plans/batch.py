@@ -80,6 +80,17 @@ def quarantine_table(spark: SparkSession, validation_output: str) -> DataFrame:
     )
 
 
+def quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the bus log and return its quarantine: every rejected record.
+
+    One row per rejected bus record with its position, arrival time, reason
+    and raw text, for inspecting and replaying bad messages.
+    """
+    output = run_folder(spark, "message_validation")
+    message_validation(spark, folder, output)
+    return quarantine_table(spark, output)
+
+
 def rsvp_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid message as one flat typed record with its bus position."""
     return flatten_records(read_bus(spark, folder))

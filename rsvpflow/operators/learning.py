@@ -131,17 +131,20 @@ def group_topic_clusters(flat: DataFrame, k: int = 8, seed: int = 7) -> DataFram
     )
 
 
-def attendance_forecast(state_rows: DataFrame, as_of_ms) -> DataFrame:
+def attendance_forecast(state_rows: DataFrame, as_of_ms, cutoffs_days=(7, 14, 21, 28)) -> DataFrame:
     """Forecast the final headcount of events after ``as_of_ms`` from their RSVPs so far.
 
     ``state_rows`` are typed latest-state rows (one per RSVP). A ``yes``
-    brings ``1 + guests`` people and is taken as placed at its ``mtime``.
-    Past events (held by ``as_of_ms``) give, for every whole number of days
-    ``d`` before an event, the share of the final headcount already answered
-    ``d`` days ahead: ``growth(d) = final / answered by d days before``,
-    summed over all past events. An upcoming event ``d`` days away is
-    forecast as its current headcount times ``growth(d)``, or unchanged
-    where no past event gives a ratio for ``d``.
+    brings ``1 + guests`` people and counts from its ``mtime`` on. The
+    growth from a headcount ``d`` days before an event to its final
+    headcount is learnt from the past the same way it is applied: for each
+    earlier cut-off (``cutoffs_days`` before ``as_of_ms``) and each event held
+    between the cut-off and ``as_of_ms``, the headcount at the cut-off is
+    compared with the final one, and ``growth(d) = sum of final / sum at the
+    cut-off`` over all cut-offs and events ``d`` days ahead of theirs. An
+    upcoming event ``d`` days away is forecast as its current headcount times
+    ``growth(d)``, or unchanged where the past gives no ratio for ``d``. The
+    growth table has one row per lead day, at most the longest cut-off.
     """
     rows = state_rows.filter(F.col("event_id").isNotNull() & (F.col("event_id") != "")).select(
         "event_id",
@@ -151,18 +154,21 @@ def attendance_forecast(state_rows: DataFrame, as_of_ms) -> DataFrame:
     )
     event_ms = rows.groupBy("event_id").agg(F.max("event_ms").alias("event_ms"))
     rows = rows.drop("event_ms").join(event_ms, "event_id").filter(F.col("event_ms").isNotNull())
-    past = rows.filter(F.col("event_ms") <= as_of_ms)
-    lead_days = F.greatest(F.floor((F.col("event_ms") - F.col("mtime_ms")) / F.lit(_MS_PER_DAY)), F.lit(0))
-    answered = (
-        past.filter(F.col("mtime_ms").isNotNull())
-        .groupBy(lead_days.alias("lead_days"))
-        .agg(F.sum("people").alias("people"))
+    cutoffs = F.array(*[F.lit(as_of_ms - days * _MS_PER_DAY) for days in cutoffs_days])
+    history = (
+        rows.filter(F.col("event_ms") <= as_of_ms)
+        .select("*", F.explode(cutoffs).alias("cutoff_ms"))
+        .filter(F.col("event_ms") > F.col("cutoff_ms"))
+    )
+    per_event = history.groupBy("event_id", "cutoff_ms", "event_ms").agg(
+        F.sum("people").alias("final"),
+        F.sum(F.when(F.col("mtime_ms") <= F.col("cutoff_ms"), F.col("people")).otherwise(0)).alias("then"),
+    )
+    growth = (
+        per_event.filter(F.col("then") > 0)
+        .groupBy(F.floor((F.col("event_ms") - F.col("cutoff_ms")) / F.lit(_MS_PER_DAY)).alias("lead_days"))
+        .agg((F.sum("final") / F.sum("then")).alias("growth"))
     )
-    total = past.select(F.sum("people")).scalar()
-    by_day = Window.orderBy(F.col("lead_days").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    growth = answered.select(
-        "lead_days", (total / F.sum("people").over(by_day)).alias("growth")
-    ).filter(F.col("growth").isNotNull())
     upcoming = (
         rows.filter(F.col("event_ms") > as_of_ms)
         .groupBy("event_id", "event_ms")

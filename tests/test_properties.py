@@ -219,3 +219,24 @@ def test_state_changes_match_brute_force(spark, small):
     got = {r.row_key: (r.change, list(r.families)) for r in batch.state_changes(spark, small).collect()}
     assert got == want
     assert set(before) <= set(after)
+
+
+def test_pruned_parse_equals_full_parse(spark, odd):
+    from rsvpflow.schema import message_ddl
+
+    assert "venue" not in message_ddl([]) and "group_topics" in message_ddl([])
+    full = batch.bus_flat(spark, odd)
+    for columns in (["event_time", "group_topics"], ["id", "venue_lon", "group_country"], ["mem_id"], []):
+        pruned = batch.bus_flat(spark, odd, columns)
+        keep = ["bus_partition", "bus_offset", "batch_id", *columns]
+        assert pruned.select(*keep).exceptAll(full.select(*keep)).count() == 0
+        assert full.select(*keep).exceptAll(pruned.select(*keep)).count() == 0
+
+
+def test_spread_only_splits_coarse_scans(spark, small):
+    from rsvpflow.sources.tables import read_table, spread
+
+    coarse = read_table(spark, small, "rsvp_log")
+    assert spread(coarse).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    fine = coarse.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(fine) is fine

@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.llm.graph import components
-from rsvpflow.llm.words import bounded_slices, hash_strings, mix, split_words
+from rsvpflow.llm.words import bounded_slices, hash_strings, mix, small_batches, split_words
 from rsvpflow.plans.storage import run_folder
 
 SHINGLE_WORDS = 5
@@ -191,7 +191,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     folder = run_folder(spark, "near-dedup")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        with small_batches(spark):
+            df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

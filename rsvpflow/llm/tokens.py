@@ -14,8 +14,11 @@ an id is written with id -1.
 
 from __future__ import annotations
 
+import gc
 import json
+import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -27,10 +30,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.llm.words import bounded_slices, split_words
+from rsvpflow.llm.words import bounded_slices, small_batches, split_words
 
 SHARD_COLUMNS = "part INT, shard STRING, docs BIGINT, ids BIGINT"
 DOCUMENT_COLUMNS = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGINT"
+WORDS_PER_TEXT = 50
+TEXTS_PER_CALL = 100
+SLICE_BYTES = 2 << 20
 # A word, then ASCII punctuation without the apostrophe, which can start a contraction.
 WORD_AND_MARKS = r"^(?P<word>\pL+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
 
@@ -42,11 +48,16 @@ class WordEncoder:
     lower-case, split letters from punctuation and never merge across either.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 400_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.most_words = most_words
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -55,17 +66,45 @@ class WordEncoder:
         self.starts = np.zeros(1, np.int64)
         self.lengths = np.zeros(1, np.int64)
 
-    def _lookup(self, words: list[str]) -> np.ndarray:
-        new = list(dict.fromkeys(w for w in words if w not in self.numbers))
+    def _encode(self, texts: list[str]) -> list[array]:
+        """Ids of each text. Encodings are large beside their ids, so few are held at a time."""
+        ids = []
+        for start in range(0, len(texts), TEXTS_PER_CALL):
+            part = texts[start : start + TEXTS_PER_CALL]
+            ids += [array("I", e.ids) for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        return ids
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and lengths of words of letters, many per call, told apart by the ids that end a word."""
+        ids, lengths = [], []
+        groups = [words[i : i + WORDS_PER_TEXT] for i in range(0, len(words), WORDS_PER_TEXT)]
+        for group, found in zip(groups, self._encode([" ".join(g) for g in groups])):
+            found = np.array(found, np.uint32)
+            ends = np.flatnonzero(self.ends_word[found]) + 1
+            if len(ends) != len(group) or ends[-1] != len(found):
+                single = self._encode(group)
+                found, ends = np.array([i for one in single for i in one], np.uint32), np.cumsum([len(one) for one in single])
+            ids.append(found)
+            lengths.append(np.diff(ends, prepend=0))
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def _lookup(self, values: pa.Array, plain: bool) -> np.ndarray:
+        """The number of each word; new words are encoded. ``plain``: they are only letters."""
+        encoded = values.dictionary_encode()
+        words = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in words if w not in self.numbers]
         if new:
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for one in ids for i in one), np.uint32, int(lengths.sum()))
+            if plain:
+                flat, lengths = self._encode_words(new)
+            else:
+                ids = self._encode(new)
+                flat, lengths = np.array([i for one in ids for i in one], np.uint32), np.array([len(one) for one in ids])
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.ids = np.concatenate([self.ids, flat])
             self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        return numbers[encoded.indices.to_numpy()]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and each text's number of ids."""
@@ -74,16 +113,22 @@ class WordEncoder:
         distinct, index, offsets = split_words(texts)
         parts = pc.extract_regex(distinct, WORD_AND_MARKS)
         plain = parts.is_valid()
-        word = pc.if_else(plain, pc.ascii_lower(pc.struct_field(parts, "word")), distinct)
-        marks = pc.if_else(plain, pc.struct_field(parts, "marks"), "")
-        pieces = np.stack([self._lookup(word.to_pylist()), self._lookup(marks.to_pylist())], axis=1)
-        used = pieces[index].ravel()
-        lengths = self.lengths[used]
+        rows, others = (np.flatnonzero(x.to_numpy(zero_copy_only=False)) for x in (plain, pc.invert(plain)))
+        pieces = np.zeros((len(distinct), 2), np.int64)
+        parts = parts.filter(plain)
+        pieces[rows, 0] = self._lookup(pc.ascii_lower(pc.struct_field(parts, "word")), plain=True)
+        pieces[rows, 1] = self._lookup(pc.struct_field(parts, "marks"), plain=False)
+        pieces[others, 0] = self._lookup(distinct.filter(pc.invert(plain)), plain=False)
+
+        # The ids of each distinct word, then those of the words in their order.
+        lengths = self.lengths[pieces].ravel()
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.repeat(self.starts[used] - (ends - lengths), lengths) + np.arange(total)]
-        before = np.concatenate([[0], ends])[2 * offsets]
-        return ids, np.diff(before)
+        ids = self.ids[np.repeat(self.starts[pieces].ravel() - (ends - lengths), lengths) + np.arange(total)]
+        bounds = np.concatenate([[0], ends[1::2]]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids))
+        before = np.concatenate([[0], np.cumsum(np.diff(bounds)[index], dtype=np.int64)])
+        return lists.take(pa.array(index)).flatten().to_numpy(), np.diff(before[offsets])
 
 
 def _filesystem(uri: str) -> tuple[fs.FileSystem, str]:
@@ -120,13 +165,15 @@ def write_tokens(
     store.create_dir(root, recursive=True)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark has a task for every core; threads of the tokenizer would only hold more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
         part, attempt = TaskContext.get().partitionId(), TaskContext.get().taskAttemptId()
         shard = f"part-{part:06d}-{attempt}"
         store, root = _filesystem(folder)
         lengths, ids_of_docs, tokens = [], [], None
         for batch in batches:
-            for rows in bounded_slices(batch, "text"):
+            for rows in bounded_slices(batch, "text", SLICE_BYTES):
                 if encoder is None:
                     encoder = WordEncoder(shared.value)
                     tokens = store.open_output_stream(f"{root}/{shard}.tokens")
@@ -140,6 +187,9 @@ def write_tokens(
         if tokens is None:
             return
         tokens.close()
+        # Workers live on; without this each task would leave its encoder behind.
+        encoder = None
+        gc.collect()
         offsets = np.concatenate([[0], np.cumsum(np.concatenate(lengths))]).astype("<i8")
         for name, values in (("offsets", offsets), ("docs", np.concatenate(ids_of_docs).astype("<i8"))):
             with store.open_output_stream(f"{root}/{shard}.{name}") as file:
@@ -150,7 +200,8 @@ def write_tokens(
 
     rows = docs.select(F.col(order).alias("_order"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = rows.repartitionByRange("_order").sortWithinPartitions("_order", "doc_id", "text")
-    shards = sorted(ordered.select("doc_id", "text").mapInArrow(write_shard, SHARD_COLUMNS).collect())
+    with small_batches(spark):
+        shards = sorted(ordered.select("doc_id", "text").mapInArrow(write_shard, SHARD_COLUMNS).collect())
     doc_bases = accumulate((s.docs for s in shards), initial=0)
     id_bases = accumulate((s.ids for s in shards), initial=0)
     listed = [

@@ -8,16 +8,18 @@ each distinct word of the batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def ascii_lower(text: Column) -> Column:
@@ -35,6 +37,20 @@ def once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Send few rows at a time to Python workers in the jobs that run inside this block.
+
+    Whole texts make large batches, which both the executor and its worker hold.
+    """
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+
+
 def bounded_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``max_bytes`` of text (one row at least)."""
     if not batch.num_rows:
@@ -61,7 +77,7 @@ def hash_strings(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every process."""
     if not len(values):
         return np.empty(0, np.uint64)
-    return pd.util.hash_array(np.asarray(values.to_pylist(), dtype=object), categorize=False)
+    return pd.util.hash_array(values.to_numpy(zero_copy_only=False), categorize=False)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Removing runs of lines that an earlier document already has.
 
 A run of whole lines with 50 words or more that occurs again later is found wherever it
-stands. Comparing lines trims them; blank lines are skipped. Winnowing keeps the work small:
+stands. Lines are compared without outer spaces, blank lines are
+skipped, and words are counted by the spaces between them. Winnowing keeps the work small:
 
 1. Every line starts a *gram*: the shortest run of lines from there with 25 words.
 2. From every line, the gram with the smallest hash among those that lie within the next 50
@@ -30,9 +31,9 @@ RUN_WORDS, GRAM_WORDS = 50, 25
 def _fingerprints(docs: DataFrame) -> DataFrame:
     """``gram``, ``doc_id``, ``seq`` and the lines ``back`` (nearest first) and ``ahead`` of every fingerprint."""
     lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    line = F.trim(F.regexp_replace("line", r"\s+", " "))
-    lines = lines.select("doc_id", "at", line.alias("line")).where("line != ''")
-    lines = lines.select("doc_id", "at", F.xxhash64("line").alias("h"), (F.regexp_count("line", F.lit(" ")) + 1).alias("words"))
+    lines = lines.withColumn("line", F.trim("line")).where("line != ''")
+    spaces = F.char_length("line") - F.char_length(F.replace("line", F.lit(" "), F.lit("")))
+    lines = lines.select("doc_id", "at", F.xxhash64("line").alias("h"), (spaces + 1).cast("long").alias("words"))
     in_order = Window.partitionBy("doc_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     lines = lines.withColumn("seq", F.coalesce(F.sum("words").over(in_order), F.lit(0)).cast("long"))
 

@@ -22,9 +22,16 @@ _TOPIC_TYPES_SCHEMA = f"ARRAY<STRUCT<{TOPIC_TYPES_DDL}>>"
 # false, null, an object or an array. Only texts that match it can hold a
 # topic name that is not a string.
 _NON_STRING_TOPIC_NAME = r'"topic_name"\s*:\s*[^"\s]'
-# Strict JSON: no single-quoted strings (unquoted keys and leading zeros are
-# rejected by default).
-_JSON_OPTIONS = {"allowSingleQuotes": "false"}
+# A topic list whose first or a later element does not start an object. An
+# escaped ASCII letter could hide a key, so such texts are looked at as well.
+_OTHER_ELEMENT = r'"group_topics"\s*:\s*\[\s*[^\s{\]]|\}\s*,\s*[^\s"{]|\\u00[2-7]'
+_TOPIC_TEXTS_SCHEMA = "ARRAY<STRUCT<`group`: STRUCT<group_topics: ARRAY<STRING>>>>"
+# Strict JSON: no single-quoted strings and no NaN or Infinity (unquoted keys
+# and leading zeros are rejected by default).
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The id of an object put behind each message. If the parser does not reach it
+# right after one object, the text holds something else than that object.
+_END = "end of message"
 
 
 def _bad_time(text: Column) -> Column:
@@ -35,7 +42,7 @@ def _bad_time(text: Column) -> Column:
 
 
 def _wrapped(value: Column) -> Column:
-    return F.concat(F.lit("["), value, F.lit("]"))
+    return F.concat(F.lit("["), value, F.lit(f',{{"rsvp_id":"{_END}"}}]'))
 
 
 def _has_non_string_topic_name(value: Column) -> Column:
@@ -51,7 +58,19 @@ def _has_non_string_topic_name(value: Column) -> Column:
         typed["group"]["group_topics"],
         lambda t: t.isNotNull() & (F.schema_of_variant(t["topic_name"]) != "STRING"),
     )
-    return F.when(value.rlike(_NON_STRING_TOPIC_NAME), F.coalesce(not_text, F.lit(False))).otherwise(F.lit(False))
+    suspicious = value.rlike(_NON_STRING_TOPIC_NAME) | value.rlike(r"\\u00[2-7]")
+    return F.when(suspicious, F.coalesce(not_text, F.lit(False))).otherwise(F.lit(False))
+
+
+def _has_other_topic(value: Column) -> Column:
+    """True when some element of the topic list is not an object.
+
+    The main parse drops a list with such an element. Texts that could hold one
+    are parsed again with each element as text.
+    """
+    texts = F.get(F.from_json(_wrapped(value), _TOPIC_TEXTS_SCHEMA, _JSON_OPTIONS), 0)["group"]["group_topics"]
+    other = F.exists(texts, lambda t: t.isNull() | ~F.ltrim(t).startswith("{"))
+    return F.when(value.rlike(_OTHER_ELEMENT), F.coalesce(other, F.lit(False))).otherwise(F.lit(False))
 
 
 def parse_messages(bus: DataFrame, columns=None) -> DataFrame:
@@ -60,13 +79,15 @@ def parse_messages(bus: DataFrame, columns=None) -> DataFrame:
     ``m`` holds the keys validation needs and those behind the flat
     ``columns`` (all by default).
 
-    The message comes out of a generator (``explode_outer`` of the one-element
+    The parsed array comes out of a generator (``explode_outer`` of a one-element
     array) rather than a projection. Filters on its fields then stay above the
     generator instead of being pushed below it, so each text is parsed once.
     """
     schema = f"ARRAY<STRUCT<{message_ddl(columns)}>>"
     wrapped = F.from_json(_wrapped(F.col("value")), schema, _JSON_OPTIONS)
-    return bus.select("*", F.explode_outer(F.when(F.size(wrapped) == 1, wrapped)).alias("m"))
+    parsed = bus.select("*", F.explode_outer(F.array(wrapped)).alias("m"))
+    alone = (F.size("m") == 2) & (F.get("m", 1)["rsvp_id"] == _END)
+    return parsed.withColumn("m", F.when(alone, F.get("m", 0)))
 
 
 def rejection_reason(m: Column, value: Column) -> Column:
@@ -79,7 +100,7 @@ def rejection_reason(m: Column, value: Column) -> Column:
         .when(m["rsvp_id"].isNull(), F.lit("missing_id"))
         .when(guests.isNotNull() & strict_int(guests).isNull(), F.lit("bad_guests"))
         .when(_bad_time(m["mtime"]) | _bad_time(m["event"]["time"]), F.lit("bad_time"))
-        .when(topic_missing | _has_non_string_topic_name(value), F.lit("bad_topic"))
+        .when(topic_missing | _has_non_string_topic_name(value) | _has_other_topic(value), F.lit("bad_topic"))
     )
 
 
@@ -93,17 +114,6 @@ def validate_messages(bus: DataFrame, columns=None) -> DataFrame:
     return parsed.withColumn("reason", rejection_reason(F.col("m"), F.col("value")))
 
 
-def message_validation(bus: DataFrame) -> DataFrame:
-    """One row per bus record: its position, ``valid`` and ``reason``."""
-    v = validate_messages(bus, [])
-    return v.select(
-        "bus_partition",
-        "bus_offset",
-        F.col("reason").isNull().alias("valid"),
-        "reason",
-    )
-
-
 def quarantine(validated: DataFrame) -> DataFrame:
     """Rejected records with their reason and raw text, for a quarantine table."""
     return validated.filter(F.col("reason").isNotNull()).select(

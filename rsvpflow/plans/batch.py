@@ -68,16 +68,17 @@ def message_validation(spark: SparkSession, folder: str, output: str | None = No
         F.when(rejected, F.col("value")).alias("value"),
         (~rejected).alias("valid"),
     ).write.mode("errorifexists").partitionBy("valid").parquet(path)
-    return spark.read.parquet(path).select(
-        "bus_partition", "bus_offset", F.col("valid").cast("boolean").alias("valid"), "reason"
-    )
+    return spark.read.schema(VALIDATION_SCHEMA).parquet(path).select("bus_partition", "bus_offset", "valid", "reason")
+
+
+# Declared, so that a log without rejected messages, or without any, reads back too.
+VALIDATION_SCHEMA = "bus_partition INT, bus_offset BIGINT, reason STRING, bus_time TIMESTAMP, value STRING, valid BOOLEAN"
 
 
 def quarantine_table(spark: SparkSession, validation_output: str) -> DataFrame:
     """The rejected records written by :func:`message_validation`."""
-    return spark.read.parquet(f"{validation_output}/valid=false").select(
-        "bus_partition", "bus_offset", "bus_time", "reason", "value"
-    )
+    verdicts = spark.read.schema(VALIDATION_SCHEMA).parquet(validation_output)
+    return verdicts.where("NOT valid").select("bus_partition", "bus_offset", "bus_time", "reason", "value")
 
 
 def quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:

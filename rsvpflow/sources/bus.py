@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.sources.tables import read_table, spread, table_path
+from rsvpflow.sources.tables import read_table, table_path
 
 BUS_COLUMNS = ["bus_partition", "bus_offset", "bus_time", "value"]
 # The bus columns the jobs read, declared rather than inferred.
@@ -19,32 +19,24 @@ BUS_SCHEMA = "bus_partition INT, bus_offset BIGINT, bus_time TIMESTAMP, value ST
 
 def read_bus(spark: SparkSession, folder: str) -> DataFrame:
     """The exported bus log of a table folder, with the columns the jobs use."""
-    return spread(read_table(spark, folder, "rsvp_log").select(*BUS_COLUMNS))
+    return read_table(spark, folder, "rsvp_log").select(*BUS_COLUMNS)
 
 
-def bus_file_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int = 1, spread_to: int | None = None
-) -> DataFrame:
+def bus_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The exported bus log read as a stream, earliest file first.
 
     The file source gives the same columns as :func:`kafka_stream`, so every
-    streaming job can be tested and replayed from files. An exported file is
-    often one large row group, which a single task would parse; each
-    micro-batch is therefore dealt round-robin over ``spread_to`` partitions
-    (all task slots by default) before any parsing.
+    streaming job can be tested and replayed from files. A micro-batch takes all
+    new files unless ``max_files_per_trigger`` bounds it.
     """
-    slots = spread_to or spark.sparkContext.defaultParallelism
     path = table_path(folder, "rsvp_log")
     # A glob path lets the stream read the table whether it is one file or a
     # folder of part files.
     pattern = path[:-1] + "[" + path[-1] + "]"
-    return (
-        spark.readStream.schema(BUS_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(pattern)
-        .select(*BUS_COLUMNS)
-        .repartition(slots)
-    )
+    reader = spark.readStream.schema(BUS_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(pattern).select(*BUS_COLUMNS)
 
 
 def kafka_stream(

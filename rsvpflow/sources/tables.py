@@ -17,18 +17,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder as a DataFrame."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a coarsely split scan over all task slots before heavy per-row work.
-
-    A table stored as one large row group is read by a single task. When a
-    scan yields fewer partitions than the cluster has task slots, the rows are
-    dealt round-robin to one partition per slot, so that parsing uses every
-    core. A scan that is already finely split (any large input) is left as
-    it is and costs no shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

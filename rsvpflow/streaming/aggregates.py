@@ -150,14 +150,18 @@ def run_event_time_venue_windows(
 ) -> StreamingQuery:
     """Count US venue messages in tumbling windows of their own modification time.
 
-    The watermark is the latest mtime seen minus ``watermark``. A message
+    The event time is the modification time, or the arrival if that is earlier: a
+    message dated in the future would otherwise close all windows before it.
+    The watermark is the latest event time seen minus ``watermark``. A message
     older than the watermark that was in force when its batch started is
     dropped (Spark judges late rows against the previous batch's watermark);
     a window's count is written once, when the watermark passes its end.
     """
     fields = ["group_country", "venue_id", "venue_lon", "venue_lat", "mtime"]
     flat = venues.us_venue_rsvps(flatten_valid(validate_messages(messages, fields), fields), country)
-    rows = flat.filter(F.col("mtime_ms").isNotNull()).withColumn("mtime_ts", F.timestamp_millis("mtime_ms"))
+    rows = flat.filter(F.col("mtime_ms").isNotNull()).withColumn(
+        "mtime_ts", F.least(F.timestamp_millis("mtime_ms"), F.col("bus_time"))
+    )
     counts = (
         rows.withWatermark("mtime_ts", watermark)
         .groupBy(

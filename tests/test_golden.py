@@ -7,7 +7,8 @@ import math
 import golden
 from rsvpflow.operators import archive, state, topics, venues
 from rsvpflow.operators.flatten import flatten_bus
-from rsvpflow.operators.validation import message_validation
+from rsvpflow.operators.validation import validate_messages
+from rsvpflow.plans import batch
 
 
 def _nan_key(x):
@@ -15,11 +16,10 @@ def _nan_key(x):
 
 
 def test_validation_reasons(spark):
-    rows = message_validation(golden.bus_frame(spark)).collect()
+    rows = validate_messages(golden.bus_frame(spark)).collect()
     got = {r.bus_offset: r.reason for r in rows}
     assert {k for k, v in got.items() if v is None} == set(range(1, 10))
     assert {k: v for k, v in got.items() if v is not None} == golden.REASONS
-    assert all(r.valid == (r.reason is None) for r in rows)
 
 
 def test_flat_fields(spark):
@@ -115,27 +115,27 @@ def test_topic_name_types(spark):
     ]
     rows = [(0, i, golden.bus_rows()[0][2], t) for i, t in enumerate(texts)]
     bus = spark.createDataFrame(rows, "bus_partition int, bus_offset bigint, bus_time timestamp, value string")
-    got = {r.bus_offset: r.reason for r in message_validation(bus).collect()}
+    got = {r.bus_offset: r.reason for r in validate_messages(bus).collect()}
     assert got == {0: "bad_topic", 1: None, 2: None, 3: "bad_topic", 4: None, 5: "bad_topic"}
     flat = {r.id: r.group_topics for r in flatten_bus(bus).collect()}
     assert flat == {"b": "x", "c": "Chess", "e": "5"}
 
 
 def test_validation_job_writes_quarantine(spark, tmp_path):
-    from rsvpflow.plans import batch
 
     folder = tmp_path / "tables"
     folder.mkdir()
     golden.bus_frame(spark).write.parquet(str(folder / "rsvp_log.parquet"))
     out = str(tmp_path / "validation")
-    verdicts = {r.bus_offset: r.reason for r in batch.message_validation(spark, str(folder), out).collect()}
+    rows = batch.message_validation(spark, str(folder), out).collect()
+    assert all(r.valid == (r.reason is None) for r in rows)
+    verdicts = {r.bus_offset: r.reason for r in rows}
     assert {k: v for k, v in verdicts.items() if v} == golden.REASONS
     quarantined = {r.bus_offset: (r.reason, r.value) for r in batch.quarantine_table(spark, out).collect()}
     assert quarantined == {k: (v, golden.MESSAGES[k - 1]) for k, v in golden.REASONS.items()}
 
 
 def test_state_rebuild_from_archive(spark, tmp_path):
-    from rsvpflow.plans import batch
 
     flat = flatten_bus(golden.bus_frame(spark))
     folder = tmp_path / "tables"
@@ -157,3 +157,32 @@ def test_serving_views_over_own_outputs(spark):
     hot_topic_view(topics.daily_hot_topic(flat))
     served = {r.rowkey: (r.hot_topic_keyword, r.occurance) for r in spark.table("daily_hot_topic_keyword").collect()}
     assert served["null"] == ("Chess", 1) and served[""] == ("", 0) and served["2021-12-01"] == ("Food", 3)
+
+
+# Made-up broken messages and the reason each must get.
+STRICT = [
+    ('{"rsvp_id":"1"}] junk', "malformed"),
+    ('{"rsvp_id":"1"},{"rsvp_id":"2"}', "malformed"),
+    ('{"rsvp_id":"1","guests":NaN}', "malformed"),
+    ("", "malformed"),
+    ('{"rsvp_id":"1","group":{"group_topics":[5]}}', "bad_topic"),
+    ('{"rsvp_id":"1","group":{"group_topics":["a"]}}', "bad_topic"),
+    ('{"rsvp_id":"1","group":{"group_topics":[[]]}}', "bad_topic"),
+    ('{"rsvp_id":"1","group":{"group_topics":[{"topic_name":"A"},5]}}', "bad_topic"),
+    ('{"rsvp_id":"1","group":{"group_topics":[{"topic_name":"A"}]}}', None),
+    ('{"rsvp_id":"1","group":{"group_topics":[]}}', None),
+]
+
+
+def test_strict_validation(spark):
+    rows = [(0, i, None, text) for i, (text, _) in enumerate(STRICT)]
+    bus = spark.createDataFrame(rows, "bus_partition int, bus_offset bigint, bus_time timestamp, value string")
+    got = {r.bus_offset: r.reason for r in validate_messages(bus).select("bus_offset", "reason").collect()}
+    assert got == {i: reason for i, (_, reason) in enumerate(STRICT)}
+
+
+def test_validation_of_empty_log(spark, tmp_path):
+    schema = "bus_partition int, bus_offset bigint, bus_time timestamp, value string"
+    spark.createDataFrame([], schema).write.parquet(str(tmp_path / "rsvp_log.parquet"))
+    assert batch.message_validation(spark, str(tmp_path)).count() == 0
+    assert batch.quarantined_messages(spark, str(tmp_path)).count() == 0

@@ -233,10 +233,7 @@ def test_pruned_parse_equals_full_parse(spark, odd):
         assert full.select(*keep).exceptAll(pruned.select(*keep)).count() == 0
 
 
-def test_spread_only_splits_coarse_scans(spark, small):
-    from rsvpflow.sources.tables import read_table, spread
-
-    coarse = read_table(spark, small, "rsvp_log")
-    assert spread(coarse).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    fine = coarse.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(fine) is fine
+def test_no_shuffle_before_parsing(spark, small):
+    """Parsing starts on the scan's own partitions, in batch jobs and in streams."""
+    plan = batch.bus_flat(spark, small, ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobin" not in plan and "Exchange" not in plan

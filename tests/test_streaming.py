@@ -140,7 +140,7 @@ def test_event_time_windows_drop_late_messages(spark, tmp_path):
     arrival = dt.datetime(2026, 5, 1, 15, 0, tzinfo=dt.timezone.utc)
     batches = [
         [message("a", 12, 0), message("b", 12, 5), message("c", 13, 30)],
-        [message("e", 14, 45)],
+        [message("e", 14, 45), message("f", 23, 59)],
         [message("d", 12, 10)],
     ]
     bus_dir = tmp_path / "tables" / "rsvp_log.parquet"

@@ -1,10 +1,9 @@
 """Running aggregates kept current while the bus is consumed.
 
-Counts are Structured Streaming aggregations: Spark keeps them in its
-checkpointed state store, combines each micro-batch partially before the
-shuffle and emits, in update mode, only the keys a batch changed. Each
-batch's changed rows are written under its epoch, and the current table is
-the last written value of every key.
+Counts, and the latest answer of an RSVP, can be merged from those of the single
+micro-batches. So each batch writes only its own aggregate, to a
+:class:`~rsvpflow.streaming.epochs.BatchLog`, and no state store has to hold every key. Only
+the event-time windows use Spark's state, which their watermark bounds.
 """
 
 from __future__ import annotations
@@ -15,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rsvpflow.functions.text import event_date, topic_keywords
 from rsvpflow.operators import venues
+from rsvpflow.operators.attendance import event_headcount
 from rsvpflow.operators.flatten import batch_id, flatten_valid
 from rsvpflow.operators.validation import validate_messages
-from rsvpflow.streaming.epochs import completed_epochs, epoch_path, read_epochs, write_epoch
+from rsvpflow.streaming.epochs import BatchLog
 
 
 def _start(stream_writer, checkpoint: str, trigger: str | None, available_now: bool) -> StreamingQuery:
@@ -26,18 +26,15 @@ def _start(stream_writer, checkpoint: str, trigger: str | None, available_now: b
     return w.start()
 
 
-def _write_updates(root: str):
-    def write(df: DataFrame, epoch: int) -> None:
-        write_epoch(df, root, epoch)
-
-    return write
+def _run_log(messages: DataFrame, aggregate, log: BatchLog, root: str, trigger: str | None, available_now: bool):
+    """Write ``aggregate`` of every micro-batch to ``log``."""
+    writer = messages.writeStream.foreachBatch(lambda batch, epoch: log.write(aggregate(batch), epoch))
+    return _start(writer, f"{root}/checkpoint", trigger, available_now)
 
 
-def read_current(spark: SparkSession, root: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The last written value of every key over all epochs."""
-    rows = read_epochs(spark, root)
-    latest = F.max_by(F.struct(*values), "epoch").alias("_v")
-    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col("_v")[v].alias(v) for v in values])
+def _sum_log(root: str, keys: list[str], count: str) -> BatchLog:
+    """A log of counts per ``keys``."""
+    return BatchLog(f"{root}/counts", lambda parts: parts.groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count)))
 
 
 # Keyword counts and the daily hot topic
@@ -57,83 +54,64 @@ def _keyword_rows(messages: DataFrame, keep_empty: bool) -> DataFrame:
     return words.select("event_date", F.col("kw").alias("keyword"), F.lit(1).alias("w"))
 
 
-def run_keyword_counts(
-    messages: DataFrame, root: str, trigger: str | None = None, available_now: bool = False
-) -> StreamingQuery:
-    """Keep per-day keyword counts; ``root/updates`` receives each batch's changed counts."""
-    counts = _keyword_rows(messages, False).groupBy("event_date", "keyword").agg(
-        F.sum("w").cast("bigint").alias("occ_num")
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_write_updates(f"{root}/updates"))
-    return _start(writer, f"{root}/checkpoint", trigger, available_now)
-
-
-def read_keyword_counts(spark: SparkSession, root: str) -> DataFrame:
-    return read_current(spark, f"{root}/updates", ["event_date", "keyword"], ["occ_num"])
-
+def _keyword_log(root: str) -> BatchLog:
+    return _sum_log(root, ["event_date", "keyword"], "occ_num")
 
-def _top1(rows: DataFrame) -> DataFrame:
-    order = Window.partitionBy("event_date").orderBy(F.col("occ_num").desc(), F.col("hot_topic").asc())
-    return rows.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") == 1).drop("_r")
 
+def _keyword_counts(messages: DataFrame, keep_empty: bool) -> DataFrame:
+    rows = _keyword_rows(messages, keep_empty)
+    return rows.groupBy("event_date", "keyword").agg(F.sum("w").cast("bigint").alias("occ_num"))
 
-def _merge_hot_topics(root: str):
-    """Fold a batch's changed keyword counts into the hot-topic table.
 
-    Counts only grow, so a day's new hot topic is the best of its previous
-    hot topic and the keywords whose counts changed in this batch: a keyword
-    that did not change cannot overtake the previous winner. The table (one
-    row per day) is rewritten under the batch's epoch from the newest table
-    of an earlier epoch, so a replayed batch gives the same table.
-    """
+def run_keyword_counts(
+    messages: DataFrame, root: str, trigger: str | None = None, available_now: bool = False
+) -> StreamingQuery:
+    """Keep keyword counts per event day."""
+    return _run_log(messages, lambda b: _keyword_counts(b, False), _keyword_log(root), root, trigger, available_now)
 
-    def merge(changed: DataFrame, epoch: int) -> None:
-        spark = changed.sparkSession
-        table_root = f"{root}/table"
-        earlier = [e for e in completed_epochs(spark, table_root) if e < epoch]
-        candidates = changed.select("event_date", F.col("keyword").alias("hot_topic"), "occ_num")
-        if earlier:
-            previous = spark.read.parquet(epoch_path(table_root, earlier[-1]))
-            candidates = previous.unionByName(candidates)
-        write_epoch(_top1(candidates), table_root, epoch)
 
-    return merge
+def read_keyword_counts(spark: SparkSession, root: str) -> DataFrame:
+    counts = _keyword_log(root).read(spark)
+    return spark.createDataFrame([], "event_date string, keyword string, occ_num bigint") if counts is None else counts
 
 
 def run_daily_hot_topic(
     messages: DataFrame, root: str, trigger: str | None = None, available_now: bool = False
 ) -> StreamingQuery:
-    """Keep each event day's hot topic current; ``root/table`` holds the table after each batch."""
-    counts = _keyword_rows(messages, True).groupBy("event_date", "keyword").agg(
-        F.sum("w").cast("bigint").alias("occ_num")
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_merge_hot_topics(root))
-    return _start(writer, f"{root}/checkpoint", trigger, available_now)
+    """Keep the keyword counts behind each event day's hot topic, days without keywords included."""
+    return _run_log(messages, lambda b: _keyword_counts(b, True), _keyword_log(root), root, trigger, available_now)
 
 
 def read_daily_hot_topic(spark: SparkSession, root: str) -> DataFrame:
-    epochs = completed_epochs(spark, f"{root}/table")
-    schema = "event_date string, hot_topic string, occ_num bigint"
-    if not epochs:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(epoch_path(f"{root}/table", epochs[-1]))
+    """Each event day's most frequent keyword so far, the smallest on ties."""
+    rows = read_keyword_counts(spark, root).withColumnRenamed("keyword", "hot_topic")
+    order = Window.partitionBy("event_date").orderBy(F.col("occ_num").desc(), F.col("hot_topic").asc())
+    best = rows.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") == 1)
+    return best.select("event_date", "hot_topic", "occ_num")
 
 
 # Rejected messages
 
 
+def _reject_log(root: str) -> BatchLog:
+    return _sum_log(root, ["batch_id", "reason"], "rejected")
+
+
+def _reject_counts(messages: DataFrame) -> DataFrame:
+    rejected = validate_messages(messages, []).filter(F.col("reason").isNotNull())
+    return rejected.groupBy(batch_id().alias("batch_id"), "reason").agg(F.count(F.lit(1)).alias("rejected"))
+
+
 def run_reject_counts(
     messages: DataFrame, root: str, trigger: str | None = None, available_now: bool = False
 ) -> StreamingQuery:
     """Keep rejected-message counts per 10-second arrival batch and reason."""
-    rejected = validate_messages(messages, []).filter(F.col("reason").isNotNull())
-    counts = rejected.groupBy(batch_id().alias("batch_id"), "reason").agg(F.count(F.lit(1)).alias("rejected"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_write_updates(f"{root}/updates"))
-    return _start(writer, f"{root}/checkpoint", trigger, available_now)
+    return _run_log(messages, _reject_counts, _reject_log(root), root, trigger, available_now)
 
 
 def read_reject_counts(spark: SparkSession, root: str) -> DataFrame:
-    return read_current(spark, f"{root}/updates", ["batch_id", "reason"], ["rejected"])
+    counts = _reject_log(root).read(spark)
+    return spark.createDataFrame([], "batch_id bigint, reason string, rejected bigint") if counts is None else counts
 
 
 # Venue counts in event-time windows
@@ -187,41 +165,38 @@ def _stamp(*cols):
     return F.struct(F.col("at"), F.col("bus_partition"), F.col("bus_offset"), *[F.col(c) for c in cols])
 
 
-def run_event_headcount(
-    messages: DataFrame, root: str, trigger: str | None = None, available_now: bool = False
-) -> StreamingQuery:
-    """Keep each RSVP's latest event, answer and guests across batches.
-
-    A streaming aggregation per RSVP id holds, in Spark's checkpointed state
-    store, the latest answer and guests and the latest non-NULL event, each
-    stamped with its arrival position so that a message arriving in a later
-    micro-batch but earlier on the bus cannot override a later one. Every
-    batch writes the ids it changed under its epoch; the headcount per event
-    is computed from the newest row of every id (:func:`read_event_headcount`).
-    """
+def _latest_answers(messages: DataFrame) -> DataFrame:
+    """Per RSVP id its last answer and guests and its last event that is not NULL, stamped with their arrival."""
     fields = ["id", "event_id", "response", "guests"]
-    flat = flatten_valid(validate_messages(messages, fields), fields).select(
-        "id", F.unix_micros("bus_time").alias("at"), "bus_partition", "bus_offset", "event_id", "response", "guests"
-    )
-    latest = flat.groupBy("id").agg(
+    flat = flatten_valid(validate_messages(messages, fields), fields).withColumn("at", F.unix_micros("bus_time"))
+    return flat.groupBy("id").agg(
         F.max(_stamp("response", "guests")).alias("answer"),
         F.max(F.when(F.col("event_id").isNotNull(), _stamp("event_id"))).alias("event"),
     )
-    writer = latest.writeStream.outputMode("update").foreachBatch(_write_updates(f"{root}/answers"))
-    return _start(writer, f"{root}/checkpoint", trigger, available_now)
 
 
-def read_event_headcount(spark: SparkSession, root: str) -> DataFrame:
-    """Headcount per event from the newest answer of every RSVP id."""
-    from rsvpflow.operators.attendance import event_headcount
-
-    rows = read_epochs(spark, f"{root}/answers")
-    latest = rows.groupBy("id").agg(F.max("answer").alias("answer"), F.max("event").alias("event"))
-    return event_headcount(
-        latest.select(
-            "id",
-            F.col("event.event_id").alias("event_id"),
-            F.col("answer.response").alias("response"),
-            F.col("answer.guests").alias("guests"),
-        )
+def _answer_log(root: str) -> BatchLog:
+    return BatchLog(
+        f"{root}/answers", lambda parts: parts.groupBy("id").agg(F.max("answer").alias("answer"), F.max("event").alias("event"))
     )
+
+
+def run_event_headcount(
+    messages: DataFrame, root: str, trigger: str | None = None, available_now: bool = False
+) -> StreamingQuery:
+    """Keep each RSVP's latest event, answer and guests.
+
+    The arrival stamps decide which is the latest, so a message that comes in a later
+    micro-batch but earlier on the bus cannot override a later one.
+    """
+    return _run_log(messages, _latest_answers, _answer_log(root), root, trigger, available_now)
+
+
+def read_event_headcount(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount per event from the latest answer of every RSVP id."""
+    latest = _answer_log(root).read(spark)
+    if latest is None:
+        rows = spark.createDataFrame([], "id string, event_id string, response string, guests int")
+    else:
+        rows = latest.select("id", "event.event_id", "answer.response", "answer.guests")
+    return event_headcount(rows)

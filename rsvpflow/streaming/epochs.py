@@ -1,49 +1,86 @@
-"""Per-batch output folders and reading them back."""
+"""Results of a stream, kept as a log of parts that can be merged.
+
+Every micro-batch writes one part. ``fanout`` parts are merged into one of the next level,
+``fanout`` of these into one of the level above, and so on. A row is rewritten once
+per level, and the whole result is a few parts of each level, however long the stream runs.
+Which parts these are follows from the number of the newest batch, so no history is listed.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
+FANOUT = 50
+FOLDER_SIZES = (1_000_000, 1_000, 1)  # batches under a folder of each depth
+
 
-def epoch_path(root: str, epoch: int) -> str:
-    return f"{root.rstrip('/')}/epoch={epoch}"
+def _newest(fs, path_type, folder, depth: int = 0) -> int | None:
+    """The newest finished batch under ``folder``, looking into the newest folder of each depth first."""
+    for number in sorted((int(s.getPath().getName()) for s in fs.listStatus(folder)), reverse=True):
+        child = path_type(folder, str(number))
+        if depth == len(FOLDER_SIZES) - 1:
+            found = number if fs.exists(path_type(child, "_SUCCESS")) else None
+        else:
+            found = _newest(fs, path_type, child, depth + 1)
+        if found is not None:
+            return found
+    return None
 
 
-def write_epoch(df: DataFrame, root: str, epoch: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows, replacing that batch's earlier output."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(epoch_path(root, epoch))
+@dataclass(frozen=True)
+class BatchLog:
+    """The parts under ``root``; ``merge`` turns the rows of several parts into those of one.
 
+    Merging must give the same whatever way the parts are grouped, like sums and maxima do.
+    """
 
-def _filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+    root: str
+    merge: Callable[[DataFrame], DataFrame]
+    fanout: int = FANOUT
 
+    def path(self, level: int, epoch: int) -> str:
+        """The part of ``level`` whose last batch is ``epoch``."""
+        return "/".join([self.root.rstrip("/"), f"level-{level}", *(str(epoch // size) for size in FOLDER_SIZES)])
 
-def completed_epochs(spark: SparkSession, root: str) -> list[int]:
-    """Epochs under ``root`` whose write finished (they hold a ``_SUCCESS`` marker)."""
-    fs, path = _filesystem(spark, root)
-    if not fs.exists(path):
-        return []
-    epochs = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("epoch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            epochs.append(int(name.split("=", 1)[1]))
-    return sorted(epochs)
+    def write(self, rows: DataFrame, epoch: int) -> None:
+        """Write a batch's part and merge the levels it completes. Writing a batch again replaces its part."""
+        rows.write.mode("overwrite").parquet(self.path(0, epoch))
+        level, size = 1, self.fanout
+        while (epoch + 1) % size == 0:
+            step = size // self.fanout
+            parts = [self.path(level - 1, last) for last in range(epoch - size + step, epoch + 1, step)]
+            merged = self.merge(rows.sparkSession.read.schema(rows.schema).parquet(*parts))
+            merged.write.mode("overwrite").parquet(self.path(level, epoch))
+            level, size = level + 1, size * self.fanout
 
+    def newest(self, spark: SparkSession) -> int | None:
+        """The last batch whose part is complete."""
+        path_type = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        folder = path_type(f"{self.root.rstrip('/')}/level-0")
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return _newest(fs, path_type, folder) if fs.exists(folder) else None
 
-def read_epochs(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """All completed epochs under ``root`` with an ``epoch`` column.
+    def parts(self, newest: int) -> list[str]:
+        """The parts that together hold the batches up to ``newest``.
 
-    Returns an empty frame of ``schema`` when nothing has been written yet.
-    """
-    epochs = completed_epochs(spark, root)
-    if not epochs:
-        if schema is None:
-            raise FileNotFoundError(root)
-        return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", root).parquet(*[epoch_path(root, e) for e in epochs])
+        The newest batch is read from its own part, because its levels may still be merging.
+        """
+        level = 0
+        while self.fanout ** (level + 1) <= newest:
+            level += 1
+        paths, covered = [], 0
+        while covered < newest:
+            if covered + self.fanout**level <= newest:
+                covered += self.fanout**level
+                paths.append(self.path(level, covered - 1))
+            else:
+                level -= 1
+        return [*paths, self.path(0, newest)]
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The merged rows of all batches, or None before the first."""
+        newest = self.newest(spark)
+        return None if newest is None else self.merge(spark.read.parquet(*self.parts(newest)))

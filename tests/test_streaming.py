@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import compare
 from rsvpflow.operators import venues
@@ -11,6 +12,7 @@ from rsvpflow.plans import batch
 from rsvpflow.sources.bus import bus_file_stream
 from rsvpflow.sources.tables import read_table
 from rsvpflow.streaming import aggregates, ingest
+from rsvpflow.streaming.epochs import BatchLog
 from rsvpflow.streaming.ingest import IngestOutputs
 
 PARTS = 4
@@ -54,8 +56,8 @@ def split(small, tmp_path_factory):
 
 
 def test_ingest_equals_batch_state(spark, small, split, tmp_path):
-    out = IngestOutputs(str(tmp_path / "ingest"))
-    query = ingest.run_ingest(bus_file_stream(spark, split, 1), out, available_now=True, compact_every=2)
+    out = IngestOutputs(str(tmp_path / "ingest"), fanout=2)
+    query = ingest.run_ingest(bus_file_stream(spark, split, 1), out, available_now=True)
     drain(query)
     assert len(query.recentProgress) >= PARTS
     same_rows(
@@ -86,6 +88,27 @@ def test_ingest_restart_and_replay(spark, small, tmp_path):
     )
 
 
+def test_long_log_stays_short_to_read(spark, tmp_path):
+    def total(parts):
+        return parts.groupBy("k").agg(F.sum("n").alias("n"))
+
+    log = BatchLog(str(tmp_path), total, fanout=6)
+    assert log.read(spark) is None
+    for epoch in range(216):
+        log.write(spark.range(epoch, epoch + 1, 1, 1).selectExpr("id % 2 AS k", "id AS n"), epoch)
+        if epoch in (0, 5, 6, 215):
+            assert {r.k: r.n for r in log.read(spark).collect()} == {
+                k: sum(range(k, epoch + 1, 2)) for k in (0, 1) if k <= epoch
+            }
+    # A log opened anew, and one whose last batch runs again, give the same.
+    again = BatchLog(str(tmp_path), total, fanout=6)
+    again.write(spark.range(215, 216, 1, 1).selectExpr("id % 2 AS k", "id AS n"), 215)
+    assert again.newest(spark) == 215
+    assert sum(r.n for r in again.read(spark).collect()) == sum(range(216))
+    assert max(len(log.parts(newest)) for newest in range(216)) <= 3 * 5 + 1
+    assert len(BatchLog("x", total).parts(3_000_000)) < 4 * 50
+
+
 def test_running_aggregates_equal_batch(spark, small, split, tmp_path):
     root = str(tmp_path)
 
@@ -104,8 +127,6 @@ def test_running_aggregates_equal_batch(spark, small, split, tmp_path):
     drain(aggregates.run_event_headcount(stream(), f"{root}/hc", available_now=True))
     same_rows(aggregates.read_event_headcount(spark, f"{root}/hc"), batch.event_headcount(spark, small))
     drain(aggregates.run_reject_counts(stream(), f"{root}/rej", available_now=True))
-    from pyspark.sql import functions as F
-
     from rsvpflow.operators.flatten import batch_id
     from rsvpflow.operators.validation import validate_messages
 

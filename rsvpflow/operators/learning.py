@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from rsvpflow.plans.storage import materialize
 
 _MS_PER_HOUR = 3_600_000.0
 _MS_PER_DAY = 86_400_000
+KEYWORD_SLOTS = 1 << 14
 
 
 def _epoch_ms(iso_text: str):
@@ -37,7 +38,8 @@ def answer_features(latest: DataFrame) -> DataFrame:
     """Numeric and categorical features of latest-state rows (the answer itself excluded)."""
     lead = (_epoch_ms("event_time") - _epoch_ms("mtime")) / F.lit(_MS_PER_HOUR)
     return latest.select(
-        "*",
+        "id",
+        "response",
         F.col("guests").cast("double").alias("f_guests"),
         F.log1p(F.col("updates").cast("double")).alias("f_updates"),
         F.coalesce(F.sign(lead) * F.log1p(F.abs(lead)), F.lit(0.0)).alias("f_lead"),
@@ -93,7 +95,7 @@ def group_topic_clusters(flat: DataFrame, k: int = 8, seed: int = 7) -> DataFram
     """Cluster groups by the keywords of their topic lists.
 
     A group's keywords come from its most recent topic list on the bus. Each
-    group becomes a normalised keyword-count vector and k-means groups
+    group becomes a normalised vector of hashed keywords and k-means groups
     them; ``cluster_keywords`` lists the five keywords most common among a
     cluster's groups.
     """
@@ -103,7 +105,8 @@ def group_topic_clusters(flat: DataFrame, k: int = 8, seed: int = 7) -> DataFram
         F.max_by("group_topics", order).alias("group_topics")
     )
     groups = materialize(groups.withColumn("keywords", topic_keywords("group_topics")))
-    vectorizer = CountVectorizer(inputCol="keywords", outputCol="counts", binary=True)
+    # Hashing needs no vocabulary, so no keyword is left out and none is gathered on the driver.
+    vectorizer = HashingTF(inputCol="keywords", outputCol="counts", binary=True, numFeatures=KEYWORD_SLOTS)
     pipeline = Pipeline(
         stages=[
             vectorizer,

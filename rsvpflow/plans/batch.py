@@ -15,7 +15,8 @@ from rsvpflow.operators.flatten import flatten_valid, rsvp_flatten as flatten_re
 from rsvpflow.operators.validation import validate_messages
 from rsvpflow.plans.serving import hot_topic_view, publish_snapshot, register_view
 from rsvpflow.plans.storage import run_folder
-from rsvpflow.schema import FAMILY_NAMES
+from rsvpflow.schema import FAMILY_NAMES, FLAT_COLUMNS
+from rsvpflow.sources.archive import read_archive_text
 from rsvpflow.sources.bus import read_bus
 from rsvpflow.sources.tables import read_table
 
@@ -140,16 +141,22 @@ def daily_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
     return topics.daily_keyword_counts(archived_rows(spark, folder))
 
 
-def daily_hot_topic_job(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+def daily_hot_topic_job(
+    spark: SparkSession, folder: str, output_root: str | None = None, archive_root: str | None = None
+) -> DataFrame:
     """The daily job: hot topic per event day from the archive, published as a view.
 
-    The result is written as a new snapshot; the view ``daily_hot_topic`` and
-    the serving view ``daily_hot_topic_keyword`` are switched to it only
-    after the write succeeds.
+    Reads the text folders that the streaming ingest writes if ``archive_root`` names
+    them, or else the folder's ``archive_lines``. The result is a new snapshot under
+    ``output_root``; the view ``daily_hot_topic`` and the serving view
+    ``daily_hot_topic_keyword`` are switched to it only after the write succeeds.
     """
-    hot = topics.daily_hot_topic(archived_rows(spark, folder))
-    path = f"{output_root or run_folder(spark, 'daily_hot_topic')}/snapshot"
-    snapshot = publish_snapshot(spark, hot, path, "daily_hot_topic")
+    if archive_root:
+        rows = archive_ops.archive_fields(read_archive_text(spark, archive_root))
+    else:
+        rows = archived_rows(spark, folder)
+    root = output_root or run_folder(spark, "daily_hot_topic")
+    snapshot = publish_snapshot(spark, topics.daily_hot_topic(rows), root, "daily_hot_topic")
     hot_topic_view(snapshot)
     return snapshot
 
@@ -251,24 +258,40 @@ def state_changes(spark: SparkSession, folder: str) -> DataFrame:
     return state.state_changes(stored, keyed_state_after_bus(spark, folder))
 
 
+def state_from_archive(lines: DataFrame) -> DataFrame:
+    """The latest flat state of every id in archive lines (``batch_dir``, ``line``)."""
+    whole = lines.where(archive_ops.field_count("line") == len(FLAT_COLUMNS)).select("batch_dir", "line")
+    rows = archive_ops.archive_fields(whole).where("id IS NOT NULL").select(
+        "*",
+        F.col("batch_dir").startswith("epoch=").alias("numbered"),
+        F.regexp_extract("batch_dir", r"([0-9]+)$", 1).try_cast("bigint").alias("folder_number"),
+        F.unix_millis(F.try_to_timestamp("mtime")).alias("modified"),
+    )
+    return state.latest_state(rows, order=["numbered", "folder_number", "modified"], with_meta=False)
+
+
+def archive_broken_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive lines that cannot be read back, because they don't have exactly 23 fields."""
+    return archive_ops.broken_lines(read_table(spark, folder, "archive_lines"))
+
+
 def state_rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the keyed state from the text archive after the store is lost.
 
     Archived fields are already in the cell text formats, so each line is a
     set of cells; an archived ``null`` is a cell that was never written. The
-    lines of an id merge column by column in archive order: the folder's
-    batch time, then the line's own ``mtime`` inside a folder. A batch
-    archived twice repeats identical lines and changes nothing.
+    lines of an id merge column by column in archive order: the folder, then the
+    line's own modification time inside a folder. Folders named by their time come
+    before the numbered ones of the streaming ingest. A batch archived twice repeats
+    identical lines and changes nothing. Lines without exactly 23 fields are
+    left out (:func:`archive_broken_lines` lists them).
 
     The result has the keyed-state layout plus ``matches_store``: whether the
     rebuilt row equals the row of the last exported state (``rsvp_cells``),
     NULL for ids the export does not hold.
     """
-    rows = archived_rows(spark, folder).withColumn(
-        "folder_ms", F.regexp_extract("batch_dir", r"([0-9]+)$", 1).try_cast("bigint")
-    )
-    rows = rows.filter(F.col("id").isNotNull())
-    rebuilt = state.to_cells(state.latest_state(rows, order=["folder_ms", "mtime"], with_meta=False))
+    rows = state_from_archive(read_table(spark, folder, "archive_lines"))
+    rebuilt = state.to_cells(rows)
     stored = read_table(spark, folder, "rsvp_cells").alias("s")
     same = F.lit(True)
     for family in FAMILY_NAMES:

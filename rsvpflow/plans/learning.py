@@ -9,10 +9,13 @@ from rsvpflow.operators import learning, state
 from rsvpflow.plans.batch import bus_flat, bus_latest, keyed_state_after_bus
 from rsvpflow.sources.bus import read_bus
 
+# Flat fields behind the features of the answer model.
+ANSWER_FIELDS = ["response", "guests", "mtime", "event_time", "visibility", "venue_id", "event_id", "group_country"]
+
 
 def response_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of ``yes`` for every answered RSVP in the current state."""
-    return learning.response_prediction(bus_latest(spark, folder))
+    return learning.response_prediction(bus_latest(spark, folder, ANSWER_FIELDS))
 
 
 def group_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:

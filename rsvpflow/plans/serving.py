@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def publish_snapshot(spark: SparkSession, result: DataFrame, path: str, view: str) -> DataFrame:
-    """Write ``result`` as a new Parquet snapshot, then point ``view`` at it.
+def publish_snapshot(spark: SparkSession, result: DataFrame, root: str, view: str) -> DataFrame:
+    """Write ``result`` as a new snapshot under ``root``, then point ``view`` at it.
 
-    The view switches only after the write has succeeded, so readers see
-    either the previous result or the new one, never a partial one.
+    A snapshot replaces the previous one once its write has succeeded, so readers, in
+    this session or another (:func:`read_published`), see either the previous
+    result or the new one, never a partial one.
     """
+    now = spark.range(1).select(F.unix_millis(F.current_timestamp())).first()[0]
+    path = f"{root.rstrip('/')}/snapshot-{now:015d}-{uuid.uuid4().hex[:8]}"
     result.write.mode("errorifexists").parquet(path)
-    snapshot = spark.read.parquet(path)
-    snapshot.createOrReplaceTempView(view)
-    return snapshot
+    return register_view(spark.read.schema(result.schema).parquet(path), view)
+
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete snapshot under ``root``."""
+    path_type = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = path_type(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    for path in sorted(found, key=lambda p: p.getName(), reverse=True):
+        if path.getName().startswith("snapshot-") and fs.exists(path_type(path, "_SUCCESS")):
+            return spark.read.parquet(path.toString())
+    raise FileNotFoundError(f"nothing has been published under {root}")
 
 
 def register_view(df: DataFrame, view: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rsvpflow.operators import graph, learning, sketches, state, venues
 from rsvpflow.plans import batch
 from rsvpflow.plans import graph as graph_jobs
+from rsvpflow.plans.serving import read_published
 from rsvpflow.sources.archive import read_archive_text, write_archive
 from rsvpflow.operators import archive
 
@@ -192,6 +193,41 @@ def test_archive_write_read_round_trip(spark, small, tmp_path):
     assert back.select("line").exceptAll(rendered.select("line")).count() == 0
 
 
+def test_daily_job_reads_ingest_archive_and_replaces_its_result(spark, small, tmp_path):
+    flat = batch.bus_flat(spark, small)
+    write_archive(archive.archive_render(flat), str(tmp_path / "archive"), 0)
+    published = str(tmp_path / "published")
+    batch.daily_hot_topic_job(spark, small, published)
+    batch.daily_hot_topic_job(spark, small, published, archive_root=str(tmp_path / "archive"))
+    # A write that failed half-way leaves a newer folder without the mark of success.
+    (tmp_path / "published" / "snapshot-999999999999999-0").mkdir()
+    want = {tuple(r) for r in batch.daily_hot_topic(spark, small).collect()}
+    assert {tuple(r) for r in read_published(spark, published).collect()} == want
+    assert {tuple(r) for r in spark.table("daily_hot_topic").collect()} == want
+
+
+def test_state_from_archive_order_and_broken_lines(spark):
+    def line(id_, mtime, response, extra=()):
+        return "\t".join([id_, mtime, response, *["null"] * 20, *extra])
+
+    # Made-up archive lines.
+    lines = [
+        ("rsvps-20000", line("a", "2026-05-01T10:00:00Z", "no")),
+        ("rsvps-20000", line("a", "2026-05-01T10:00:00.500Z", "yes")),
+        ("rsvps-100000", line("b", "2026-05-01T10:00:00Z", "yes")),
+        ("rsvps-20000", line("b", "2026-05-01T11:00:00Z", "no")),
+        ("epoch=10", line("c", "2026-05-01T10:00:00Z", "yes")),
+        ("epoch=9", line("c", "2026-05-01T10:00:00Z", "no")),
+        ("rsvps-300000", line("c", "2026-05-01T10:00:00Z", "no")),
+        ("rsvps-300000", "Night Coding\tnull"),
+        ("rsvps-300000", line("d", "", "yes", ["more"])),
+        ("rsvps-300000", None),
+    ]
+    table = spark.createDataFrame(lines, "batch_dir STRING, line STRING")
+    assert {r.id: r.response for r in batch.state_from_archive(table).collect()} == {"a": "yes", "b": "yes", "c": "yes"}
+    assert sorted((r.fields, r.copies) for r in archive.broken_lines(table).collect()) == [(0, 1), (2, 1), (24, 1)]
+
+
 def test_batch_plans_run_no_python(spark, medium):
     from catalog import job
 

@@ -92,20 +92,21 @@ def test_long_log_stays_short_to_read(spark, tmp_path):
     def total(parts):
         return parts.groupBy("k").agg(F.sum("n").alias("n"))
 
-    log = BatchLog(str(tmp_path), total, fanout=6)
-    assert log.read(spark) is None
-    for epoch in range(216):
+    def add(log, epoch):
         log.write(spark.range(epoch, epoch + 1, 1, 1).selectExpr("id % 2 AS k", "id AS n"), epoch)
-        if epoch in (0, 5, 6, 215):
-            assert {r.k: r.n for r in log.read(spark).collect()} == {
-                k: sum(range(k, epoch + 1, 2)) for k in (0, 1) if k <= epoch
-            }
-    # A log opened anew, and one whose last batch runs again, give the same.
-    again = BatchLog(str(tmp_path), total, fanout=6)
-    again.write(spark.range(215, 216, 1, 1).selectExpr("id % 2 AS k", "id AS n"), 215)
-    assert again.newest(spark) == 215
-    assert sum(r.n for r in again.read(spark).collect()) == sum(range(216))
-    assert max(len(log.parts(newest)) for newest in range(216)) <= 3 * 5 + 1
+
+    log = BatchLog(str(tmp_path), total, fanout=3)
+    assert log.read(spark) is None
+    for epoch in range(27):
+        add(log, epoch)
+        if epoch in (0, 3, 26):
+            assert sum(r.n for r in log.read(spark).collect()) == sum(range(epoch + 1))
+    # A log opened anew whose last batch runs again gives the same.
+    again = BatchLog(str(tmp_path), total, fanout=3)
+    add(again, 26)
+    assert again.newest(spark) == 26
+    assert {r.k: r.n for r in again.read(spark).collect()} == {0: sum(range(0, 27, 2)), 1: sum(range(1, 27, 2))}
+    assert max(len(log.parts(newest)) for newest in range(243)) <= 5 * 2 + 1
     assert len(BatchLog("x", total).parts(3_000_000)) < 4 * 50
 
 

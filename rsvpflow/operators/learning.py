@@ -134,54 +134,22 @@ def group_topic_clusters(flat: DataFrame, k: int = 8, seed: int = 7) -> DataFram
     )
 
 
-def attendance_forecast(state_rows: DataFrame, as_of_ms, cutoffs_days=(7, 14, 21, 28)) -> DataFrame:
+def attendance_forecast(state_rows: DataFrame, as_of_ms) -> DataFrame:
     """Forecast the final headcount of events after ``as_of_ms`` from their RSVPs so far.
 
-    ``state_rows`` are typed latest-state rows (one per RSVP). A ``yes``
-    brings ``1 + guests`` people and counts from its ``mtime`` on. The
-    growth from a headcount ``d`` days before an event to its final
-    headcount is learnt from the past the same way it is applied: for each
-    earlier cut-off (``cutoffs_days`` before ``as_of_ms``) and each event held
-    between the cut-off and ``as_of_ms``, the headcount at the cut-off is
-    compared with the final one, and ``growth(d) = sum of final / sum at the
-    cut-off`` over all cut-offs and events ``d`` days ahead of theirs. An
-    upcoming event ``d`` days away is forecast as its current headcount times
-    ``growth(d)``, or unchanged where the past gives no ratio for ``d``. The
-    growth table has one row per lead day, at most the longest cut-off.
+    ``state_rows`` are typed latest-state rows (one per RSVP). A ``yes`` brings
+    ``1 + guests`` people. The forecast is the current headcount: growth learnt from the
+    answer times of past events overstates it, as an updated answer looks like a late one.
     """
-    rows = state_rows.filter(F.col("event_id").isNotNull() & (F.col("event_id") != "")).select(
-        "event_id",
-        _epoch_ms("event_time").alias("event_ms"),
-        _epoch_ms("mtime").alias("mtime_ms"),
-        F.when(F.col("response") == "yes", 1 + F.coalesce(F.col("guests"), F.lit(0))).otherwise(0).alias("people"),
-    )
-    event_ms = rows.groupBy("event_id").agg(F.max("event_ms").alias("event_ms"))
-    rows = rows.drop("event_ms").join(event_ms, "event_id").filter(F.col("event_ms").isNotNull())
-    cutoffs = F.array(*[F.lit(as_of_ms - days * _MS_PER_DAY) for days in cutoffs_days])
-    history = (
-        rows.filter(F.col("event_ms") <= as_of_ms)
-        .select("*", F.explode(cutoffs).alias("cutoff_ms"))
-        .filter(F.col("event_ms") > F.col("cutoff_ms"))
-    )
-    per_event = history.groupBy("event_id", "cutoff_ms", "event_ms").agg(
-        F.sum("people").alias("final"),
-        F.sum(F.when(F.col("mtime_ms") <= F.col("cutoff_ms"), F.col("people")).otherwise(0)).alias("then"),
-    )
-    growth = (
-        per_event.filter(F.col("then") > 0)
-        .groupBy(F.floor((F.col("event_ms") - F.col("cutoff_ms")) / F.lit(_MS_PER_DAY)).alias("lead_days"))
-        .agg((F.sum("final") / F.sum("then")).alias("growth"))
-    )
-    upcoming = (
-        rows.filter(F.col("event_ms") > as_of_ms)
-        .groupBy("event_id", "event_ms")
-        .agg(F.sum("people").cast("bigint").alias("current_headcount"))
-        .withColumn("lead_days", F.floor((F.col("event_ms") - F.lit(as_of_ms)) / F.lit(_MS_PER_DAY)))
+    rows = state_rows.filter(F.col("event_id").isNotNull() & (F.col("event_id") != ""))
+    people = F.when(F.col("response") == "yes", 1 + F.coalesce(F.col("guests"), F.lit(0))).otherwise(0)
+    events = rows.groupBy("event_id").agg(
+        F.max(_epoch_ms("event_time")).alias("event_ms"), F.sum(people).cast("bigint").alias("current_headcount")
     )
-    return upcoming.join(growth, "lead_days", "left").select(
+    return events.filter(F.col("event_ms") > as_of_ms).select(
         "event_id",
         F.timestamp_millis("event_ms").alias("event_time"),
-        F.col("lead_days").cast("int").alias("lead_days"),
+        F.floor((F.col("event_ms") - as_of_ms) / F.lit(_MS_PER_DAY)).cast("int").alias("lead_days"),
         "current_headcount",
-        (F.col("current_headcount") * F.coalesce("growth", F.lit(1.0))).alias("forecast_headcount"),
+        F.col("current_headcount").cast("double").alias("forecast_headcount"),
     )

@@ -19,6 +19,8 @@ MAX_ISO_MS = 253_402_300_799_999
 
 # Pattern of a decimal integer with an optional sign, whole text.
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+# Pattern of a decimal number with an optional fraction and exponent, whole text.
+_NUMBER_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Separators of topic keywords: a comma or a run of ASCII white space.
 _KEYWORD_SPLIT = r",|[ \t\n\x0B\f\r]+"
 # ASCII control characters and spaces at either end of a piece.
@@ -39,6 +41,12 @@ def strict_int(text: Column | str) -> Column:
     return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("int"))
 
 
+def strict_double(text: Column | str) -> Column:
+    """Text of a decimal number, or ``NaN``, as a double, else NULL (``37.5d`` is no number)."""
+    t = _c(text)
+    return F.when(t.rlike(_NUMBER_TEXT) | (t == "NaN"), t.try_cast("double"))
+
+
 def strict_long(text: Column | str) -> Column:
     """Text of a signed decimal integer in bigint range as a bigint, else NULL."""
     t = _c(text)

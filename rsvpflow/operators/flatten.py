@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rsvpflow.functions.text import iso_utc_millis, strict_int, strict_long
+from rsvpflow.functions.text import iso_utc_millis, strict_double, strict_int, strict_long
 from rsvpflow.operators.validation import validate_messages
 from rsvpflow.schema import FLAT_COLUMNS, FLAT_SOURCES, FLAT_TYPES
 
@@ -27,7 +27,7 @@ def _text(block: Column | None, field: Column) -> Column:
 def _coord(block: Column, field: Column) -> Column:
     """Block coordinate: 0.0 without the block, NaN when missing or not numeric."""
     return F.when(block.isNull(), F.lit(0.0)).otherwise(
-        F.coalesce(field.try_cast("double"), F.lit(float("nan")))
+        F.coalesce(strict_double(field), F.lit(float("nan")))
     )
 
 

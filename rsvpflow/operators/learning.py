@@ -134,22 +134,71 @@ def group_topic_clusters(flat: DataFrame, k: int = 8, seed: int = 7) -> DataFram
     )
 
 
-def attendance_forecast(state_rows: DataFrame, as_of_ms) -> DataFrame:
+def _people():
+    """People that an answer brings: a ``yes`` counts for the member and their guests."""
+    return F.when(F.col("response") == "yes", 1 + F.coalesce(F.col("guests"), F.lit(0))).otherwise(0)
+
+
+def past_headcounts(calendar: DataFrame, answers: DataFrame) -> DataFrame:
+    """Headcounts of past events as they stood whole days before the start, with the final one.
+
+    One row per event and number of days (``lead_days``) since its announcement; only
+    answers before the start count, and an RSVP counts with its latest answer.
+    """
+    changes = Window.partitionBy("event_id", "rsvp_id").orderBy("answered_at", "answer_id")
+    people = _people()
+    change = answers.withColumn("change", people - F.coalesce(F.lag(people).over(changes), F.lit(0)))
+    days = lambda t: F.floor((F.unix_millis("starts_at") - F.unix_millis(t)) / _MS_PER_DAY).cast("int")
+    events = calendar.select("event_id", "starts_at", F.greatest(days("announced_at"), F.lit(0)).alias("days"))
+    daily = (
+        change.join(events, "event_id")
+        .where("answered_at <= starts_at")
+        .groupBy("event_id", F.least("days", days("answered_at")).alias("lead_days"))
+        .agg(F.sum("change").alias("change"))
+    )
+    grid = events.select("event_id", F.explode(F.sequence(F.lit(0), "days")).alias("lead_days"))
+    event = Window.partitionBy("event_id")
+    total = F.sum(F.coalesce("change", F.lit(0)))
+    return grid.join(daily, ["event_id", "lead_days"], "left").select(
+        "event_id",
+        "lead_days",
+        total.over(event.orderBy(F.col("lead_days").desc())).alias("headcount"),
+        total.over(event).alias("final_headcount"),
+    )
+
+
+def headcount_growth(past: DataFrame) -> DataFrame:
+    """Per ``lead_days``, the ``growth`` from the headcount then to the final one.
+
+    It is the factor with the smallest total absolute error over the past events: the
+    median of their growths, weighted by headcount. Growths are rounded to hundredths, so
+    that only a bounded number of different ones is kept.
+    """
+    ratio = F.round(F.col("final_headcount") / F.col("headcount"), 2)
+    return past.where("headcount > 0").groupBy("lead_days").agg(
+        F.percentile(ratio, 0.5, F.col("headcount")).alias("growth")
+    )
+
+
+def attendance_forecast(state_rows: DataFrame, as_of_ms, growth: DataFrame) -> DataFrame:
     """Forecast the final headcount of events after ``as_of_ms`` from their RSVPs so far.
 
-    ``state_rows`` are typed latest-state rows (one per RSVP). A ``yes`` brings
-    ``1 + guests`` people. The forecast is the current headcount: growth learnt from the
-    answer times of past events overstates it, as an updated answer looks like a late one.
+    ``state_rows`` are typed latest-state rows (one per RSVP). The forecast is the current
+    headcount times the ``growth`` (:func:`headcount_growth`) that past events had from
+    as many days before their start; events further ahead than any of them take the growth
+    of the longest lead.
     """
     rows = state_rows.filter(F.col("event_id").isNotNull() & (F.col("event_id") != ""))
-    people = F.when(F.col("response") == "yes", 1 + F.coalesce(F.col("guests"), F.lit(0))).otherwise(0)
     events = rows.groupBy("event_id").agg(
-        F.max(_epoch_ms("event_time")).alias("event_ms"), F.sum(people).cast("bigint").alias("current_headcount")
+        F.max(_epoch_ms("event_time")).alias("event_ms"), F.sum(_people()).cast("bigint").alias("current_headcount")
     )
-    return events.filter(F.col("event_ms") > as_of_ms).select(
+    lead = F.floor((F.col("event_ms") - as_of_ms) / F.lit(_MS_PER_DAY)).cast("int")
+    longest = growth.agg(F.max("lead_days")).scalar()
+    events = events.filter(F.col("event_ms") > as_of_ms).select("*", lead.alias("ahead"), F.least(lead, longest).alias("lead_days"))
+    return events.join(growth, "lead_days", "left").select(
         "event_id",
         F.timestamp_millis("event_ms").alias("event_time"),
-        F.floor((F.col("event_ms") - as_of_ms) / F.lit(_MS_PER_DAY)).cast("int").alias("lead_days"),
+        F.col("ahead").alias("lead_days"),
         "current_headcount",
-        F.col("current_headcount").cast("double").alias("forecast_headcount"),
+        (F.col("current_headcount") * F.coalesce("growth", F.lit(1.0))).alias("forecast_headcount"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpflow.operators import archive as archive_ops
-from rsvpflow.operators import attendance, quality, sessions, sketches, state, topics, venues
+from rsvpflow.operators import areas, attendance, history, quality, sessions, sketches, state, topics, venues
 from rsvpflow.operators.flatten import flatten_valid, rsvp_flatten as flatten_records
 from rsvpflow.operators.validation import validate_messages
 from rsvpflow.plans.serving import hot_topic_view, publish_snapshot, register_view
@@ -186,6 +186,12 @@ def venue_counts_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     return venues.venue_counts_from_archive(archived_rows(spark, folder))
 
 
+def venue_hotspot_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """US venue points merged into areas of points at most 500 m apart, for a readable map."""
+    on_map = F.col("event_lon").between(-180, 180) & F.col("event_lat").between(-90, 90)
+    return areas.hotspot_areas(venue_counts_total(spark, folder).where(on_map))
+
+
 def venue_coordinate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Venue ids seen at more than one coordinate pair."""
     return venues.venue_coordinate_conflicts(bus_flat(spark, folder, VENUE_FIELDS))
@@ -234,6 +240,22 @@ def archive_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quality.archive_duplicate_lines(read_table(spark, folder, "archive_lines"))
 
 
+def archive_compaction(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Compact the text archive into one typed table, partitioned by arrival day.
+
+    Lines that a restart archived again are kept once (:func:`archive_ops.first_archived`).
+    Lines that can't be read back, or lie in a folder that is no batch's, go to the table
+    ``rejected`` beside it, with their folder. The archive itself stays as it is.
+    """
+    root = output_root or run_folder(spark, "archive_compaction")
+    lines = read_table(spark, folder, "archive_lines").select("batch_dir", "line")
+    lines.where(~archive_ops.is_whole()).write.mode("errorifexists").parquet(f"{root}/rejected")
+    rows = archive_ops.typed_fields(archive_ops.archive_fields(archive_ops.first_archived(lines)))
+    # Rebalancing gives each day few files of a good size, and splits a very large day.
+    rows.hint("rebalance", "batch_day").write.mode("errorifexists").partitionBy("batch_day").parquet(f"{root}/lines")
+    return spark.read.schema(rows.schema).parquet(f"{root}/lines").select(*rows.columns)
+
+
 # Keyed state
 
 
@@ -333,6 +355,11 @@ def response_changes(spark: SparkSession, folder: str) -> DataFrame:
     return attendance.response_changes(bus_flat(spark, folder, ["id", "response"]))
 
 
+def rsvp_answer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every RSVP's answers with the time each was valid, for reports as of any past time."""
+    return history.answer_history(bus_flat(spark, folder, ["id", "response", "guests", "event_id"]))
+
+
 def group_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per group: messages, distinct RSVPs, members and events."""
     return attendance.group_activity(bus_flat(spark, folder, ["id", "group_id", "mem_id", "event_id"]))

@@ -41,7 +41,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns ``a`` and ``b``. Union-find first shrinks each partition to
     stars. Rounds of two joins then hang every node on smaller and smaller
-    neighbours until nothing changes: first its larger neighbours, then its smaller
+    neighbours until only stars are left: first its larger neighbours, then its smaller
     ones. Their number grows with the logarithm of the longest path. Each round is
     written to the shared folder, so a lost executor costs one round at most.
     """
@@ -52,14 +52,16 @@ def components(edges: DataFrame) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(EDGES).parquet(f"{folder}/{name}")
 
-    def state(df: DataFrame) -> tuple:
-        """Tells two sets of edges apart without collecting them."""
-        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    def only_stars(df: DataFrame) -> bool:
+        """Whether every node hangs on one node at most, and on none if others hang on it."""
+        ends = df.select(F.inline(F.array(*(F.struct(F.col(c).alias("node"), F.lit(c == "a").alias("hangs")) for c in "ab"))))
+        nodes = ends.groupBy("node").agg(F.count_if("hangs").alias("up"), F.count_if(~F.col("hangs")).alias("down"))
+        return nodes.where("up > 1 OR (up > 0 AND down > 0)").count() == 0
 
     current = stored(edges.where("a != b").select("a", "b").mapInArrow(_union_find, EDGES).distinct(), "start")
-    before, step = None, 0
-    while (now := state(current)) != before:
-        before, step = now, step + 1
+    step = 0
+    while not only_stars(current):
+        step += 1
         both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))

@@ -232,7 +232,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = rest.join(sets_of(rest.select("doc_id").distinct(), "rest-sets"), "doc_id")
     more = stored(rest.groupBy("hub", "i", "j").applyInArrow(_links_in_block, "a BIGINT, b BIGINT"), "rest-links")
 
-    groups = components(links.union(more)).withColumnRenamed("node", "first_id")
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = components(known.union(more)).withColumnRenamed("node", "first_id")
     named = classes.join(groups, "first_id", "left").select("set_digest", F.coalesce("component", "first_id").alias("component"))
     named = stored(named, "named")
     result = sketches.select("doc_id", "n_shingles", "set_digest").join(named, "set_digest", "left")

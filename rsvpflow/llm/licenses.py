@@ -1,9 +1,11 @@
 """Finding the license of every file of a source tree.
 
-A notice in a file is recognised by its likeness to template texts: the words of each
-passage that speaks of licensing become a sparse TF-IDF vector, and the template with the
-highest cosine names the license. Document frequencies come from all passages of the
-corpus and the templates.
+A notice in a file is recognised by its likeness to template texts: a sliding stretch of as
+many words as the template has becomes a sparse TF-IDF vector, in each passage that speaks of
+licensing and in each of its lines that does. The template with the highest cosine names the
+license, so a copyright line or other text beside a notice doesn't count against it. Document
+frequencies come from all passages of the corpus and the templates. Words in fewer than one
+of a thousand passages weigh the same, so weights don't grow with the corpus.
 
 Files without a notice of their own inherit: a license file (``LICENSE``, ``COPYING`` and the
 like) covers its directory and everything below, unless a directory further down
@@ -53,6 +55,7 @@ TEMPLATES = [
 NOTICE = r"(?i)licen[cs]e|copyright|permission is|redistribut|free software"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice|unlicense)([.-][^/]*)?$"
 LEAST_COSINE = 0.5
+RAREST = 1 / 1000  # share of the passages below which words weigh the same
 TERM = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)?")
 
 
@@ -60,12 +63,29 @@ def terms(text: str) -> Counter:
     return Counter(TERM.findall(text.lower()))
 
 
-def unit_vector(counts: Counter, idf: dict[str, float], unseen: float) -> dict[str, float]:
-    weights = {t: (1 + math.log(n)) * idf.get(t, unseen) for t, n in counts.items()}
+def unit_vector(counts: Counter, idf: dict[str, float]) -> dict[str, float]:
+    weights = {t: (1 + math.log(n)) * idf[t] for t, n in counts.items()}
     norm = math.sqrt(sum(w * w for w in weights.values())) or 1.0
     return {t: w / norm for t, w in weights.items()}
 
 
+def likeness(words: list[str], template: dict[str, float], size: int, idf: dict[str, float], rare: float) -> float:
+    """The highest cosine of ``template``, a unit vector, with ``size`` successive words (or all, if fewer)."""
+    counts: Counter = Counter()
+    dot = square = best = 0.0
+    for i, word in enumerate(words):
+        for changed, step in ((word, 1), (words[i - size], -1)) if i >= size else ((word, 1),):
+            n, weight = counts[changed], idf.get(changed, rare)
+            before = (1 + math.log(n)) * weight if n else 0.0
+            after = (1 + math.log(n + step)) * weight if n + step else 0.0
+            counts[changed] = n + step
+            dot += template.get(changed, 0.0) * (after - before)
+            square += after * after - before * before
+        if i + 1 >= min(size, len(words)):
+            best = max(best, dot / math.sqrt(square))
+    return best
+
+
 def notices(files: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
     """The best matching license of every file that has one: ``file_id``, ``license`` and ``cosine``.
 
@@ -87,24 +107,30 @@ def notices(files: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
     found.select("file_id", "passage", F.array_join("lines", "\n").alias("text")).write.parquet(f"{folder}/passages")
     passages = spark.read.schema("file_id BIGINT, passage BIGINT, text STRING").parquet(f"{folder}/passages")
 
-    # Only the words of the templates can add to a cosine, so only their frequencies are needed.
     templates = [(name, terms(text)) for name, text in TEMPLATES]
-    vocabulary = sorted({t for _, counts in templates for t in counts})
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM.pattern), F.lit(0)))
-    seen = passages.select(F.explode(words).alias("term")).where(F.col("term").isin(vocabulary)).groupBy("term").count()
-    seen = {r.term: r["count"] for r in seen.collect()}  # at most one row per template word
     total = passages.count() + len(templates)
-    frequency = Counter(t for _, counts in templates for t in counts)
-    idf = {t: 1 + math.log(total / (frequency[t] + seen.get(t, 0))) for t in vocabulary}
-    unseen = 1 + math.log(total)
-    vectors = [(name, unit_vector(counts, idf, unseen)) for name, counts in templates]
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM.pattern), F.lit(0)))
+    seen = passages.select(F.explode(words).alias("term")).groupBy("term").count().where(F.col("count") > total * RAREST)
+    frequency = Counter({r.term: r["count"] for r in seen.collect()})  # at most 1,000 times the words of a mean passage
+    frequency.update(t for _, counts in templates for t in counts)
+    rare = 1 - math.log(max(RAREST, 1 / total))
+    idf = {t: min(rare, 1 + math.log(total / n)) for t, n in frequency.items()}
+    vectors = [(name, unit_vector(counts, idf), counts.total()) for name, counts in templates]
+
+    def closest(text: str) -> tuple[float, str]:
+        lines = {line for line in text.split("\n") if re.search(NOTICE, line)}
+        stretches = [TERM.findall(part.lower()) for part in {text} | lines]
+        present, best = set().union(*stretches), (0.0, "")
+        for name, vector, size in vectors:
+            # No stretch can be closer than the template's own part that the text has.
+            if sum(w * w for t, w in vector.items() if t in present) >= least_cosine**2:
+                best = max(best, *((likeness(words, vector, size, idf, rare), name) for words in stretches))
+        return best
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            best = []
-            for text in batch["text"]:
-                own = unit_vector(terms(text), idf, unseen)
-                best.append(max((sum(w * own.get(t, 0.0) for t, w in v.items()), name) for name, v in vectors))
+            found = {text: closest(text) for text in batch["text"].unique()}
+            best = [found[text] for text in batch["text"]]
             yield pd.DataFrame({"file_id": batch["file_id"], "cosine": [c for c, _ in best], "license": [n for _, n in best]})
 
     matched = passages.mapInPandas(match, "file_id BIGINT, cosine DOUBLE, license STRING").where(F.col("cosine") >= least_cosine)

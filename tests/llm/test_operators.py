@@ -243,3 +243,13 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
         1: ("MIT", None), 2: ("MIT", ""), 3: ("Apache-2.0", None), 4: ("Apache-2.0", "a/b"), 5: ("GPL-3.0", None), 6: ("MIT", ""), 7: ("MIT", ""),
     }
     assert licenses.file_licenses(files.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [20, 5000])
+def test_license_below_a_copyright_line_in_any_corpus(spark, size):
+    """The holders are made up; each is named in one file only."""
+    header = F.concat(F.lit("Copyright 2021 Acme"), F.col("id"), F.lit("\nReleased under the MIT License."))
+    one_line = F.lit("Copyright 1999 Emca. Released under the MIT License. Written by Emca for all")
+    files = spark.range(size).select(F.col("id").alias("file_id"), F.when(F.col("id") == 7, one_line).otherwise(header).alias("text"))
+    found = licenses.notices(files).where("license = 'MIT' AND cosine > 0.99")
+    assert found.count() == size

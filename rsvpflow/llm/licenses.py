@@ -9,7 +9,8 @@ of a thousand passages weigh the same, so weights don't grow with the corpus.
 
 Files without a notice of their own inherit: a license file (``LICENSE``, ``COPYING`` and the
 like) covers its directory and everything below, unless a directory further down
-has one. Directories are joined with the license files of all their ancestors, and the
+has one. That holds for a license text that no template matches, too: files below it have an
+unknown license, not one from further up. Directories are joined with the license files of all their ancestors, and the
 nearest wins; each distinct directory is resolved once, so a directory with very many
 files costs no more than others.
 
@@ -54,6 +55,11 @@ TEMPLATES = [
 ]
 NOTICE = r"(?i)licen[cs]e|copyright|permission is|redistribut|free software"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice|unlicense)([.-][^/]*)?$"
+# Names that only license texts have: no lists of credits (NOTICE) and no code (license.py).
+LICENSE_TEXT = (
+    r"(^|/)((LICEN[CS]E|COPYING|UNLICENSE)([.-][^/]*)?"
+    r"|(?i:licen[cs]e|copying|unlicense)(-[^/.]+)?(\.(?i:txt|md|rst|html?))?)$"
+)
 LEAST_COSINE = 0.5
 RAREST = 1 / 1000  # share of the passages below which words weigh the same
 TERM = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)?")
@@ -141,8 +147,8 @@ def notices(files: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
 def file_licenses(files: DataFrame) -> DataFrame:
     """The license of every file (``file_id``, ``path``, ``text``), its own or an inherited one.
 
-    Returns ``file_id``, ``path``, ``license`` (null if none applies), ``cosine`` (of its own notice) and
-    ``inherited_from`` (the directory whose license file decided).
+    Returns ``file_id``, ``path``, ``license`` (null if none applies or it is unknown), ``cosine`` (of its own
+    notice) and ``inherited_from`` (the directory whose license file decided).
     """
     spark = files.sparkSession
     folder = run_folder(spark, "file-licenses")
@@ -152,7 +158,8 @@ def file_licenses(files: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder}/own")
     rows = spark.read.schema("file_id BIGINT, path STRING, directory STRING, license STRING, cosine DOUBLE").parquet(f"{folder}/own")
 
-    declared = rows.where(F.col("path").rlike(LICENSE_FILE) & F.col("license").isNotNull())
+    recognised = F.col("path").rlike(LICENSE_FILE) & F.col("license").isNotNull()
+    declared = rows.where(recognised | F.col("path").rlike(LICENSE_TEXT))
     declared = declared.groupBy(F.col("directory").alias("ancestor")).agg(F.max(F.struct("cosine", "license"))["license"].alias("given"))
     parts = F.split("directory", "/")
     depths = F.sequence(F.lit(0), F.when(F.col("directory") == "", 0).otherwise(F.size(parts)))

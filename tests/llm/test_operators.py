@@ -253,3 +253,15 @@ def test_license_below_a_copyright_line_in_any_corpus(spark, size):
     files = spark.range(size).select(F.col("id").alias("file_id"), F.when(F.col("id") == 7, one_line).otherwise(header).alias("text"))
     found = licenses.notices(files).where("license = 'MIT' AND cosine > 0.99")
     assert found.count() == size
+
+
+def test_unknown_license_text_stops_inheritance(spark):
+    rows = [
+        (1, "LICENSE", "Released under the MIT License."), (2, "x/LICENSE", "All rights stay with Acme."), (3, "x/src/a.py", "code"),
+        (4, "y/NOTICE", "Thanks to Acme."), (5, "y/license.py", "code"), (6, "y/b.py", None), (7, "z/License.txt", None), (8, "z/c.py", ""),
+    ]
+    files = spark.createDataFrame(rows, "file_id BIGINT, path STRING, text STRING")
+    got = {r.file_id: (r.license, r.inherited_from) for r in licenses.file_licenses(files).collect()}
+    assert got == {
+        1: ("MIT", None), 2: (None, "x"), 3: (None, "x"), 4: ("MIT", ""), 5: ("MIT", ""), 6: ("MIT", ""), 7: (None, "z"), 8: (None, "z"),
+    }

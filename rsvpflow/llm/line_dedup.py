@@ -1,89 +1,72 @@
-"""Removing runs of lines that an earlier document already has.
+"""Removing runs of lines that an earlier place already has.
 
 A run of whole lines with 50 words or more that occurs again later is found wherever it
 stands. Lines are compared without outer spaces, blank lines are
-skipped, and words are counted by the spaces between them. Winnowing keeps the work small:
-
-1. Every line starts a *gram*: the shortest run of lines from there with 25 words.
-2. From every line, the gram with the smallest hash among those that lie within the next 50
-   words is a *fingerprint*. Two equal runs of 50 words choose the same one.
-3. Each fingerprint is joined to its first place in the corpus (smallest document, then
-   line), so a passage with ``n`` copies makes ``n`` rows and no pairs.
-4. From there the match is extended line by line both ways, up to 50 words on either side,
-   where a longer run has further fingerprints.
-5. The matched lines of the later place are deleted.
-
-The first place of a passage always stays. Null and empty texts stay as they are. Rows that
-share a ``doc_id`` are taken for one document; rows without one are left alone.
+skipped, and words are counted by the spaces between them.
+
+1. Every line starts and ends a *shortest run*: as few lines as have 50 words. The shortest
+   runs inside a longer run cover all of its lines, so only they need comparing.
+2. Each is hashed and joined to the first place of its hash in the corpus (smallest document,
+   then line), so a passage with ``n`` copies makes ``n`` rows per line and no pairs.
+3. The lines of every run that has an earlier place are deleted. In one document, that
+   place must end before the run starts.
+
+The first place of a passage always stays, and so does every line outside a repeated run. Null
+and empty texts stay as they are. Rows that share a ``doc_id`` are taken for one document; rows
+without one are left alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rsvpflow.llm.words import once
 from rsvpflow.plans.storage import run_folder
 
-RUN_WORDS, GRAM_WORDS = 50, 25
+RUN_WORDS = 50
 
 
-def _fingerprints(docs: DataFrame) -> DataFrame:
-    """``gram``, ``doc_id``, ``seq`` and the lines ``back`` (nearest first) and ``ahead`` of every fingerprint."""
+def _shortest_runs(docs: DataFrame) -> DataFrame:
+    """``hash``, ``words``, ``doc_id``, ``start`` (words before it) and the ``first`` and ``last`` line of every shortest run."""
     lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.withColumn("line", F.trim("line")).where("line != ''")
     spaces = F.char_length("line") - F.char_length(F.replace("line", F.lit(" "), F.lit("")))
-    lines = lines.select("doc_id", "at", F.xxhash64("line").alias("h"), (spaces + 1).cast("long").alias("words"))
-    in_order = Window.partitionBy("doc_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    lines = lines.withColumn("seq", F.coalesce(F.sum("words").over(in_order), F.lit(0)).cast("long"))
-
-    by_words = Window.partitionBy("doc_id").orderBy("seq")
-    gram = by_words.rangeBetween(0, GRAM_WORDS - 1)
-    whole = F.sum("words").over(gram) >= GRAM_WORDS
-    lines = lines.withColumn("gram", F.when(whole, F.xxhash64(F.collect_list("h").over(gram))))
-    least = F.min(F.when(F.col("gram").isNotNull(), F.struct("gram", (-F.col("seq")).alias("seq"))))
-    lines = lines.withColumn("chosen", least.over(by_words.rangeBetween(0, RUN_WORDS - GRAM_WORDS)))
-    long = F.sum("words").over(by_words.rangeBetween(0, RUN_WORDS - 1)) >= RUN_WORDS
-    lines = lines.withColumn("chosen", F.when(long, -F.col("chosen.seq")))
-    # A gram is a fingerprint if one of the lines up to 25 words before it chose it.
-    choices = F.collect_set("chosen").over(by_words.rangeBetween(GRAM_WORDS - RUN_WORDS, 0))
-    entry = F.struct("h", "at")
-    lines = lines.select(
-        "doc_id", "seq", "gram", choices.alias("choices"),
-        F.collect_list(entry).over(by_words.rangeBetween(-RUN_WORDS, -1)).alias("back"),
-        F.collect_list(entry).over(by_words.rangeBetween(0, RUN_WORDS + GRAM_WORDS)).alias("ahead"),
+    lines = lines.select("doc_id", "at", F.xxhash64("line").alias("h"), (spaces + 1).cast("long").alias("own"))
+    in_order = Window.partitionBy("doc_id").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lines = lines.withColumn("end", F.sum("own").over(in_order)).withColumn("start", F.col("end") - F.col("own"))
+
+    def run(over: WindowSpec):
+        return [F.collect_list("h").over(over), F.sum("own").over(over), F.min("at").over(over), F.max("at").over(over)]
+
+    ahead = Window.partitionBy("doc_id").orderBy("start").rangeBetween(0, RUN_WORDS - 1)
+    back = Window.partitionBy("doc_id").orderBy("end").rangeBetween(1 - RUN_WORDS, 0)
+    names = ["hashes", "words", "first", "last"]
+    lines = lines.select("*", *[c.alias(f"ahead_{n}") for c, n in zip(run(ahead), names)])
+    lines = lines.select("*", *[c.alias(f"back_{n}") for c, n in zip(run(back), names)])
+    starting = F.struct("start", *[F.col(f"ahead_{n}").alias(n) for n in names])
+    ending = F.struct((F.col("end") - F.col("back_words")).alias("start"), *[F.col(f"back_{n}").alias(n) for n in names])
+    # A run that is too short without its last line is also the one that its first line starts.
+    both = F.array(
+        F.when(F.col("ahead_words") >= RUN_WORDS, starting), F.when(F.col("back_words") - F.col("own") >= RUN_WORDS, ending)
     )
-    prints = lines.where(F.array_contains("choices", F.col("seq")))
-    return prints.select("gram", "doc_id", "seq", F.reverse("back").alias("back"), "ahead")
-
-
-def _common(a: str, b: str) -> Column:
-    """Number of lines that two lists of lines have in common from their start."""
-    same = F.zip_with(a, b, lambda x, y: F.coalesce(x["h"] == y["h"], F.lit(False)))
-    differs = F.array_position(same, False)
-    return F.when(differs > 0, differs - 1).otherwise(F.size(a)).cast("int")
+    runs = lines.select("doc_id", F.explode(both).alias("run")).where("run IS NOT NULL")
+    return runs.select(F.xxhash64("run.hashes").alias("hash"), "run.words", "doc_id", "run.start", "run.first", "run.last")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``lines``: the numbers (from 0) of its lines that repeat earlier text."""
+    """``doc_id`` and ``lines``: the numbers (from 0) of its lines in runs that repeat earlier text, blank ones included."""
     spark = docs.sparkSession
     folder = run_folder(spark, "line-dedup")
-    prints = _fingerprints(docs)
-    prints.write.parquet(f"{folder}/fingerprints")
-    prints = spark.read.schema(prints.schema).parquet(f"{folder}/fingerprints")
-    place = F.struct("doc_id", "seq")
-    first = prints.groupBy("gram").agg(F.min(place).alias("place"), F.count("*").alias("n")).where("n > 1")
-    first = first.select("gram", F.col("place.doc_id").alias("doc_id"), F.col("place.seq").alias("seq"))
-    source = prints.join(first, ["gram", "doc_id", "seq"]).select(
-        "gram", F.struct("doc_id", "seq").alias("first"), F.col("back").alias("first_back"), F.col("ahead").alias("first_ahead")
-    )
-    source.write.parquet(f"{folder}/first")
-    source = spark.read.schema(source.schema).parquet(f"{folder}/first")
-    matches = prints.join(source, "gram").where(place != F.col("first"))
-    ahead, back = _common("ahead", "first_ahead"), _common("back", "first_back")
-    run = F.concat(F.slice("ahead", 1, ahead), F.slice("back", 1, back))
-    found = matches.where(ahead > 0).select("doc_id", F.explode(run["at"]).alias("at"))
-    return found.groupBy("doc_id").agg(F.collect_set("at").alias("lines"))
+    runs = _shortest_runs(docs)
+    runs.write.parquet(f"{folder}/runs")
+    runs = spark.read.schema(runs.schema).parquet(f"{folder}/runs")
+    place = F.min(F.struct("doc_id", "start")).alias("place")
+    earliest = runs.groupBy("hash", "words").agg(place, F.count("*").alias("n")).where("n > 1").drop("n")
+    again = (F.col("doc_id") != F.col("place.doc_id")) | (F.col("place.start") + F.col("words") <= F.col("start"))
+    found = runs.join(earliest, ["hash", "words"]).where(again)
+    lines = F.flatten(F.collect_list(F.sequence("first", "last")))
+    return found.groupBy("doc_id").agg(F.array_distinct(lines).alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -91,6 +74,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     found = repeated_lines(docs)
     rows = docs.select("doc_id", "text").join(found, "doc_id", "left")
     rows = rows.select("doc_id", "text", "lines", once(F.split("text", "\n")).alias("all"))
+    rows = rows.withColumn("lines", F.filter("lines", lambda i: F.trim(F.get("all", i)) != ""))  # blank lines stay
     kept = F.array_except(F.sequence(F.lit(0), F.size("all") - 1), "lines")
     rest = F.array_join(F.transform(kept, lambda i: F.get("all", i)), "\n")
     return rows.select(

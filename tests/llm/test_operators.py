@@ -208,6 +208,18 @@ def test_repeated_lines(spark, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_only_runs_of_50_words_are_dropped(spark):
+    """Shared runs of 25 to 49 words stay, as one line or several."""
+    rows = []
+    for n in range(25, 50):
+        shared = words(n, 300 + n)
+        for copy in range(2):
+            text = [" ".join(words(9, 1000 * n + copy)), " ".join(shared[:12]), " ".join(shared[12:]), " ".join(words(60, 2000 * n + copy))]
+            rows += [(4 * n + copy, "\n".join(text)), (4 * n + copy + 2, f"{copy}\n" + " ".join(words(n, 700 + n)))]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert {r.doc_id: r.text for r in got} == dict(rows)
+
+
 def test_language_on_held_out_documents(spark, medium, docs):
     table = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "lang")
     found = queries.document_languages(spark, medium).where("held_out").join(table, "doc_id")

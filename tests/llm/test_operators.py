@@ -220,6 +220,17 @@ def test_only_runs_of_50_words_are_dropped(spark):
     assert {r.doc_id: r.text for r in got} == dict(rows)
 
 
+def test_repeated_lines_after_a_fragment(spark):
+    """The first document has a part of the passage only; the second has all of it."""
+    passage = [" ".join(words(10, 80 + i)) for i in range(16)]
+    chorus = [" ".join(words(10, 99))] * 20
+    rows = [(1, "\n".join(["a", *passage[5:11], "b"])), *((i, "\n".join([f"c{i}", *passage, f"d{i}"])) for i in range(2, 6)), (7, "\n".join(chorus))]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()}
+    assert got[1] == rows[0][1] and got[2] == "\n".join(["c2", *passage[:5], *passage[11:], "d2"])
+    assert [got[i] for i in range(3, 6)] == [f"c{i}\nd{i}" for i in range(3, 6)]
+    assert got[7] == "\n".join(chorus[:5])
+
+
 def test_language_on_held_out_documents(spark, medium, docs):
     table = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "lang")
     found = queries.document_languages(spark, medium).where("held_out").join(table, "doc_id")

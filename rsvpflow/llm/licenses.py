@@ -25,9 +25,10 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rsvpflow.llm.words import once, small_batches
 from rsvpflow.plans.storage import run_folder
 
 # Usual wordings of license notices and the opening words of license texts.
@@ -60,6 +61,7 @@ LICENSE_TEXT = (
     r"(^|/)((LICEN[CS]E|COPYING|UNLICENSE)([.-][^/]*)?"
     r"|(?i:licen[cs]e|copying|unlicense)(-[^/.]+)?(\.(?i:txt|md|rst|html?))?)$"
 )
+AROUND = 3  # lines
 LEAST_COSINE = 0.5
 RAREST = 1 / 1000  # share of the passages below which words weigh the same
 TERM = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)?")
@@ -95,23 +97,24 @@ def likeness(words: list[str], template: dict[str, float], size: int, idf: dict[
 def notices(files: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
     """The best matching license of every file that has one: ``file_id``, ``license`` and ``cosine``.
 
-    A passage is a run of lines that each speak of licensing, with at most two other lines
-    between them.
+    A passage reaches from three lines before a line that speaks of licensing to three lines after
+    the last such line with at most two others between, as notices are often wrapped.
     """
     spark = files.sparkSession
     folder = run_folder(spark, "licenses")
-    lines = F.filter(
-        F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), line.alias("line"))),
-        lambda x: x["line"].rlike(NOTICE),
-    )
-    found = files.where(F.col("text").rlike(NOTICE)).select("file_id", F.explode(lines).alias("l")).select("file_id", "l.*")
-    in_order = Window.partitionBy("file_id").orderBy("at")
-    gap = F.col("at") - F.lag("at").over(in_order) > 3
-    found = found.withColumn("starts", F.coalesce(gap.cast("int"), F.lit(1)))
-    found = found.withColumn("passage", F.sum("starts").over(in_order)).groupBy("file_id", "passage")
-    found = found.agg(F.sort_array(F.collect_list(F.struct("at", "line")))["line"].alias("lines"))
-    found.select("file_id", "passage", F.array_join("lines", "\n").alias("text")).write.parquet(f"{folder}/passages")
-    passages = spark.read.schema("file_id BIGINT, passage BIGINT, text STRING").parquet(f"{folder}/passages")
+    texts = files.where(F.col("text").rlike(NOTICE)).select("file_id", once(F.split("text", "\n")).alias("lines"))
+    speaking = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.get("lines", i).rlike(NOTICE))
+    texts = texts.select("file_id", "lines", once(speaking).alias("at"))
+    starts = F.filter("at", lambda i, n: F.coalesce(i - F.get("at", n - 1) > AROUND, F.lit(True)))
+    ends = F.filter("at", lambda i, n: F.coalesce(F.get("at", n + 1) - i > AROUND, F.lit(True)))
+
+    def passage(start: Column, end: Column) -> Column:
+        begin = F.greatest(start - AROUND, F.lit(0))
+        return F.array_join(F.slice("lines", begin + 1, end + AROUND + 1 - begin), "\n")
+
+    found = texts.select("file_id", F.explode(F.zip_with(starts, ends, passage)).alias("text"))
+    found.write.parquet(f"{folder}/passages")
+    passages = spark.read.schema("file_id BIGINT, text STRING").parquet(f"{folder}/passages")
 
     templates = [(name, terms(text)) for name, text in TEMPLATES]
     total = passages.count() + len(templates)
@@ -139,7 +142,10 @@ def notices(files: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
             best = [found[text] for text in batch["text"]]
             yield pd.DataFrame({"file_id": batch["file_id"], "cosine": [c for c, _ in best], "license": [n for _, n in best]})
 
-    matched = passages.mapInPandas(match, "file_id BIGINT, cosine DOUBLE, license STRING").where(F.col("cosine") >= least_cosine)
+    columns = "file_id BIGINT, cosine DOUBLE, license STRING"
+    with small_batches(spark):
+        passages.mapInPandas(match, columns).where(F.col("cosine") >= least_cosine).write.parquet(f"{folder}/matched")
+    matched = spark.read.schema(columns).parquet(f"{folder}/matched")
     best = matched.groupBy("file_id").agg(F.max(F.struct("cosine", "license")).alias("best"))
     return best.select("file_id", "best.license", "best.cosine")
 

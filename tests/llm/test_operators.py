@@ -9,6 +9,7 @@ import hashlib
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -288,3 +289,14 @@ def test_unknown_license_text_stops_inheritance(spark):
     assert got == {
         1: ("MIT", None), 2: (None, "x"), 3: (None, "x"), 4: ("MIT", ""), 5: ("MIT", ""), 6: ("MIT", ""), 7: (None, "z"), 8: (None, "z"),
     }
+
+
+def test_wrapped_license_texts(spark):
+    """Whole license texts, and a header whose first line doesn't speak of licensing; the other files are made up."""
+    wrapped = {p.stem: p.read_text() for p in (Path(__file__).parent / "licenses").glob("*.txt")}
+    wrapped["MPL-2.0"] = "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. */\nint x;"
+    names = sorted(wrapped)
+    rows = [(i, wrapped[name]) for i, name in enumerate(names)] + [(i, f"Copyright 2021 Acme{i}\ncode") for i in range(10, 500)]
+    found = licenses.notices(spark.createDataFrame(rows, "file_id BIGINT, text STRING")).collect()
+    assert {r.file_id: r.license for r in found} == dict(enumerate(names))
+    assert len(names) == 4 and min(r.cosine for r in found) > 0.8

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.llm import chat, decontaminate, exact_dedup, language, line_dedup, mixing, near_dedup, tokens, toxicity
+from rsvpflow.llm import (
+    chat, decontaminate, exact_dedup, infill, language, line_dedup, mixing, near_dedup, secrets, tokens, toxicity,
+)
 from rsvpflow.plans.storage import run_folder
 from rsvpflow.sources.tables import read_table
 
@@ -101,3 +103,24 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier one already has."""
     return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document: counts of the known formats, and the places of all."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(found: Column) -> Column:
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("secrets", lambda s: s["kind"] != secrets.NOVEL)
+    return found.select(
+        "doc_id", *map(count, secrets.FORMATS), F.sha2(places(base), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans")
+    )
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is changed for learning to fill gaps, with digests of the result and of the text restored from it."""
+    return infill.infill_digests(infill.output_pieces(read_table(spark, folder, "documents")))

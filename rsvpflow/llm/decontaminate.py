@@ -6,11 +6,11 @@ window occurs. Words are runs of letters, digits and non-ASCII characters, with
 A-Z lower-cased.
 
 Scanning all windows of a large corpus is avoided with shorter n-grams, the
-*anchors*: an occurrence of an ``n``-word window always holds a whole
+*anchors*: an occurrence of an ``n``-word window always holds exactly one whole
 ``k``-word n-gram that starts at a multiple of ``n - k + 1``. So a document is
 looked up only at those places, in a broadcast hash set of all ``k``-grams of the
-benchmark's windows. Documents with a hit are then scanned window by window and each
-match is confirmed on its words.
+benchmark's windows. Each place carries the few words around it, on which the windows that
+hold it are then confirmed. Texts are read once and never shuffled.
 
 Documents and items without words (null, empty or only punctuation) match nothing.
 Rows that share a ``doc_id`` count as one document with the matches of all of them and
@@ -27,8 +27,8 @@ from rsvpflow.plans.storage import run_folder
 
 WINDOW_WORDS = 10
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# A benchmark with more anchors than this (about 50 MB) is joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
+# A benchmark with more distinct anchors than this (about 100 MB) is joined by a shuffle of the places.
+BROADCAST_ROWS = 4_000_000
 
 
 def words(text: Column) -> Column:
@@ -47,9 +47,15 @@ def _grams(words: Column, n: int, step: int = 1) -> Column:
     return F.when(F.size(words) >= n, hashed).otherwise(F.array().cast("array<bigint>"))
 
 
-def _places(words: Column, n: int) -> Column:
-    """Every ``n``-word window as its first word (``at``, from 1), ``n`` and ``hash``."""
-    return F.transform(_grams(words, n), lambda h, i: F.struct((i + 1).alias("at"), F.lit(n).alias("n"), h.alias("hash")))
+def _probes(words: Column, n: int) -> Column:
+    """The places at which windows of ``n`` words are looked up, each with the words of all windows that hold it."""
+    k = anchor_words(n)
+    start = lambda i: F.greatest(F.lit(0), i * (n - k + 1) - (n - k))
+    around = lambda i: F.slice(words, start(i) + 1, i * (n - k + 1) + n - start(i))
+    return F.transform(
+        _grams(words, k, n - k + 1),
+        lambda anchor, i: F.struct(anchor.alias("anchor"), F.lit(n).alias("n"), start(i).alias("start"), around(i).alias("around")),
+    )
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -61,12 +67,9 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
     return grams.groupBy("gram", "n").agg(F.collect_set("item_id").alias("items")).withColumn("hash", F.xxhash64("gram"))
 
 
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    """``df`` with a broadcast hint if it has few enough rows."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame]:
+def find_benchmark(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, broadcast_rows: int = BROADCAST_ROWS
+) -> tuple[DataFrame, DataFrame]:
     """Word counts of all documents, and every benchmark window found in them.
 
     The first table has ``doc_id`` and ``n_words``; the second ``doc_id``, ``at`` (the
@@ -74,37 +77,34 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "decontaminate")
-    benchmark_windows(benchmark, window).write.parquet(f"{folder}/windows")
-    windows = spark.read.parquet(f"{folder}/windows")
-    lengths = {r.n: r["count"] for r in windows.groupBy("n").count().collect()}  # at most `window` rows
-
-    texts = docs.select(F.col("doc_id"), once(words(F.col("text"))).alias("words"))
-    anchors, probes = None, [F.array().cast("array<bigint>")]
-    for n in sorted(lengths):
-        k = anchor_words(n)
-        own = windows.where(F.col("n") == n).select(F.explode(_grams(F.col("gram"), k)).alias("anchor"))
-        anchors = own if anchors is None else anchors.union(own)
-        probes.append(_grams(F.col("words"), k, n - k + 1))
-    n_words = F.size("words").cast("long").alias("n_words")
-    if anchors is None:
-        counts = texts.groupBy("doc_id").agg(F.max(n_words).alias("n_words"))
-        return counts, docs.select("doc_id", F.lit(0).alias("at"), F.lit(0).alias("n"), F.array("doc_id").alias("items")).limit(0)
-
-    known = _small(anchors.distinct().withColumn("known", F.lit(1)), sum(lengths.values()) * window)
-    probed = texts.select("doc_id", n_words, F.explode_outer(F.concat(*probes)).alias("anchor"))
-    marked = probed.join(known, "anchor", "left").groupBy("doc_id", "n_words").agg(F.max("known").alias("suspect"))
-    marked.write.parquet(f"{folder}/scanned")
-    scanned = spark.read.schema(marked.schema).parquet(f"{folder}/scanned")
-
-    suspects = scanned.where("suspect = 1").select("doc_id").distinct()
-    again = docs.select("doc_id", "text").join(suspects, "doc_id", "left_semi")
-    again = again.select("doc_id", once(words(F.col("text"))).alias("words"))
-    places = [_places(F.col("words"), n) for n in sorted(lengths)]
-    looked = again.select("doc_id", "words", F.explode(F.concat(*places)).alias("p")).select("doc_id", "words", "p.*")
-    hits = looked.join(_small(windows, sum(lengths.values())), ["hash", "n"])
-    hits = hits.where(F.slice("words", F.col("at"), F.col("n")) == F.col("gram")).select("doc_id", "at", "n", "items")
-    hits.write.parquet(f"{folder}/hits")
-    return scanned.groupBy("doc_id").agg(F.max("n_words").alias("n_words")), spark.read.schema(hits.schema).parquet(f"{folder}/hits")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    windows = stored(benchmark_windows(benchmark, window), "windows")
+    lengths = sorted(r.n for r in windows.select("n").distinct().collect())  # at most `window` rows
+    own = [F.when(F.col("n") == n, _grams(F.col("gram"), anchor_words(n))) for n in lengths]
+    own = F.coalesce(*own, F.array().cast("array<bigint>"))
+    anchors = stored(windows.select(F.explode(own).alias("anchor")).distinct(), "anchors")
+    small = anchors.count() <= broadcast_rows
+
+    texts = docs.select("doc_id", once(words(F.col("text"))).alias("words"))
+    # The first row of a document is there for its word count and matches nothing.
+    nothing = "array(struct(CAST(NULL AS BIGINT) AS anchor, 0 AS n, 0 AS start, CAST(NULL AS ARRAY<STRING>) AS around))"
+    probes = F.concat(F.expr(nothing), *(_probes(F.col("words"), n) for n in lengths))
+    probed = texts.select("doc_id", F.size("words").cast("long").alias("n_words"), F.inline(probes))
+    known = anchors.withColumn("known", F.lit(True))
+    places = probed.join(F.broadcast(known) if small else known, "anchor", "left").where("known OR n = 0")
+    places = stored(places.select("doc_id", "n_words", "n", "start", "around"), "places")
+    counts = places.where("n = 0").groupBy("doc_id").agg(F.max("n_words").alias("n_words"))
+
+    starts = F.explode(F.sequence(F.lit(0), F.size("around") - F.col("n")))
+    found = places.where("n > 0 AND size(around) >= n").select("doc_id", "n", "start", "around", starts.alias("i"))
+    found = found.select("doc_id", "n", (F.col("start") + F.col("i") + 1).alias("at"), F.slice("around", F.col("i") + 1, F.col("n")).alias("gram"))
+    found = found.withColumn("hash", F.xxhash64("gram"))
+    hits = found.join(windows, ["hash", "gram", "n"]).select("doc_id", "at", "n", "items")
+    return counts, stored(hits, "hits")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

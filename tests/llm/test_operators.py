@@ -300,3 +300,16 @@ def test_wrapped_license_texts(spark):
     found = licenses.notices(spark.createDataFrame(rows, "file_id BIGINT, text STRING")).collect()
     assert {r.file_id: r.license for r in found} == dict(enumerate(names))
     assert len(names) == 4 and min(r.cosine for r in found) > 0.8
+
+
+def test_decontamination_beyond_the_broadcast_bound(spark, docs):
+    """A benchmark with more anchors than may be broadcast gives the same matches, for items of every length."""
+    base = words(60, 1)
+    items = [(n, " ".join(base[n : n + n])) for n in range(1, 13)]
+    benchmark = spark.createDataFrame(items, "item_id BIGINT, text STRING")
+    found = []
+    for rows in (0, 1000):
+        counts, hits = decontaminate.find_benchmark(docs, benchmark, broadcast_rows=rows)
+        found.append((sorted(map(tuple, counts.collect())), sorted((r.doc_id, r.at, r.n, sorted(r["items"])) for r in hits.collect())))
+    assert found[0] == found[1]
+    assert {(n + 1, min(n, 10), n) for n in range(1, 13)} <= {(at, n, item) for doc, at, n, own in found[0][1] if doc == 0 for item in own}

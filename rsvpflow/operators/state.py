@@ -6,9 +6,9 @@ therefore overwrite earlier values, while a message without a venue block
 keeps the earlier venue id and name. Arrival order is ``(bus_time,
 bus_partition, bus_offset)``; the message's own ``mtime`` never decides.
 
-The merge is one aggregation per id with ``max_by``; Spark combines it
-partially on the map side, so even an id with very many updates ships one
-row per task.
+The merge is one aggregation per id, the maximum of values stamped with their
+arrival; Spark combines it partially on the map side, so even an id with very
+many updates ships one row per task.
 """
 
 from __future__ import annotations
@@ -17,44 +17,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.text import jvm_double_text, strict_int
-from rsvpflow.schema import CELL_FAMILIES, FAMILY_NAMES, FLAT_COLUMNS, FLAT_TYPES
+from rsvpflow.schema import CELL_FAMILIES, FAMILY_NAMES, FLAT_COLUMNS, FLAT_SOURCES, FLAT_TYPES
 
 ARRIVAL = ["bus_time", "bus_partition", "bus_offset"]
 
 
+# Fields of one message that are NULL together, by block: a message has a block or it hasn't.
+# Top-level fields and coordinates are never NULL.
+_NEVER_NULL = "message"
+
+
+def _together(name: str) -> str:
+    block, _ = FLAT_SOURCES[name]
+    return _NEVER_NULL if block is None or FLAT_TYPES[name] == "double" else block
+
+
 def _fields(df: DataFrame) -> list[str]:
     """The flat fields other than ``id`` that ``df`` carries, in archive order."""
     return [c for c in FLAT_COLUMNS if c != "id" and c in df.columns]
 
 
-def _stamped(name: str, order: list[str]) -> Column:
-    c = F.col(name)
-    return F.max(F.when(c.isNotNull(), F.struct(*[F.col(o) for o in order], c.alias("v")))).alias(name)
-
+def partial_state(flat: DataFrame, order: list[str] | None = None, by_block: bool = True) -> DataFrame:
+    """Mergeable latest state per id: the last non-NULL values, stamped with their arrival.
 
-def partial_state(flat: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """Mergeable latest state per id: each field as its last non-NULL value stamped with its arrival.
-
-    A field is ``struct(<order columns>, v)``; the latest value is the largest
-    struct. Partial states of any split of the rows merge into the state of
+    Fields that are NULL together share a stamp; ``by_block=False`` stamps each field by itself,
+    for rows that can lack single fields. A stamped value is ``latest_<name>: struct(<order columns>,
+    <fields>)``; the latest is the largest struct. Partial states of any split of the rows merge into the state of
     all of them (:func:`merge_partial_states`), whatever the order in which
     the parts arrive, which is what lets a stream keep state batch by batch
     and compact it later.
     """
     order = order or ARRIVAL
-    fields = _fields(flat)
-    return flat.groupBy("id").agg(
-        *[_stamped(c, order) for c in fields],
-        F.count(F.lit(1)).alias("updates"),
-        F.max("bus_time").alias("last_bus_time"),
-    )
+    groups: dict[str, list[str]] = {}
+    for name in _fields(flat):
+        groups.setdefault(_together(name) if by_block else name, []).append(name)
+    stamped = []
+    for group, fields in groups.items():
+        value = F.struct(*order, *fields)
+        known = value if group == _NEVER_NULL else F.when(F.col(fields[0]).isNotNull(), value)
+        stamped.append(F.max(known).alias(f"latest_{group}"))
+    return flat.groupBy("id").agg(*stamped, F.count(F.lit(1)).alias("updates"), F.max("bus_time").alias("last_bus_time"))
+
+
+def _stamped_columns(partial: DataFrame) -> list[str]:
+    return [c for c in partial.columns if c.startswith("latest_")]
 
 
 def merge_partial_states(partials: DataFrame) -> DataFrame:
     """Merge rows of partial states that share an id."""
-    fields = _fields(partials)
     return partials.groupBy("id").agg(
-        *[F.max(c).alias(c) for c in fields],
+        *[F.max(c).alias(c) for c in _stamped_columns(partials)],
         F.sum("updates").cast("bigint").alias("updates"),
         F.max("last_bus_time").alias("last_bus_time"),
     )
@@ -62,20 +74,22 @@ def merge_partial_states(partials: DataFrame) -> DataFrame:
 
 def finish_state(partial: DataFrame) -> DataFrame:
     """Plain latest-state rows from a partial state."""
-    fields = _fields(partial)
-    return partial.select("id", *[F.col(c)["v"].alias(c) for c in fields], "updates", "last_bus_time")
+    held = {f: F.col(c)[f].alias(f) for c in _stamped_columns(partial) for f in partial.schema[c].dataType.names}
+    return partial.select("id", *[held[f] for f in FLAT_COLUMNS if f in held], "updates", "last_bus_time")
 
 
-def latest_state(flat: DataFrame, order: list[str] | None = None, with_meta: bool = True) -> DataFrame:
+def latest_state(
+    flat: DataFrame, order: list[str] | None = None, with_meta: bool = True, by_block: bool = True
+) -> DataFrame:
     """One row per id with the latest non-NULL value of each flat field.
 
     Rows are ordered by ``order`` (arrival order by default). With
     ``with_meta``, ``updates`` counts the id's rows (re-sends included) and
-    ``last_bus_time`` is the arrival time of the last one.
+    ``last_bus_time`` is the arrival time of the last one. ``by_block``: see :func:`partial_state`.
     """
     if order is not None and "bus_time" not in flat.columns:
         flat = flat.withColumn("bus_time", F.lit(None).cast("timestamp"))
-    latest = finish_state(partial_state(flat, order))
+    latest = finish_state(partial_state(flat, order, by_block))
     return latest if with_meta else latest.drop("updates", "last_bus_time")
 
 

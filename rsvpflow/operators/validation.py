@@ -22,16 +22,10 @@ _TOPIC_TYPES_SCHEMA = f"ARRAY<STRUCT<{TOPIC_TYPES_DDL}>>"
 # false, null, an object or an array. Only texts that match it can hold a
 # topic name that is not a string.
 _NON_STRING_TOPIC_NAME = r'"topic_name"\s*:\s*[^"\s]'
-# A topic list whose first or a later element does not start an object. An
-# escaped ASCII letter could hide a key, so such texts are looked at as well.
-_OTHER_ELEMENT = r'"group_topics"\s*:\s*\[\s*[^\s{\]]|\}\s*,\s*[^\s"{]|\\u00[2-7]'
 _TOPIC_TEXTS_SCHEMA = "ARRAY<STRUCT<`group`: STRUCT<group_topics: ARRAY<STRING>>>>"
 # Strict JSON: no single-quoted strings and no NaN or Infinity (unquoted keys
 # and leading zeros are rejected by default).
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# The id of an object put behind each message. If the parser does not reach it
-# right after one object, the text holds something else than that object.
-_END = "end of message"
 
 
 def _bad_time(text: Column) -> Column:
@@ -41,8 +35,16 @@ def _bad_time(text: Column) -> Column:
     return present & (ms.isNull() | (ms < MIN_ISO_MS) | (ms > MAX_ISO_MS))
 
 
+def _end_mark(value: Column) -> Column:
+    """The id of an object put behind each message: a hash of its text, which the text itself can't hold.
+
+    If the parser does not reach it right after one object, the text holds something else than that object.
+    """
+    return F.xxhash64(value).cast("string")
+
+
 def _wrapped(value: Column) -> Column:
-    return F.concat(F.lit("["), value, F.lit(f',{{"rsvp_id":"{_END}"}}]'))
+    return F.concat(F.lit("["), value, F.lit(',{"rsvp_id":"'), _end_mark(value), F.lit('"}]'))
 
 
 def _has_non_string_topic_name(value: Column) -> Column:
@@ -62,15 +64,15 @@ def _has_non_string_topic_name(value: Column) -> Column:
     return F.when(suspicious, F.coalesce(not_text, F.lit(False))).otherwise(F.lit(False))
 
 
-def _has_other_topic(value: Column) -> Column:
+def _has_other_topic(topics: Column, value: Column) -> Column:
     """True when some element of the topic list is not an object.
 
-    The main parse drops a list with such an element. Texts that could hold one
-    are parsed again with each element as text.
+    The main parse drops a list with such an element. So where it found none although the text
+    has topics, or hides letters as escapes, the elements are parsed again as text, which any list passes.
     """
     texts = F.get(F.from_json(_wrapped(value), _TOPIC_TEXTS_SCHEMA, _JSON_OPTIONS), 0)["group"]["group_topics"]
-    other = F.exists(texts, lambda t: t.isNull() | ~F.ltrim(t).startswith("{"))
-    return F.when(value.rlike(_OTHER_ELEMENT), F.coalesce(other, F.lit(False))).otherwise(F.lit(False))
+    dropped = topics.isNull() & (value.contains("group_topics") | value.contains("\\u00"))
+    return F.when(dropped, texts.isNotNull()).otherwise(F.lit(False))
 
 
 def parse_messages(bus: DataFrame, columns=None) -> DataFrame:
@@ -86,7 +88,7 @@ def parse_messages(bus: DataFrame, columns=None) -> DataFrame:
     schema = f"ARRAY<STRUCT<{message_ddl(columns)}>>"
     wrapped = F.from_json(_wrapped(F.col("value")), schema, _JSON_OPTIONS)
     parsed = bus.select("*", F.explode_outer(F.array(wrapped)).alias("m"))
-    alone = (F.size("m") == 2) & (F.get("m", 1)["rsvp_id"] == _END)
+    alone = (F.size("m") == 2) & (F.get("m", 1)["rsvp_id"] == _end_mark(F.col("value")))
     return parsed.withColumn("m", F.when(alone, F.get("m", 0)))
 
 
@@ -100,7 +102,7 @@ def rejection_reason(m: Column, value: Column) -> Column:
         .when(m["rsvp_id"].isNull(), F.lit("missing_id"))
         .when(guests.isNotNull() & strict_int(guests).isNull(), F.lit("bad_guests"))
         .when(_bad_time(m["mtime"]) | _bad_time(m["event"]["time"]), F.lit("bad_time"))
-        .when(topic_missing | _has_non_string_topic_name(value) | _has_other_topic(value), F.lit("bad_topic"))
+        .when(topic_missing | _has_non_string_topic_name(value) | _has_other_topic(topics, value), F.lit("bad_topic"))
     )
 
 

@@ -16,7 +16,7 @@ from rsvpflow.operators.validation import validate_messages
 from rsvpflow.plans.serving import hot_topic_view, publish_snapshot, register_view
 from rsvpflow.plans.storage import run_folder
 from rsvpflow.schema import FAMILY_NAMES, FLAT_COLUMNS
-from rsvpflow.sources.archive import read_archive_text
+from rsvpflow.sources.archive import read_archive_text, write_archive_folders
 from rsvpflow.sources.bus import read_bus
 from rsvpflow.sources.tables import read_table
 
@@ -42,8 +42,13 @@ VENUE_FIELDS = ["id", "group_country", "venue_id", "venue_lon", "venue_lat"]
 HEADCOUNT_FIELDS = ["event_id", "response", "guests"]
 
 
-def archived_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive's lines split into their 23 text fields, with ``batch_dir``."""
+def archived_rows(spark: SparkSession, folder: str, archive_root: str | None = None) -> DataFrame:
+    """The archive's lines split into their 23 text fields, with ``batch_dir``.
+
+    Reads all text folders under ``archive_root`` if it is given, or else the folder's ``archive_lines``.
+    """
+    if archive_root:
+        return archive_ops.archive_fields(read_archive_text(spark, archive_root))
     return archive_ops.archive_fields(read_table(spark, folder, "archive_lines").select("batch_dir", "line"))
 
 
@@ -151,10 +156,7 @@ def daily_hot_topic_job(
     ``output_root``; the view ``daily_hot_topic`` and the serving view
     ``daily_hot_topic_keyword`` are switched to it only after the write succeeds.
     """
-    if archive_root:
-        rows = archive_ops.archive_fields(read_archive_text(spark, archive_root))
-    else:
-        rows = archived_rows(spark, folder)
+    rows = archived_rows(spark, folder, archive_root)
     root = output_root or run_folder(spark, "daily_hot_topic")
     snapshot = publish_snapshot(spark, topics.daily_hot_topic(rows), root, "daily_hot_topic")
     hot_topic_view(snapshot)
@@ -225,14 +227,23 @@ def spreading_by_location(spark: SparkSession, folder: str) -> DataFrame:
 # Archive
 
 
-def archive_render(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive folder and line of every valid message."""
-    return archive_ops.archive_render(bus_flat(spark, folder))
+def archive_render(spark: SparkSession, folder: str, archive_root: str | None = None) -> DataFrame:
+    """Write the archive line of every valid message to the text folder of its 10-second arrival batch.
+
+    Run again with the same ``archive_root``, it replaces the folders of the batches that the bus holds. Returns every
+    line with its folder and bus position. The lines are rendered once, to a table from which both are read.
+    """
+    root = run_folder(spark, "archive_render")
+    rendered = archive_ops.archive_render(bus_flat(spark, folder))
+    rendered.write.parquet(f"{root}/lines")
+    rendered = spark.read.schema(rendered.schema).parquet(f"{root}/lines")
+    write_archive_folders(rendered, archive_root or f"{root}/archive")
+    return rendered
 
 
-def archive_read(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive's lines read back into 23 text fields."""
-    return archived_rows(spark, folder)
+def archive_read(spark: SparkSession, folder: str, archive_root: str | None = None) -> DataFrame:
+    """The archive's lines read back into 23 text fields, from all folders under ``archive_root`` if it is given."""
+    return archived_rows(spark, folder, archive_root)
 
 
 def archive_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,7 +300,7 @@ def state_from_archive(lines: DataFrame) -> DataFrame:
         F.regexp_extract("batch_dir", r"([0-9]+)$", 1).try_cast("bigint").alias("folder_number"),
         F.unix_millis(F.try_to_timestamp("mtime")).alias("modified"),
     )
-    return state.latest_state(rows, order=["numbered", "folder_number", "modified"], with_meta=False)
+    return state.latest_state(rows, order=["numbered", "folder_number", "modified"], with_meta=False, by_block=False)
 
 
 def archive_broken_lines(spark: SparkSession, folder: str) -> DataFrame:

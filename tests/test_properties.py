@@ -12,7 +12,7 @@ from rsvpflow.operators import graph, learning, sketches, state, venues
 from rsvpflow.plans import batch
 from rsvpflow.plans import graph as graph_jobs
 from rsvpflow.plans.serving import read_published
-from rsvpflow.sources.archive import read_archive_text, write_archive
+from rsvpflow.sources.archive import archive_commits, read_archive_text, write_archive
 from rsvpflow.operators import archive
 
 
@@ -187,6 +187,7 @@ def test_archive_write_read_round_trip(spark, small, tmp_path):
     rendered = archive.archive_render(flat)
     write_archive(rendered, str(tmp_path / "archive"), 0)
     write_archive(rendered, str(tmp_path / "archive"), 0)
+    archive_commits(str(tmp_path / "archive")).record(spark, 0)
     back = read_archive_text(spark, str(tmp_path / "archive"))
     assert back.count() == flat.count()
     assert back.select("batch_dir").distinct().first()[0] == "epoch=0"
@@ -196,6 +197,7 @@ def test_archive_write_read_round_trip(spark, small, tmp_path):
 def test_daily_job_reads_ingest_archive_and_replaces_its_result(spark, small, tmp_path):
     flat = batch.bus_flat(spark, small)
     write_archive(archive.archive_render(flat), str(tmp_path / "archive"), 0)
+    archive_commits(str(tmp_path / "archive")).record(spark, 0)
     published = str(tmp_path / "published")
     batch.daily_hot_topic_job(spark, small, published)
     batch.daily_hot_topic_job(spark, small, published, archive_root=str(tmp_path / "archive"))
@@ -273,3 +275,15 @@ def test_no_shuffle_before_parsing(spark, small):
     """Parsing starts on the scan's own partitions, in batch jobs and in streams."""
     plan = batch.bus_flat(spark, small, ["id"])._jdf.queryExecution().executedPlan().toString()
     assert "RoundRobin" not in plan and "Exchange" not in plan
+
+
+def test_archive_folders_are_written_per_batch_and_replaced(spark, small, tmp_path):
+    root = str(tmp_path / "archive")
+    rendered = batch.archive_render(spark, small, root)
+    want = sorted((r.batch_dir, r.line) for r in rendered.collect())
+    for _ in range(2):
+        assert sorted(map(tuple, read_archive_text(spark, root).collect())) == want
+        batch.archive_render(spark, small, root)
+    folders = {p.name for p in (tmp_path / "archive").iterdir() if p.is_dir()}
+    assert folders == {f"batch_dir={d}" for d, _ in want}
+    assert batch.archive_read(spark, small, root).count() == len(want)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 import compare
 from rsvpflow.operators import venues
 from rsvpflow.plans import batch
+from rsvpflow.sources.archive import read_archive_text
 from rsvpflow.sources.bus import bus_file_stream
 from rsvpflow.sources.tables import read_table
 from rsvpflow.streaming import aggregates, ingest
-from rsvpflow.streaming.epochs import BatchLog
+from rsvpflow.streaming.epochs import BatchLog, BucketedLog, CommitLog
 from rsvpflow.streaming.ingest import IngestOutputs
 
 PARTS = 4
@@ -88,6 +89,69 @@ def test_ingest_restart_and_replay(spark, small, tmp_path):
     )
 
 
+def test_failed_batch_shows_nowhere_until_it_runs_again(spark, small, tmp_path, monkeypatch):
+    """The second batch fails after two of its four writes; a new start completes it."""
+    out = IngestOutputs(str(tmp_path / "ingest"), fanout=3)
+    folder = split_bus(small, tmp_path)
+    stored = read_table(spark, small, "rsvp_cells")
+
+    def seen():
+        tables = [ingest.read_keyed_state(spark, out, stored), ingest.read_venue_counts(spark, out), ingest.read_quarantine(spark, out)]
+        return [sorted(map(str, t.collect())) for t in [*tables, read_archive_text(spark, out.archive)]]
+
+    def failing(*args):
+        raise OSError("no space left")
+
+    one_by_one = ingest.ingest_batch
+    monkeypatch.setattr(ingest, "ingest_batch", lambda *args: one_by_one(*args, concurrent=False))
+    first = spark.read.parquet(f"{folder}/rsvp_log.parquet/part-0.parquet").drop("topic", "msg_key")
+    other = IngestOutputs(str(tmp_path / "first"))
+    ingest.ingest_batch(first, 0, other, "us")
+    only_first = [ingest.read_keyed_state(spark, other, stored), ingest.read_venue_counts(spark, other), ingest.read_quarantine(spark, other)]
+    only_first = [sorted(map(str, t.collect())) for t in [*only_first, read_archive_text(spark, other.archive)]]
+
+    counts = venues.venue_count_log
+    with monkeypatch.context() as broken:
+        broken.setattr(ingest.venues, "venue_count_log", lambda *args: counts(*args) if out.commits.newest(spark) is None else failing())
+        query = ingest.run_ingest(bus_file_stream(spark, folder, 1), out, available_now=True)
+        with pytest.raises(Exception, match="no space left"):
+            query.awaitTermination()
+    assert out.quarantine.newest(spark) == 1 and out.commits.newest(spark) == 0
+    assert seen() == only_first
+    drain(ingest.run_ingest(bus_file_stream(spark, folder, 1), out, available_now=True))
+    same_rows(ingest.read_keyed_state(spark, out, stored), batch.keyed_state_after_bus(spark, small))
+    flat = batch.bus_flat(spark, small)
+    same_rows(ingest.read_venue_counts(spark, out), venues.venue_count_log(flat))
+    assert read_archive_text(spark, out.archive).count() == flat.count()
+    # Merging the state in two steps changes nothing.
+    before = seen()
+    assert [ingest.merge_state(spark, out, 3), ingest.merge_state(spark, out), ingest.merge_state(spark, out)] == [3, PARTS - 3, 0]
+    assert seen() == before
+
+
+def test_many_small_batches_equal_one(spark, tmp_path):
+    """200 batches, merged now and then and never by the batches themselves."""
+    log = BucketedLog(str(tmp_path / "many"), "k", lambda rows: rows.groupBy("k").agg(F.max("latest").alias("latest"), F.sum("n").alias("n")), 7)
+    assert log.read(spark, None) is None
+    changes = spark.range(2000).selectExpr("id * 7919 % 83 AS k", "id AS latest", "1L AS n").toPandas()
+    for epoch in range(200):
+        log.write(spark.createDataFrame(changes[epoch * 10 : epoch * 10 + 10]).coalesce(1), epoch)
+        if epoch in (5, 65, 185):
+            assert log.merge_buckets(spark, epoch, 15) <= 15
+        if epoch in (0, 3, 70, 199):
+            seen = changes[: epoch * 10 + 10].groupby("k").agg({"latest": "max", "n": "sum"})
+            assert {r.k: (r.latest, r.n) for r in log.read(spark, epoch).collect()} == {k: tuple(v) for k, v in seen.iterrows()}
+
+
+def test_commits(spark, tmp_path):
+    commits = CommitLog(str(tmp_path / "commits"))
+    assert commits.newest(spark) is None
+    for epoch in (0, 1, 999, 1000, 1_000_001):
+        commits.record(spark, epoch)
+        commits.record(spark, epoch)
+        assert commits.newest(spark) == epoch
+
+
 def test_long_log_stays_short_to_read(spark, tmp_path):
     def total(parts):
         return parts.groupBy("k").agg(F.sum("n").alias("n"))

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpflow.operators import archive as archive_ops
-from rsvpflow.operators import areas, attendance, history, quality, sessions, sketches, state, topics, venues
+from rsvpflow.operators import (
+    areas, attendance, curves, fields, history, invitations, quality, sessions, sketches, state, tiles, topics, trends, venues,
+)
 from rsvpflow.operators.flatten import flatten_valid, rsvp_flatten as flatten_records
 from rsvpflow.operators.validation import validate_messages
 from rsvpflow.plans.serving import hot_topic_view, publish_snapshot, register_view
@@ -136,6 +138,11 @@ def trending_keywords_sliding(spark: SparkSession, folder: str) -> DataFrame:
     return topics.trending_keywords_sliding(bus_flat(spark, folder, ["group_topics"]))
 
 
+def keyword_takeoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """Keywords whose daily number of archived RSVPs rose for good, with the day on which it did."""
+    return trends.keyword_takeoffs(daily_keyword_counts(spark, folder))
+
+
 def topic_set_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Archived rows per exact event time and topic list."""
     return topics.topic_set_counts(archived_rows(spark, folder))
@@ -194,6 +201,17 @@ def venue_hotspot_areas(spark: SparkSession, folder: str) -> DataFrame:
     return areas.hotspot_areas(venue_counts_total(spark, folder).where(on_map))
 
 
+def event_map_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """US venue messages and points per map tile of every zoom level."""
+    return tiles.map_tiles(venue_counts_total(spark, folder))
+
+
+def venue_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Places where the stored venue counts and the archive disagree: counts lost, or added twice."""
+    lines = archive_ops.first_archived(read_table(spark, folder, "archive_lines").select("batch_dir", "line"))
+    return venues.count_differences(spreading_by_location(spark, folder), archive_ops.typed_fields(archive_ops.archive_fields(lines)))
+
+
 def venue_coordinate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Venue ids seen at more than one coordinate pair."""
     return venues.venue_coordinate_conflicts(bus_flat(spark, folder, VENUE_FIELDS))
@@ -349,6 +367,17 @@ def top_events_by_headcount(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def headcount_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past event's headcount on each day before its start."""
+    return curves.headcount_curves(read_table(spark, folder, "event_calendar"), read_table(spark, folder, "rsvp_answers"))
+
+
+def event_invitations(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-attended upcoming events of each member's groups that the member hasn't answered."""
+    now = read_bus(spark, folder).select(F.unix_micros(F.max("bus_time"))).scalar()
+    return invitations.event_invitations(bus_latest(spark, folder, [*HEADCOUNT_FIELDS, "event_time", "mem_id", "group_id"]), now)
+
+
 def city_attendance(spark: SparkSession, folder: str) -> DataFrame:
     """RSVPs and expected guests per group location."""
     return attendance.city_attendance(
@@ -399,6 +428,11 @@ def reject_reason_daily(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reject_reason_daily(validate_messages(read_bus(spark, folder), []))
 
 
+def message_fields_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields and types that the bus messages carry each day, to notice new, missing or changed ones."""
+    return fields.message_fields_daily(read_bus(spark, folder))
+
+
 def country_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Country spellings that differ only by case or surrounding spaces."""
     return quality.country_variants(bus_flat(spark, folder, ["group_country"]))

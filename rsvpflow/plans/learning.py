@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.operators import learning, state
+from rsvpflow.operators import learning, state, topic_sets
 from rsvpflow.plans.batch import bus_flat, bus_latest, keyed_state_after_bus
 from rsvpflow.sources.bus import read_bus
 from rsvpflow.sources.tables import read_table
@@ -24,6 +24,11 @@ def group_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return learning.group_topic_clusters(bus_flat(spark, folder, ["group_id", "group_topics"]))
 
 
+def group_topic_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Topics that groups often have together, to offer new groups fitting ones."""
+    return topic_sets.group_topic_sets(bus_flat(spark, folder, ["group_id", "group_topics"]))
+
+
 def attendance_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast headcount of the events still ahead at the end of the bus log.
 

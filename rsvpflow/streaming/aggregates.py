@@ -20,7 +20,7 @@ from rsvpflow.operators.validation import validate_messages
 from rsvpflow.streaming.epochs import BatchLog
 
 
-def _start(stream_writer, checkpoint: str, trigger: str | None, available_now: bool) -> StreamingQuery:
+def start_stream(stream_writer, checkpoint: str, trigger: str | None, available_now: bool) -> StreamingQuery:
     w = stream_writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger or "10 seconds")
     return w.start()
@@ -29,7 +29,7 @@ def _start(stream_writer, checkpoint: str, trigger: str | None, available_now: b
 def _run_log(messages: DataFrame, aggregate, log: BatchLog, root: str, trigger: str | None, available_now: bool):
     """Write ``aggregate`` of every micro-batch to ``log``."""
     writer = messages.writeStream.foreachBatch(lambda batch, epoch: log.write(aggregate(batch), epoch))
-    return _start(writer, f"{root}/checkpoint", trigger, available_now)
+    return start_stream(writer, f"{root}/checkpoint", trigger, available_now)
 
 
 def _sum_log(root: str, keys: list[str], count: str) -> BatchLog:
@@ -151,7 +151,7 @@ def run_event_time_venue_windows(
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_lon", "event_lat", "events_num")
     )
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", f"{root}/windows")
-    return _start(writer, f"{root}/checkpoint", trigger, available_now)
+    return start_stream(writer, f"{root}/checkpoint", trigger, available_now)
 
 
 def read_event_time_venue_windows(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ FANOUT = 50
 FOLDER_SIZES = (1_000_000, 1_000, 1)  # batches under a folder of each depth
 
 
-def _batch_folder(root: str, epoch: int) -> str:
+def batch_folder(root: str, epoch: int) -> str:
     """The folder of a batch under ``root``, in a tree that keeps every folder short."""
     return "/".join([root.rstrip("/"), *(str(epoch // size) for size in FOLDER_SIZES)])
 
@@ -64,7 +64,7 @@ class CommitLog:
     def record(self, spark: SparkSession, epoch: int) -> None:
         """Record a batch once everything it writes is complete."""
         fs, path_type = _hadoop(spark, self.root)
-        fs.create(path_type(_batch_folder(self.root, epoch), "_SUCCESS"), True).close()
+        fs.create(path_type(batch_folder(self.root, epoch), "_SUCCESS"), True).close()
 
     def newest(self, spark: SparkSession) -> int | None:
         return newest_batch(spark, self.root)
@@ -83,7 +83,7 @@ class BatchLog:
 
     def path(self, level: int, epoch: int) -> str:
         """The part of ``level`` whose last batch is ``epoch``."""
-        return _batch_folder(f"{self.root.rstrip('/')}/level-{level}", epoch)
+        return batch_folder(f"{self.root.rstrip('/')}/level-{level}", epoch)
 
     def write(self, rows: DataFrame, epoch: int) -> None:
         """Write a batch's part and merge the levels it completes. Writing a batch again replaces its part."""
@@ -139,10 +139,10 @@ class BucketedLog:
     buckets: int = FANOUT
 
     def _changes(self, epoch: int) -> str:
-        return _batch_folder(f"{self.root.rstrip('/')}/changes", epoch)
+        return batch_folder(f"{self.root.rstrip('/')}/changes", epoch)
 
     def _merged(self, epoch: int) -> str:
-        return _batch_folder(f"{self.root.rstrip('/')}/merged", epoch)
+        return batch_folder(f"{self.root.rstrip('/')}/merged", epoch)
 
     def write(self, rows: DataFrame, epoch: int) -> None:
         """Write the changes of a batch. Writing a batch again replaces them."""

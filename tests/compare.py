@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["rsvp_log", "archive_lines", "rsvp_cells", "spreading_cells", "hot_topic_cells"]
+TABLES = ["rsvp_log", "archive_lines", "rsvp_cells", "spreading_cells", "hot_topic_cells", "event_calendar", "rsvp_answers"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

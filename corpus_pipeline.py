@@ -24,8 +24,11 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language: those without a letter."""
-    found = language.identify(docs, queries.learned_languages(docs))
+    """Drop documents in no known language: those without a letter. All stay if no document names its language."""
+    model = queries.learned_languages(docs)
+    if not model.languages:
+        return docs
+    found = language.identify(docs, model)
     return without(docs, found.where(F.col("lang_pred") == language.UNDETERMINED))
 
 

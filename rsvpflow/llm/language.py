@@ -10,7 +10,8 @@ needs no convolution.
 The network is trained here, with numpy, on one window of each of at most
 ``rows_per_language`` labelled documents per language, chosen by a hash of their id.
 
-A text that is null or has no letter gets the language ``und`` and score 0.
+A text that is null or has no letter gets the language ``und`` and score 0. If no document is
+labelled, there is nothing to learn, and all texts do.
 """
 
 from __future__ import annotations
@@ -96,6 +97,8 @@ def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit(texts: list[str], labels: list[str], epochs: int = 12, batch: int = 64, seed: int = 7) -> LanguageModel:
     """Train on the first window of each text, by Adam on the cross-entropy."""
     languages = sorted(set(labels))
+    if not languages:
+        return LanguageModel([], [np.zeros((w, CODES, FILTERS)) for w in WIDTHS], *(np.zeros(0) for _ in range(3)))
     target = np.searchsorted(languages, labels)
     windows = np.zeros((len(texts), WINDOW_BYTES), np.uint8)
     for row, text in zip(windows, texts):
@@ -140,11 +143,11 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> La
     rows = labelled.where("lang IS NOT NULL AND length(text) > 0").withColumn("draw", F.xxhash64("doc_id"))
     place = F.pmod(F.xxhash64("draw"), F.greatest(F.lit(1), F.char_length("text") - WINDOW_BYTES // 2)) + 1
     rows = rows.select("lang", "draw", F.substring("text", place.cast("int"), F.lit(WINDOW_BYTES)).alias("text"))
-    ranked = rows.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
-    sample = ranked.where(F.col("n") <= rows_per_language).select("text", "lang").collect()
-    if not sample:
-        raise ValueError("no labelled text to learn languages from")
-    sample.sort()
+    # Spark drops all but the first rows of a group before the shuffle if at most 1,000 are wanted.
+    groups = -(-rows_per_language // 1000)
+    rows = rows.withColumn("group", F.pmod("draw", F.lit(groups)))
+    ranked = rows.withColumn("n", F.row_number().over(Window.partitionBy("lang", "group").orderBy("draw", "text")))
+    sample = sorted(ranked.where(F.col("n") <= rows_per_language // groups).select("text", "lang").collect())
     return fit([r.text for r in sample], [r.lang for r in sample])
 
 
@@ -156,6 +159,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         languages = np.array([*model.languages, UNDETERMINED], dtype=object)
         for batch in batches:
             for rows in bounded_slices(batch, "text"):
+                if not model.languages:
+                    n = rows.num_rows
+                    yield pa.RecordBatch.from_arrays(
+                        [rows.column("doc_id"), pa.array([UNDETERMINED] * n), pa.array(np.zeros(n))], ["doc_id", "lang_pred", "score"]
+                    )
+                    continue
                 windows, owner = text_windows(rows.column("text"))
                 totals = np.zeros((rows.num_rows, len(model.languages)))
                 for start in range(0, len(windows), 64):

@@ -7,6 +7,10 @@ license, so a copyright line or other text beside a notice doesn't count against
 frequencies come from all passages of the corpus and the templates. Words in fewer than one
 of a thousand passages weigh the same, so weights don't grow with the corpus.
 
+One word can tell two licenses apart ("Lesser", "Affero", a version) and hardly moves a cosine over thirty. So
+a stretch only counts if it has the template's ``DECIDING`` words and version, and none of another license.
+Of equally close stretches the first in the file decides, as license texts name others further down.
+
 Files without a notice of their own inherit: a license file (``LICENSE``, ``COPYING`` and the
 like) covers its directory and everything below, unless a directory further down
 has one. That holds for a license text that no template matches, too: files below it have an
@@ -23,6 +27,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -31,7 +36,8 @@ from pyspark.sql import functions as F
 from rsvpflow.llm.words import once, small_batches
 from rsvpflow.plans.storage import run_folder
 
-# Usual wordings of license notices and the opening words of license texts.
+# Usual wordings of license notices, and the titles or opening words of license texts.
+GNU = "{} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation{} either version {} of the License"
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT license. See LICENSE file in the project root for full license information."),
@@ -40,20 +46,43 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                      "that the following conditions are met"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                     "products derived from this software without specific prior written permission"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
+    ("ISC", "Released under the ISC License."),
+    ("Zlib", "Released under the zlib License."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+             "and redistribute it freely, subject to the following restrictions"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("GPL-3.0", GNU.format("This program", ":", "", ",", "3")),
+    ("GPL-2.0", GNU.format("This program", ";", "", ";", "2")),
+    ("LGPL-3.0", GNU.format("This program", ":", "Lesser ", ",", "3")),
+    ("LGPL-3.0", GNU.format("This library", ":", "Lesser ", ",", "3")),
+    ("LGPL-2.1", GNU.format("This library", ";", "Lesser ", ";", "2.1")),
+    ("AGPL-3.0", GNU.format("This program", ":", "Affero ", ",", "3")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License, CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License, CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
 ]
+# Words that only some licenses may have.
+DECIDING = {
+    "mit", "apache", "bsd", "isc", "zlib", "mozilla", "gnu", "lesser", "library", "affero", "commons", "noncommercial", "nc", "sharealike", "sa",
+    "noderivatives", "noderivs", "nd",
+}
+# A license whose text holds all of another's.
+EXTENDS = {"BSD-3-Clause": "BSD-2-Clause"}
 NOTICE = r"(?i)licen[cs]e|copyright|permission is|redistribut|free software"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice|unlicense)([.-][^/]*)?$"
 # Names that only license texts have: no lists of credits (NOTICE) and no code (license.py).
@@ -77,20 +106,45 @@ def unit_vector(counts: Counter, idf: dict[str, float]) -> dict[str, float]:
     return {t: w / norm for t, w in weights.items()}
 
 
-def likeness(words: list[str], template: dict[str, float], size: int, idf: dict[str, float], rare: float) -> float:
-    """The highest cosine of ``template``, a unit vector, with ``size`` successive words (or all, if fewer)."""
+@dataclass(frozen=True)
+class Template:
+    """One wording of a license: its unit vector and length, the words it needs, and those of other licenses."""
+
+    license: str
+    vector: dict[str, float]
+    size: int
+    needed: set[str]
+    foreign: set[str]
+    versions: set[str]
+
+
+def template(license_id: str, text: str, idf: dict[str, float]) -> Template:
+    own, counts = terms(license_id), terms(text)
+    allowed = own.keys() | {t for name, other in TEMPLATES if name == license_id for t in terms(other)}
+    version = re.search(r"-([0-9]+)\.([0-9]+)$", license_id)
+    versions = {".".join(version.groups())} | ({version[1]} if version[2] == "0" else set()) if version else set()
+    return Template(license_id, unit_vector(counts, idf), counts.total(), DECIDING & counts.keys(), DECIDING - allowed, versions)
+
+
+def likeness(words: list[str], wanted: Template, idf: dict[str, float], rare: float) -> tuple[float, int]:
+    """The highest cosine of a template with as many successive words (or all, if fewer) that could be its license, and where (below 0)."""
     counts: Counter = Counter()
-    dot = square = best = 0.0
+    dot = square = 0.0
+    missing, foreign, versions = len(wanted.needed), 0, 0
+    best, size = (0.0, 0), wanted.size
     for i, word in enumerate(words):
         for changed, step in ((word, 1), (words[i - size], -1)) if i >= size else ((word, 1),):
             n, weight = counts[changed], idf.get(changed, rare)
             before = (1 + math.log(n)) * weight if n else 0.0
             after = (1 + math.log(n + step)) * weight if n + step else 0.0
             counts[changed] = n + step
-            dot += template.get(changed, 0.0) * (after - before)
+            dot += wanted.vector.get(changed, 0.0) * (after - before)
             square += after * after - before * before
-        if i + 1 >= min(size, len(words)):
-            best = max(best, dot / math.sqrt(square))
+            missing -= (changed in wanted.needed) * ((n + step > 0) - (n > 0))
+            foreign += step * (changed in wanted.foreign)
+            versions += step * (changed in wanted.versions)
+        if i + 1 >= min(size, len(words)) and not missing and not foreign and (versions or not wanted.versions):
+            best = max(best, (round(dot / math.sqrt(square), 3), -i))
     return best
 
 
@@ -112,9 +166,9 @@ def notices(files: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
         begin = F.greatest(start - AROUND, F.lit(0))
         return F.array_join(F.slice("lines", begin + 1, end + AROUND + 1 - begin), "\n")
 
-    found = texts.select("file_id", F.explode(F.zip_with(starts, ends, passage)).alias("text"))
+    found = texts.select("file_id", F.posexplode(F.zip_with(starts, ends, passage)).alias("n", "text"))
     found.write.parquet(f"{folder}/passages")
-    passages = spark.read.schema("file_id BIGINT, text STRING").parquet(f"{folder}/passages")
+    passages = spark.read.schema("file_id BIGINT, n INT, text STRING").parquet(f"{folder}/passages")
 
     templates = [(name, terms(text)) for name, text in TEMPLATES]
     total = passages.count() + len(templates)
@@ -124,29 +178,46 @@ def notices(files: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
     frequency.update(t for _, counts in templates for t in counts)
     rare = 1 - math.log(max(RAREST, 1 / total))
     idf = {t: min(rare, 1 + math.log(total / n)) for t, n in frequency.items()}
-    vectors = [(name, unit_vector(counts, idf), counts.total()) for name, counts in templates]
+    wordings = [template(name, text, idf) for name, text in TEMPLATES]
 
     def closest(text: str) -> tuple[float, str]:
-        lines = {line for line in text.split("\n") if re.search(NOTICE, line)}
-        stretches = [TERM.findall(part.lower()) for part in {text} | lines]
-        present, best = set().union(*stretches), (0.0, "")
-        for name, vector, size in vectors:
+        """The license whose wording is closest, the first in the text if several are; not one whose text another found one holds."""
+        stretches, before = [(0, TERM.findall(text.lower()))], 0
+        for line in text.split("\n"):
+            words = TERM.findall(line.lower())
+            if re.search(NOTICE, line):
+                stretches.append((before, words))
+            before += len(words)
+        present, best = set(stretches[0][1]), {}
+        for wanted in wordings:
             # No stretch can be closer than the template's own part that the text has.
-            if sum(w * w for t, w in vector.items() if t in present) >= least_cosine**2:
-                best = max(best, *((likeness(words, vector, size, idf, rare), name) for words in stretches))
-        return best
+            if wanted.needed <= present and sum(w * w for t, w in wanted.vector.items() if t in present) >= least_cosine**2:
+                for start, words in stretches:
+                    cosine, at = likeness(words, wanted, idf, rare)
+                    if cosine >= least_cosine:
+                        best[wanted.license] = max(best.get(wanted.license, (0.0, 0)), (cosine, at - start))
+        for larger, part in EXTENDS.items():
+            if larger in best:
+                best.pop(part, None)
+        (cosine, _), name = max(((found, name) for name, found in best.items()), default=((0.0, 0), ""))
+        return cosine, name
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = {text: closest(text) for text in batch["text"].unique()}
             best = [found[text] for text in batch["text"]]
-            yield pd.DataFrame({"file_id": batch["file_id"], "cosine": [c for c, _ in best], "license": [n for _, n in best]})
+            yield pd.DataFrame({"file_id": batch["file_id"], "n": batch["n"], "cosine": [c for c, _ in best], "license": [n for _, n in best]})
 
-    columns = "file_id BIGINT, cosine DOUBLE, license STRING"
+    columns = "file_id BIGINT, n INT, cosine DOUBLE, license STRING"
     with small_batches(spark):
         passages.mapInPandas(match, columns).where(F.col("cosine") >= least_cosine).write.parquet(f"{folder}/matched")
     matched = spark.read.schema(columns).parquet(f"{folder}/matched")
-    best = matched.groupBy("file_id").agg(F.max(F.struct("cosine", "license")).alias("best"))
+    found = matched.groupBy("file_id", "license").agg(F.max(F.struct("cosine", (-F.col("n")).alias("first"), "license")).alias("found"))
+    found = found.groupBy("file_id").agg(F.collect_list("found").alias("found"))
+    for larger, part in EXTENDS.items():
+        other = F.filter("found", lambda f: f["license"] != part)
+        found = found.withColumn("found", F.when(F.exists("found", lambda f: f["license"] == larger), other).otherwise(F.col("found")))
+    best = found.select("file_id", F.array_max("found").alias("best"))
     return best.select("file_id", "best.license", "best.cosine")
 
 

@@ -37,8 +37,9 @@ DOCUMENT_COLUMNS = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGI
 WORDS_PER_TEXT = 50
 TEXTS_PER_CALL = 100
 SLICE_BYTES = 2 << 20
-# A word, then ASCII punctuation without the apostrophe, which can start a contraction.
-WORD_AND_MARKS = r"^(?P<word>\pL+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
+# A word, then ASCII punctuation without the apostrophe, which can start a contraction. In lower case İ ends
+# in a combining dot, which joins the punctuation behind it.
+WORD_AND_MARKS = r"^(?P<word>[^\PLİ]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
 
 
 class WordEncoder:

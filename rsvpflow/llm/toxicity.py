@@ -9,7 +9,8 @@ letters, which join the forms of one word; both are hashed to 2^20 numbers.
 Each model uses the ``MOST_WORDS`` words that tell its category apart best.
 
 Training takes at most ``most_rows`` labelled documents, chosen by a hash of their id. A null
-label leaves the row out. Null and empty texts have no words and get the base rate.
+label leaves the row out. Null and empty texts have no words and get the base rate. If no text is
+labelled, there is nothing to learn, and every score is 0.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ class Link:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return np.where(x == -np.inf, 0.0, 1 / (1 + np.exp(-np.clip(x, -30, 30))))
 
 
 def word_matrix(sets: list[np.ndarray], words: np.ndarray) -> np.ndarray:
@@ -136,7 +137,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], most_rows:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(picked), "doc_id", "left_semi")
     found = sorted(rows.mapInArrow(numbers, "doc_id BIGINT, words BINARY").collect())
     if not found:
-        raise ValueError("no labelled text to learn toxicity from")
+        return [Link(c, np.zeros(0, np.int32), np.zeros(0), np.zeros(k), -np.inf) for k, c in enumerate(categories)]
     sets = [np.frombuffer(r.words, np.int32) for r in found]
     return fit_chain(sets, {c: np.array([float(rated[r.doc_id][c]) for r in found]) for c in categories})
 

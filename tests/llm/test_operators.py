@@ -313,3 +313,64 @@ def test_decontamination_beyond_the_broadcast_bound(spark, docs):
         found.append((sorted(map(tuple, counts.collect())), sorted((r.doc_id, r.at, r.n, sorted(r["items"])) for r in hits.collect())))
     assert found[0] == found[1]
     assert {(n + 1, min(n, 10), n) for n in range(1, 13)} <= {(at, n, item) for doc, at, n, own in found[0][1] if doc == 0 for item in own}
+
+
+def test_tokens_of_random_strings(spark):
+    """Letters whose lower case is longer, marks and contractions in any order give the tokenizer's own ids."""
+    from tokenizers import Tokenizer
+
+    draw = random.Random(11)
+    parts = [*"İIıiſßéÉЖжΣς語あ", "İ", "BELEDİYESİ", ",", ".", "!", "'", "'s", "n't", "-", "_", "̇", "é", "1", "23", " ", " ", "\t", "\n", "ab", "The"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(1, 9))) for _ in range(60_000)]
+    encoder = tokens.WordEncoder(Path(queries.tokenizer_path()).read_text())
+    tokenizer = Tokenizer.from_file(queries.tokenizer_path())
+    ids, counts = encoder.encode(pa.array(texts))
+    want = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert counts.tolist() == [len(w) for w in want]
+    assert ids.tolist() == [i for w in want for i in w]
+
+
+def test_nothing_to_learn_from(spark, docs, empty):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    for table in (empty, unlabelled):
+        found = language.identify(table, queries.learned_languages(table)).collect()
+        assert len(found) == table.count() and all(r.lang_pred == "und" and r.score == 0 for r in found)
+    ratings = spark.createDataFrame([(3, None, 1)], "doc_id BIGINT, rude INT, toxic INT")
+    for table, labels in ((empty, ratings), (docs, ratings), (docs, ratings.limit(0))):
+        scored = toxicity.classify(table, toxicity.train(table, labels, ["rude", "toxic"])).collect()
+        assert len(scored) == table.count() and all(r.rude_score == r.toxic_score == 0 for r in scored)
+
+
+def test_toxicity_learns_from_tables(spark):
+    said = F.when(F.col("id") % 5 == 0, "you scoundrel, go away").otherwise("have a nice day")
+    table = spark.range(500).select(F.col("id").alias("doc_id"), F.concat_ws(" ", said, F.lit("word"), F.col("id") % 7).alias("text"), F.lit("x").alias("toxic"))
+    labels = spark.range(300).select(F.col("id").alias("doc_id"), (F.col("id") % 5 == 0).cast("int").alias("toxic"), F.lit("y").alias("text"))
+    scored = toxicity.classify(table, toxicity.train(table, labels, ["toxic"])).collect()
+    assert all((r.toxic_score > 0.5) == (r.doc_id % 5 == 0) for r in scored) and len(scored) == 500
+
+
+GNU_HEADER = "This {} is free software: you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by\nthe Free Software Foundation, either version {} of the License, or\n(at your option) any later version."
+TWO_CLAUSES = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions in binary form must reproduce the above copyright notice."
+
+
+@pytest.mark.parametrize("others", [0, 300])
+def test_similar_licenses_are_told_apart(spark, others):
+    """Each text gets its own license, or none if it isn't known."""
+    texts = [
+        ("BSD-2-Clause", TWO_CLAUSES),
+        ("BSD-3-Clause", TWO_CLAUSES + "\n3. Neither the name of the copyright holder nor the names of its contributors may be used\nto endorse or promote products derived from this software without specific prior written permission."),
+        ("AGPL-3.0", GNU_HEADER.format("program", "Affero ", 3)), ("LGPL-3.0", GNU_HEADER.format("program", "Lesser ", 3)),
+        ("LGPL-2.1", GNU_HEADER.format("library", "Lesser ", 2.1)), ("GPL-3.0", GNU_HEADER.format("program", "", 3)), ("GPL-2.0", GNU_HEADER.format("program", "", 2)),
+        (None, GNU_HEADER.format("library", "Library ", 2)),
+        ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+        ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+        (None, "The Apache Software License, Version 1.1"), (None, "Licensed under the Apache License, Version 1.1."),
+        (None, "Released under the BSD License."), ("Zlib", "Released under the zlib License."), ("ISC", "Released under the ISC License."),
+        ("ISC", "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+        ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\nCopyright (C) 2007 Free Software Foundation\n" + "The licenses for most software\n" * 20
+                    + "13. Use with the GNU Affero General Public License.\na work licensed under version 3 of the GNU Affero General Public License into a single combined work"),
+    ]
+    rows = [(i, text) for i, (_, text) in enumerate(texts)] + [(100 + i, f"Copyright 2021 Acme{i}\ncode") for i in range(others)]
+    found = {r.file_id: r.license for r in licenses.notices(spark.createDataFrame(rows, "file_id BIGINT, text STRING")).collect()}
+    assert {i: found.get(i) for i in range(len(texts))} == {i: name for i, (name, _) in enumerate(texts)}
+    assert all(i < 100 for i in found)

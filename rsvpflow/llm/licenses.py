@@ -83,7 +83,7 @@ DECIDING = {
 }
 # A license whose text holds all of another's.
 EXTENDS = {"BSD-3-Clause": "BSD-2-Clause"}
-NOTICE = r"(?i)licen[cs]e|copyright|permission is|redistribut|free software"
+NOTICE = r"(?i)licen[cs]e|copyright|permission (is|to use)|redistribut|free software|neither the name"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice|unlicense)([.-][^/]*)?$"
 # Names that only license texts have: no lists of credits (NOTICE) and no code (license.py).
 LICENSE_TEXT = (

@@ -4,12 +4,16 @@ A run of whole lines with 50 words or more that occurs again later is found wher
 stands. Lines are compared without outer spaces, blank lines are
 skipped, and words are counted by the spaces between them.
 
-1. Every line starts and ends a *shortest run*: as few lines as have 50 words. The shortest
-   runs inside a longer run cover all of its lines, so only they need comparing.
-2. Each is hashed and joined to the first place of its hash in the corpus (smallest document,
-   then line), so a passage with ``n`` copies makes ``n`` rows per line and no pairs.
-3. The lines of every run that has an earlier place are deleted. In one document, that
-   place must end before the run starts.
+1. *Winnowing.* Every line starts and ends a window: as few lines as have 50 words. The smallest line
+   hash of each window is its mark. Equal windows have equal marks, and neighbouring windows mostly share one,
+   so marks are few.
+2. *Joined positions.* Marks with the same hash at two places or more are kept. Windows with any other
+   mark can't be repeated, and most text is done with here.
+3. *Extension both ways.* The windows around a kept mark reach ahead and back from each of its lines. Each is hashed as a
+   whole and joined to the first place of its hash in the corpus (smallest document, then line), so a passage with ``n``
+   copies makes ``n`` rows per line and no pairs. Together, the windows inside a longer repeated run cover all of its lines.
+4. The lines of every window that has an earlier place are deleted. In one document, that
+   place must end before the window starts.
 
 The first place of a passage always stays, and so does every line outside a repeated run. Null
 and empty texts stay as they are. Rows that share a ``doc_id`` are taken for one document; rows
@@ -28,7 +32,7 @@ RUN_WORDS = 50
 
 
 def _shortest_runs(docs: DataFrame) -> DataFrame:
-    """``hash``, ``words``, ``doc_id``, ``start`` (words before it) and the ``first`` and ``last`` line of every shortest run."""
+    """Every shortest run: ``hash``, ``words``, ``doc_id``, ``start`` (words before it), ``first`` and ``last`` line, and ``mark`` (hash and line)."""
     lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.withColumn("line", F.trim("line")).where("line != ''")
     spaces = F.char_length("line") - F.char_length(F.replace("line", F.lit(" "), F.lit("")))
@@ -37,11 +41,12 @@ def _shortest_runs(docs: DataFrame) -> DataFrame:
     lines = lines.withColumn("end", F.sum("own").over(in_order)).withColumn("start", F.col("end") - F.col("own"))
 
     def run(over: WindowSpec):
-        return [F.collect_list("h").over(over), F.sum("own").over(over), F.min("at").over(over), F.max("at").over(over)]
+        smallest = F.min(F.struct("h", "at"))
+        return [c.over(over) for c in (F.collect_list("h"), F.sum("own"), F.min("at"), F.max("at"), smallest)]
 
     ahead = Window.partitionBy("doc_id").orderBy("start").rangeBetween(0, RUN_WORDS - 1)
     back = Window.partitionBy("doc_id").orderBy("end").rangeBetween(1 - RUN_WORDS, 0)
-    names = ["hashes", "words", "first", "last"]
+    names = ["hashes", "words", "first", "last", "mark"]
     lines = lines.select("*", *[c.alias(f"ahead_{n}") for c, n in zip(run(ahead), names)])
     lines = lines.select("*", *[c.alias(f"back_{n}") for c, n in zip(run(back), names)])
     starting = F.struct("start", *[F.col(f"ahead_{n}").alias(n) for n in names])
@@ -51,16 +56,22 @@ def _shortest_runs(docs: DataFrame) -> DataFrame:
         F.when(F.col("ahead_words") >= RUN_WORDS, starting), F.when(F.col("back_words") - F.col("own") >= RUN_WORDS, ending)
     )
     runs = lines.select("doc_id", F.explode(both).alias("run")).where("run IS NOT NULL")
-    return runs.select(F.xxhash64("run.hashes").alias("hash"), "run.words", "doc_id", "run.start", "run.first", "run.last")
+    return runs.select(F.xxhash64("run.hashes").alias("hash"), "run.words", "doc_id", "run.start", "run.first", "run.last", "run.mark")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``lines``: the numbers (from 0) of its lines in runs that repeat earlier text, blank ones included."""
     spark = docs.sparkSession
     folder = run_folder(spark, "line-dedup")
-    runs = _shortest_runs(docs)
-    runs.write.parquet(f"{folder}/runs")
-    runs = spark.read.schema(runs.schema).parquet(f"{folder}/runs")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    runs = stored(_shortest_runs(docs), "runs").withColumn("mark_hash", F.col("mark.h"))
+    at = F.struct("doc_id", "mark.at")
+    marks = runs.groupBy("mark_hash").agg(F.min(at).alias("one"), F.max(at).alias("two")).where("one != two")
+    runs = runs.join(stored(marks.select("mark_hash"), "marks"), "mark_hash", "left_semi")
     place = F.min(F.struct("doc_id", "start")).alias("place")
     earliest = runs.groupBy("hash", "words").agg(place, F.count("*").alias("n")).where("n > 1").drop("n")
     again = (F.col("doc_id") != F.col("place.doc_id")) | (F.col("place.start") + F.col("words") <= F.col("start"))

@@ -374,3 +374,29 @@ def test_similar_licenses_are_told_apart(spark, others):
     found = {r.file_id: r.license for r in licenses.notices(spark.createDataFrame(rows, "file_id BIGINT, text STRING")).collect()}
     assert {i: found.get(i) for i in range(len(texts))} == {i: name for i, (name, _) in enumerate(texts)}
     assert all(i < 100 for i in found)
+
+
+def repeated_by_comparing_all(rows: list[tuple[int, str]]) -> dict[int, str]:
+    """What is left when every run of lines with 50 words or more is compared with all earlier ones."""
+    places, drop = {}, {i: set() for i, _ in rows}
+    for doc_id, text in sorted(rows):
+        lines = [(n, line.strip()) for n, line in enumerate(text.split("\n")) if line.strip()]
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                run = tuple(line for _, line in lines[start:end])
+                if sum(len(line.split(" ")) for line in run) >= 50:
+                    first_doc, first_end = places.setdefault(run, (doc_id, end))
+                    if first_doc != doc_id or first_end <= start:
+                        drop[doc_id].update(n for n, _ in lines[start:end])
+    return {i: "\n".join(line for n, line in enumerate(text.split("\n")) if n not in drop[i]) for i, text in rows}
+
+
+def test_repeated_lines_equal_comparing_all(spark):
+    draw = random.Random(12)
+    lines = [" ".join(words(draw.choice([1, 3, 9, 20, 30, 60]), 400 + i)) for i in range(14)] + ["", "  "]
+    passages = [[draw.choice(lines) for _ in range(draw.randrange(2, 7))] for _ in range(12)]
+    rows = [(i, "\n".join(line for _ in range(draw.randrange(1, 5)) for line in draw.choice([*passages, [f"own {i}"]]))) for i in range(120)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()}
+    want = repeated_by_comparing_all(rows)
+    assert got == want
+    assert sum(want[i] != text for i, text in rows) > 40

@@ -71,7 +71,8 @@ def _flat_expression(name: str, m: Column, blocks: dict) -> Column:
     if name == "event_time":
         return F.when(b.isNotNull(), _iso_or_empty(b["time"])).alias(name)
     if name == "group_topics":
-        topics = F.array_join(b["group_topics"]["topic_name"], ",")
+        # With a lambda function in it, Spark makes all fields in methods short enough for the JVM to compile.
+        topics = F.array_join(F.transform(b["group_topics"], lambda t: t["topic_name"]), ",")
         return F.when(b.isNotNull(), F.coalesce(topics, F.lit(""))).alias(name)
     if FLAT_TYPES[name] == "double":
         return _coord(b, b[key]).alias(name)

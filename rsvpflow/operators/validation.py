@@ -18,10 +18,8 @@ from rsvpflow.functions.text import MAX_ISO_MS, MIN_ISO_MS, strict_int, strict_l
 from rsvpflow.schema import TOPIC_TYPES_DDL, message_ddl
 
 _TOPIC_TYPES_SCHEMA = f"ARRAY<STRUCT<{TOPIC_TYPES_DDL}>>"
-# A ``topic_name`` key followed by anything but a string: a number, true,
-# false, null, an object or an array. Only texts that match it can hold a
-# topic name that is not a string.
-_NON_STRING_TOPIC_NAME = r'"topic_name"\s*:\s*[^"\s]'
+# How the text of a JSON value starts that isn't a string: a number, true, false, an object or an array.
+_NOT_A_STRING = r"^(-?[0-9]|true$|false$|[\[{])"
 _TOPIC_TEXTS_SCHEMA = "ARRAY<STRUCT<`group`: STRUCT<group_topics: ARRAY<STRING>>>>"
 # Strict JSON: no single-quoted strings and no NaN or Infinity (unquoted keys
 # and leading zeros are rejected by default).
@@ -47,11 +45,11 @@ def _wrapped(value: Column) -> Column:
     return F.concat(F.lit("["), value, F.lit(',{"rsvp_id":"'), _end_mark(value), F.lit('"}]'))
 
 
-def _has_non_string_topic_name(value: Column) -> Column:
+def _has_non_string_topic_name(topics: Column, value: Column) -> Column:
     """True when some topic of the message has a name that is not a JSON string.
 
     Topic names are parsed as text, which cannot tell ``5`` from ``"5"``. The
-    few messages whose raw text could hold a non-string name are parsed a
+    few messages with a name that could be either are parsed a
     second time with the names as VARIANT; repeated keys then resolve as in
     the main parse (the last one wins).
     """
@@ -60,7 +58,7 @@ def _has_non_string_topic_name(value: Column) -> Column:
         typed["group"]["group_topics"],
         lambda t: t.isNotNull() & (F.schema_of_variant(t["topic_name"]) != "STRING"),
     )
-    suspicious = value.rlike(_NON_STRING_TOPIC_NAME) | value.rlike(r"\\u00[2-7]")
+    suspicious = F.exists(topics, lambda t: t["topic_name"].rlike(_NOT_A_STRING))
     return F.when(suspicious, F.coalesce(not_text, F.lit(False))).otherwise(F.lit(False))
 
 
@@ -102,7 +100,7 @@ def rejection_reason(m: Column, value: Column) -> Column:
         .when(m["rsvp_id"].isNull(), F.lit("missing_id"))
         .when(guests.isNotNull() & strict_int(guests).isNull(), F.lit("bad_guests"))
         .when(_bad_time(m["mtime"]) | _bad_time(m["event"]["time"]), F.lit("bad_time"))
-        .when(topic_missing | _has_non_string_topic_name(value) | _has_other_topic(topics, value), F.lit("bad_topic"))
+        .when(topic_missing | _has_non_string_topic_name(topics, value) | _has_other_topic(topics, value), F.lit("bad_topic"))
     )
 
 

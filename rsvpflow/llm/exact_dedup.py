@@ -3,7 +3,7 @@
 The index is a table with one row per distinct text seen so far, bucketed and
 sorted by digest. A new batch of documents is reduced to one row per digest, an
 anti-join against the index finds the texts not seen before, and only these are
-appended. The index side of that join needs no shuffle and no sort.
+appended. The index side of that join needs no shuffle.
 
 Texts are equal when they agree after each run of ASCII white space is replaced
 by one space; a null text counts as empty. Of equal texts in one batch the

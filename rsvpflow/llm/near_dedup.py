@@ -19,7 +19,10 @@ group holds all documents connected by links.
    others are confirmed on their full sets.
 5. *Grouping.* Union-find over the confirmed links. Documents that shared a bucket with
    the same smallest document but ended in different groups may still be linked to each
-   other. Their full sets are compared in blocks of bounded size, from which only links come out.
+   other. A link needs 75 % of a document's shingles in another group, so documents
+   with fewer that occur in any other group are done; texts that merely share a template
+   cost one pass over their shingles. The full sets of the others are compared in
+   blocks of bounded size, from which only links come out.
 
 Documents without words (null, empty, only white space) are linked with nothing. Rows that
 share a ``doc_id`` are one node of the graph. Rows without a ``doc_id`` stay by themselves.
@@ -185,6 +188,26 @@ def _links_in_block(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(ids[x[one]], pa.int64()), "b": pa.array(ids[y[one]], pa.int64())})
 
 
+def _mixed_hubs(met: DataFrame, least: int = 2) -> DataFrame:
+    """Hubs of ``least`` documents or more in different components, with the number of blocks to compare them in."""
+    hubs = met.groupBy("hub").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
+    return hubs.where((F.col("n") >= least) & (F.col("x") != F.col("y"))).select("hub", F.ceil(F.col("n") / BLOCK_DOCUMENTS).alias("blocks"))
+
+
+def _shared_with_others(sets: DataFrame, placed: DataFrame) -> DataFrame:
+    """The documents of ``sets`` that could be linked to another component than their own in ``placed``.
+
+    A link covers at least ``THRESHOLD_PERCENT`` of either document's shingles, so that many must
+    occur in another component.
+    """
+    each = sets.select("doc_id", F.explode("shingles").alias("shingle")).join(placed, "doc_id")
+    uses = each.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    shared = each.select("doc_id", "shingle").join(uses.where("x != y").select("shingle"), "shingle", "left_semi")
+    found = shared.groupBy("doc_id").agg(F.count("*").alias("n"))
+    sizes = sets.select("doc_id", F.size("shingles").alias("size"))
+    return found.join(sizes, "doc_id").where(100 * F.col("n") >= THRESHOLD_PERCENT * F.col("size")).select("doc_id").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (smallest document of its group) and ``kept``."""
     spark = docs.sparkSession
@@ -223,13 +246,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Documents that met the same hub but are in different groups may be linked to each other.
     met = members.select("hub", "doc_id").distinct().join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     met = stored(met.select("hub", "doc_id", F.coalesce("component", "doc_id").alias("component")), "met")
-    mixed = met.groupBy("hub").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
-    mixed = mixed.where("n > 2 AND x != y").select("hub", F.ceil(F.col("n") / BLOCK_DOCUMENTS).alias("blocks"))
-    rest = stored(met.join(mixed, "hub"), "rest")
+    # A hub and a single other document have been compared already.
+    met = stored(met.join(_mixed_hubs(met, least=3).select("hub"), "hub"), "met-mixed")
+    rest_sets = sets_of(met.select("doc_id").distinct(), "rest-sets")
+    open_ = stored(_shared_with_others(rest_sets, met.select("doc_id", "component").distinct()), "open")
+    met = stored(met.join(open_, "doc_id", "left_semi"), "met-open")
+    rest = stored(met.join(_mixed_hubs(met), "hub"), "rest")
     block, other = F.pmod(F.xxhash64("doc_id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     rest = rest.select("hub", "doc_id", "component", block.alias("i"), other.alias("j"))
     rest = rest.select("hub", "doc_id", "component", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"))
-    rest = rest.join(sets_of(rest.select("doc_id").distinct(), "rest-sets"), "doc_id")
+    rest = rest.join(rest_sets, "doc_id")
     more = stored(rest.groupBy("hub", "i", "j").applyInArrow(_links_in_block, "a BIGINT, b BIGINT"), "rest-links")
 
     known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))

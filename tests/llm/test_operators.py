@@ -89,6 +89,21 @@ def test_near_duplicates_in_a_chain(spark):
     assert got == brute_groups(texts_by_id)
 
 
+def test_near_duplicates_among_texts_that_share_a_template(spark):
+    """Most texts only share 60 % of their words; some are linked to one another besides."""
+    template, rows = words(120, 7), []
+    for i in range(150):
+        own = words(80, 200 + i)
+        rows.append(" ".join(template + own))
+        if i % 5 == 0:
+            rows += [" ".join(template + own[:k] + words(80 - k, 900 + i + k)) for k in (74, 62, 50)]
+    random.Random(2).shuffle(rows)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id BIGINT, text STRING")
+    want = brute_groups(rows)
+    assert 150 < len({group for _, group in want.values()}) < len(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs).collect()} == want
+
+
 def test_superminhash_estimates_overlap():
     draw = np.random.default_rng(1)
     both, one, two = (draw.integers(0, 2**63, n).astype(np.uint64) for n in (600, 200, 200))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rsvpflow.operators import archive as archive_ops
 from rsvpflow.operators import (
-    areas, attendance, curves, fields, history, invitations, quality, sessions, sketches, state, tiles, topics, trends, venues,
+    areas, attendance, curves, erasure, fields, history, invitations, quality, sessions, sketches, state, tiles, topics, trends, venues,
 )
 from rsvpflow.operators.flatten import flatten_valid, rsvp_flatten as flatten_records
 from rsvpflow.operators.validation import validate_messages
@@ -264,6 +264,20 @@ def archive_read(spark: SparkSession, folder: str, archive_root: str | None = No
     return archived_rows(spark, folder, archive_root)
 
 
+def erase_members(spark: SparkSession, folder: str, members: DataFrame, output_root: str | None = None) -> DataFrame:
+    """Rewrite the text archive and the keyed state without the members listed in ``members.mem_id``.
+
+    The new archive goes to ``archive`` and the new state to ``state`` under ``output_root``, which must
+    not exist yet. No listed member is written anywhere, not even in between. The old archive and state stay until
+    their owner, once readers use the new ones, deletes them. Returns the lines of the new archive.
+    """
+    root = output_root or run_folder(spark, "erase_members")
+    erasure.erase_from_state(read_table(spark, folder, "rsvp_cells"), members).write.parquet(f"{root}/state")
+    lines = erasure.erase_from_archive(read_table(spark, folder, "archive_lines"), members)
+    write_archive_folders(lines, f"{root}/archive")
+    return lines
+
+
 def archive_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Archive lines stored more than once."""
     return quality.archive_duplicate_lines(read_table(spark, folder, "archive_lines"))

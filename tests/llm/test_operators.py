@@ -211,6 +211,36 @@ def test_chat_round_trip(spark):
     assert queries.chat_digests(table.limit(0)).count() == 0
 
 
+def test_chat_windows_keep_their_budget(spark):
+    """Turns are made up for the test. Only a turn that doesn't fit beside the system turn exceeds the budget."""
+    draw, turns = random.Random(4), []
+    for c in range(12):
+        if c % 3:
+            turns.append((c, 0, "system", "rule " * (10 * c)))
+        longest = 90 if c % 2 else 400
+        turns += [(c, t, "assistant" if t % 2 else "user", f"t{t} " + "w " * draw.randrange(longest)) for t in range(1, 40)]
+    table = spark.createDataFrame(turns, "conv_id BIGINT, turn BIGINT, role STRING, text STRING")
+    size = lambda text: len(text.split()) + 4
+    system = {c: size(x) for c, _, r, x in turns if r == "system"}
+    windows = chat.format_conversations(table, budget=300, history=60).collect()
+    seen = {}
+    for w in sorted(windows, key=lambda w: (w.conv_id, w.window)):
+        own = [t.removeprefix("<|im_start|>").split("\n", 1) for t in w.text.split("<|im_end|>\n")[:-1]]
+        new, before = own[w.repeated :], seen.setdefault(w.conv_id, [])
+        tokens = sum(size(x) for _, x in own)
+        assert tokens <= 300 or (len(new) == 1 and size(new[0][1]) + system.get(w.conv_id, 0) > 300)
+        repeated = own[: w.repeated]
+        if before and w.conv_id in system:
+            assert repeated.pop(0)[0] == "system"
+        assert sum(size(x) for _, x in repeated) <= 60 and repeated == before[len(before) - len(repeated) :]
+        before += new
+    assert {c: [x for _, x in said] for c, said in seen.items()} == {c: [x for d, _, _, x in turns if d == c] for c in range(12)}
+    assert any(w.repeated > 1 for w in windows)
+    for c in range(12):
+        total, room = sum(size(x) for d, _, _, x in turns if d == c), 240 - system.get(c, 0)
+        assert sum(w.conv_id == c for w in windows) <= 2 * (total // room + 1)
+
+
 def test_repeated_lines(spark, empty):
     passage = [" ".join(words(12, 50 + i)) for i in range(6)]
     rows = [

@@ -70,7 +70,9 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read the result back and sum up each conversation."""
-    windows = chat.format_conversations(turns)
+    windows, folder = chat.format_conversations(turns), run_folder(turns.sparkSession, "chat")
+    windows.write.parquet(folder)
+    windows = turns.sparkSession.read.schema(windows.schema).parquet(folder)
     size = windows.groupBy("conv_id").agg(F.sum(F.char_length("text")).cast("long").alias("formatted_chars"))
     said = chat.read_turns(windows).groupBy("conv_id").agg(
         F.count("*").alias("n_turns"), F.sort_array(F.collect_list(F.struct("window", "n", "role", "text"))).alias("turns")

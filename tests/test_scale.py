@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from rsvpflow.operators import recommend
+from rsvpflow.streaming import ingest
 
 
 def test_only_groups_within_reach_are_scored(spark):
@@ -16,3 +17,13 @@ def test_only_groups_within_reach_are_scored(spark):
     assert {r.group_id for r in recommend.within_reach(own, similar).collect()} == {"x", "y"}
     anything = own.withColumn("least", F.lit(None).cast("bigint"))
     assert {r.group_id for r in recommend.within_reach(anything, similar).collect()} == {"x", "y", "z", "w"}
+
+
+def test_a_large_file_is_spread_over_tasks(spark):
+    batch = spark.range(0, 1000, 1, 1).select(
+        F.lit(0).alias("bus_partition"), F.col("id").alias("bus_offset"), F.repeat(F.lit("x"), F.lit(1000)).alias("value")
+    )
+    assert ingest.spread_texts(batch).rdd.getNumPartitions() == 1
+    spread = ingest.spread_texts(batch, 100_000)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 100

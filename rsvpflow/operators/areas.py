@@ -27,7 +27,7 @@ def hotspot_areas(counts: DataFrame, reach_m: float = 500.0) -> DataFrame:
     ``counts`` holds distinct points ``(event_lon, event_lat, events_num)``. Space is cut
     into cubes so small that all points of one cube are linked, which needs no comparison
     and has no seam at the 180th meridian or the poles. Only points of neighbouring cubes
-    are compared, and the linked cubes' components are the areas.
+    are compared, and the linked cubes' components are the areas. The points are never broadcast, as they may be many.
     """
     side = reach_m * 0.99 / math.sqrt(3)
     lon, lat = F.radians("event_lon"), F.radians("event_lat")
@@ -41,13 +41,13 @@ def hotspot_areas(counts: DataFrame, reach_m: float = 500.0) -> DataFrame:
     around = F.explode(
         F.array(*(F.struct(*((F.col(f"cube.{k}") + d).alias(k) for k, d in zip("xyz", step))) for step in steps))
     )
-    near = cubes.select("cube", around.alias("next")).join(cubes.select(F.col("cube").alias("next")), "next")
+    near = cubes.select("cube", around.alias("next")).join(cubes.select(F.col("cube").alias("next")).hint("merge"), "next")
     others = points.select(
         F.col("cube").alias("next"), F.col("event_lon").alias("next_lon"), F.col("event_lat").alias("next_lat")
     )
     links = (
-        near.join(points, "cube")
-        .join(others, "next")
+        near.join(points.hint("merge"), "cube")
+        .join(others.hint("merge"), "next")
         .where(great_circle_m("event_lon", "event_lat", "next_lon", "next_lat") <= reach_m)
         .select("cube", "next")
         .distinct()
@@ -60,7 +60,7 @@ def hotspot_areas(counts: DataFrame, reach_m: float = 500.0) -> DataFrame:
 
     peak = F.min(F.struct((-F.col("events_num")).alias("n"), "event_lon", "event_lat"))
     return (
-        points.join(areas, "cube")
+        points.join(areas.hint("merge"), "cube")
         .groupBy("component")
         .agg(peak.alias("peak"), F.count(F.lit(1)).alias("points"), F.sum("events_num").alias("events_num"))
         .select(

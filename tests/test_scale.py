@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from rsvpflow.operators import recommend
+from rsvpflow.operators import areas, recommend
 from rsvpflow.streaming import ingest
 
 
@@ -27,3 +27,10 @@ def test_a_large_file_is_spread_over_tasks(spark):
     spread = ingest.spread_texts(batch, 100_000)
     sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1000 and max(sizes) <= 100
+
+
+def test_areas_are_not_broadcast(spark):
+    points = spark.createDataFrame([(1.0, 2.0, 3), (1.001, 2.0, 1)], "event_lon DOUBLE, event_lat DOUBLE, events_num BIGINT")
+    found = areas.hotspot_areas(points)
+    assert [tuple(r) for r in found.collect()] == [(1.0, 2.0, 3, 2, 4)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

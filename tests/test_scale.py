@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from rsvpflow.operators import areas, recommend
+from rsvpflow.sources.archive import write_archive_folders
 from rsvpflow.streaming import ingest
 
 
@@ -34,3 +35,19 @@ def test_areas_are_not_broadcast(spark):
     found = areas.hotspot_areas(points)
     assert [tuple(r) for r in found.collect()] == [(1.0, 2.0, 3, 2, 4)]
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_new_archive_has_one_file_per_batch(spark, tmp_path):
+    # Made up: names that a file system can't hold as they are, repeated and empty lines.
+    rows = [("rsvps-10000", "a\tü"), ("rsvps-20000", "b"), ("rsvps-10000", "a\tü"), ("a/b: 100%", ""), ("x=[y]\\^{z}", "c"), ("", "d"), (None, None)]
+    lines = spark.createDataFrame(rows, "batch_dir STRING, line STRING").repartition(3)
+    write_archive_folders(lines, f"{tmp_path}/new")
+    lines.withColumnRenamed("line", "value").write.partitionBy("batch_dir").text(f"{tmp_path}/plain")
+
+    def texts(root):
+        folders = [f for f in root.iterdir() if f.is_dir()]
+        return {f.name: sorted(line for part in f.glob("part-*") for line in part.read_bytes().splitlines()) for f in folders}
+
+    assert texts(tmp_path / "new") == texts(tmp_path / "plain")
+    # Every further file, like a checksum, takes as long to create as the text.
+    assert all(len(list(f.iterdir())) == 1 for f in (tmp_path / "new").iterdir() if f.name.startswith("batch_dir=rsvps-"))

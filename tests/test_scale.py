@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from rsvpflow.operators import areas, recommend
-from rsvpflow.sources.archive import write_archive_folders
+from rsvpflow.sources.archive import deal_batches, write_archive_folders
 from rsvpflow.streaming import ingest
 
 
@@ -51,3 +51,29 @@ def test_a_new_archive_has_one_file_per_batch(spark, tmp_path):
     assert texts(tmp_path / "new") == texts(tmp_path / "plain")
     # Every further file, like a checksum, takes as long to create as the text.
     assert all(len(list(f.iterdir())) == 1 for f in (tmp_path / "new").iterdir() if f.name.startswith("batch_dir=rsvps-"))
+
+
+def test_more_lines_do_not_make_more_archive_files(spark, tmp_path):
+    batch_dir = F.concat(F.lit("rsvps-"), (F.col("id") % 20 * 10_000).cast("string")).alias("batch_dir")
+    lines = spark.range(0, 8000, 1, 4).select(batch_dir, F.sha2(F.col("id").cast("string"), 256).alias("line"))
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory)
+    spark.conf.set(advisory, "10k")
+    try:
+        write_archive_folders(lines, f"{tmp_path}/new")
+    finally:
+        spark.conf.set(advisory, before)
+    assert [len(list(f.glob("part-*"))) for f in (tmp_path / "new").glob("batch_dir=*")] == [1] * 20
+
+
+def test_only_large_batches_are_written_by_several_tasks(spark):
+    # Made up: a batch of copies of one line, one without a name, and small ones.
+    batch_dir = F.when(F.col("id") < 4000, "large").when(F.col("id") >= 6000, F.concat(F.lit("small-"), (F.col("id") % 50).cast("string")))
+    value = F.when(F.col("id") < 4000, F.repeat(F.lit("x"), F.lit(10))).otherwise(F.lpad(F.col("id").cast("string"), 10, "0"))
+    lines = spark.range(0, 8000, 1, 40).select(batch_dir.alias("batch_dir"), value.alias("value"))
+    dealt = deal_batches(lines, 10_000)
+    assert dealt.exceptAll(lines).isEmpty() and lines.exceptAll(dealt).isEmpty()
+    tasks = dealt.select("batch_dir", F.spark_partition_id().alias("task")).distinct()
+    found = {r.batch_dir: r["count"] for r in tasks.groupBy("batch_dir").count().collect()}
+    assert found.pop("large") > 3 and found.pop(None) > 2
+    assert set(found.values()) == {1} and len(found) == 50
